@@ -92,8 +92,7 @@ def apply_filed_cursor(candidates: DataFrame, bronze: DataFrame,
     else:
         raise ValueError(f"unknown cursor scope: {scope!r}")
     keep = mark.isNull() | F.col("filed").isNull() | (F.col("filed") >= mark)
-    out = joined.where(keep)
-    return out.drop("watermark") if scope == "issuer" else out
+    return joined.where(keep).select(*candidates.columns)
 
 
 def detect_new_filings(bronze: DataFrame, cursor) -> DataFrame:

@@ -16,11 +16,21 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import bronze as br
 from ledgerlake.operators import concepts as cm
 from ledgerlake.operators import marts as mt
+from ledgerlake.operators import ingest as ig
+from ledgerlake.operators import prices as pr
+from ledgerlake.operators import profiling as pf
+from ledgerlake.operators import quality as qu
+from ledgerlake.operators import reconcile as rc
 from ledgerlake.operators import screener as sc
+from ledgerlake.operators import universe as un
 from ledgerlake.operators import staging as st
 from ledgerlake.operators.company import dim_company
 from ledgerlake.operators.resolution import authoritative_facts, restated_values
+from ledgerlake.plans import build as bd
 from ledgerlake.plans import fundamentals as fu
+from ledgerlake.session import scratch_path
+from ledgerlake.sinks import bronze as sk
+from ledgerlake.sources import documents as dc
 from ledgerlake.sources.tables import load_concept_map, read_table, table_path
 
 
@@ -214,3 +224,211 @@ def list_industries(spark: SparkSession, base: str) -> DataFrame:
 
 def list_fiscal_years(spark: SparkSession, base: str) -> DataFrame:
     return sc.list_fiscal_years(_mart(Tables(spark, base)))
+
+
+# Documents ---------------------------------------------------------------
+
+def validate_documents(spark: SparkSession, base: str) -> DataFrame:
+    return dc.validate_documents(Tables(spark, base).raw_responses)
+
+
+def read_company_facts(spark: SparkSession, base: str) -> DataFrame:
+    return dc.read_company_facts(Tables(spark, base).raw_responses)
+
+
+def flatten_company_facts(spark: SparkSession, base: str) -> DataFrame:
+    return dc.flatten_company_facts(Tables(spark, base).raw_responses)
+
+
+def read_company_concept(spark: SparkSession, base: str, cik: int | None = None,
+                         tag: str | None = None, taxonomy: str = "us-gaap") -> DataFrame:
+    return dc.read_company_concept(Tables(spark, base).raw_responses, cik, tag, taxonomy)
+
+
+def read_frames(spark: SparkSession, base: str, tag: str | None = None, ccp: str | None = None,
+                uom: str = "USD", taxonomy: str = "us-gaap") -> DataFrame:
+    return dc.read_frames(Tables(spark, base).raw_responses, tag, ccp, uom, taxonomy)
+
+
+def read_submissions(spark: SparkSession, base: str) -> DataFrame:
+    return dc.read_submissions(Tables(spark, base).raw_responses)
+
+
+def recent_filings(spark: SparkSession, base: str) -> DataFrame:
+    return dc.recent_filings(Tables(spark, base).raw_responses)
+
+
+def read_ticker_map(spark: SparkSession, base: str) -> DataFrame:
+    return dc.read_ticker_map(Tables(spark, base).raw_responses)
+
+
+def join_listing_lists(spark: SparkSession, base: str) -> DataFrame:
+    return dc.join_listing_lists(dc.read_submissions(Tables(spark, base).raw_responses))
+
+
+def frame_fact_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rc.frame_fact_mismatches(dc.frame_rows(t.raw_responses), t.company_facts)
+
+
+# Bronze writes -----------------------------------------------------------
+
+def conform_bronze(spark: SparkSession, base: str) -> DataFrame:
+    """Flattened facts in the bronze schema; rows lacking required fields are left out."""
+    conformed, _rejects = sk.conform_facts(dc.flatten_company_facts(Tables(spark, base)
+                                                                    .raw_responses))
+    return conformed
+
+
+def append_partitioned(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Append the conformed facts to a bronze table partitioned by ``fy``; one count row.
+
+    ``target`` defaults to a new table below the session's checkpoint folder.
+    """
+    target = target or scratch_path(spark, "bronze-facts")
+    conformed, _rejects = sk.conform_facts(dc.flatten_company_facts(Tables(spark, base)
+                                                                    .raw_responses))
+    n = sk.append_partitioned(conformed, target)
+    return spark.createDataFrame([(n,)], "rows_appended bigint")
+
+
+def replace_ticker_map(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Replace the bronze ticker table with the directory rows and read it back."""
+    target = target or scratch_path(spark, "bronze-tickers")
+    tickers, _bad = sk.conform_tickers(Tables(spark, base).ticker_map)
+    sk.replace_table(tickers, target)
+    return spark.read.parquet(target)
+
+
+def upsert_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Bronze facts after merging every valid fetched company-facts document."""
+    t = Tables(spark, base)
+    valid, _rejected = dc.split_documents(t.raw_responses, "companyfacts")
+    return ig.merged_facts(t.company_facts, dc.flatten_valid_company_facts(
+        valid, extra=("fetched_at",)))
+
+
+def upsert_submissions(spark: SparkSession, base: str) -> DataFrame:
+    """Bronze submissions after merging every valid fetched submissions document."""
+    t = Tables(spark, base)
+    return ig.merged_submissions(t.submissions, ig.fetched_submissions(t.raw_responses))
+
+
+def incremental_facts(spark: SparkSession, base: str, scope: str = "issuer") -> DataFrame:
+    """Fetched facts filed on or after the bronze watermark of their issuer (or overall)."""
+    t = Tables(spark, base)
+    return br.apply_filed_cursor(dc.flatten_company_facts(t.raw_responses), t.company_facts,
+                                 scope)
+
+
+# Universe and ingest -----------------------------------------------------
+
+def _run(t: Tables, run_id):
+    return run_id if run_id is not None else un.latest_run(t.universe_requests)
+
+
+def resolve_universe(spark: SparkSession, base: str, run_id: int | None = None,
+                     strict: bool = False) -> DataFrame:
+    """Universe of ``run_id`` (default: the latest request); unknown tickers skipped
+    unless ``strict``."""
+    t = Tables(spark, base)
+    return un.resolve_universe(t.universe_requests, t.ticker_map, _run(t, run_id), strict)
+
+
+def unresolved_tickers(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return un.unresolved_tickers(t.universe_requests, t.ticker_map)
+
+
+def restrict_to_universe(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    universe = un.resolve_universe(t.universe_requests, t.ticker_map, _run(t, run_id), False)
+    return un.restrict_to_universe(t.company_facts, universe)
+
+
+def ingest_bronze(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
+    """The facts one ingest run of ``run_id`` (default: the latest request) appends."""
+    t = Tables(spark, base)
+    universe = un.resolve_universe(t.universe_requests, t.ticker_map, _run(t, run_id), False)
+    return ig.ingest_facts(t.raw_responses, universe, t.company_facts)
+
+
+# Prices, quality, profiling ----------------------------------------------
+
+def attach_prices(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    fct = fu.fact_table(t.company_facts, t.submissions, t.concept_map)
+    return pr.attach_prices(fct, fu.company_dimension(t.submissions), t.daily_prices)
+
+
+def quality_inputs(t: Tables) -> qu.QualityInputs:
+    facts, subs, cmap = t.company_facts, t.submissions, t.concept_map
+    dim = fu.company_dimension(subs)
+    auth = fu.authoritative_values(facts, cmap)
+    return qu.QualityInputs(
+        stage_facts=st.stage_facts(br.scan_bronze(facts)),
+        stage_submissions=st.stage_submissions(subs),
+        stage_ticker_map=st.stage_ticker_map(t.ticker_map),
+        dim_company=dim, fct_financials=mt.fct_financials(auth, dim),
+        fundamentals_annual=mt.fundamentals_annual(auth, dim), concept_map=cmap, facts=facts)
+
+
+def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    return qu.check_not_null(quality_inputs(Tables(spark, base)))
+
+
+def check_unique(spark: SparkSession, base: str) -> DataFrame:
+    return qu.check_unique(quality_inputs(Tables(spark, base)))
+
+
+def check_grain(spark: SparkSession, base: str) -> DataFrame:
+    return qu.check_grain(_mart(Tables(spark, base)))
+
+
+def check_accepted_values(spark: SparkSession, base: str) -> DataFrame:
+    q = quality_inputs(Tables(spark, base))
+    return qu.check_accepted_values(q.fct_financials, q.dim_company)
+
+
+def check_relationships(spark: SparkSession, base: str) -> DataFrame:
+    q = quality_inputs(Tables(spark, base))
+    return qu.check_relationships(q.fct_financials, q.dim_company)
+
+
+def check_range(spark: SparkSession, base: str, low: float = -10.0,
+                high: float = 10.0) -> DataFrame:
+    return qu.check_range(_mart(Tables(spark, base)), low, high)
+
+
+def check_freshness(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    return qu.check_freshness(_mart(Tables(spark, base)), as_of)
+
+
+def quality_report(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    return qu.quality_report(quality_inputs(Tables(spark, base)), as_of=as_of)
+
+
+def table_stats(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return qu.table_stats(t.company_facts, t.submissions, t.ticker_map, _mart(t))
+
+
+def build_marts(spark: SparkSession, base: str, out_dir: str | None = None,
+                fail_on_error: bool = False) -> DataFrame:
+    """Rebuild and store the marts (default: below the checkpoint folder); the report.
+
+    ``fail_on_error`` raises after writing when an error-severity rule fails.
+    """
+    t = Tables(spark, base)
+    out_dir = out_dir or scratch_path(spark, "marts")
+    return bd.build_marts(spark, t.company_facts, t.submissions, t.ticker_map, t.concept_map,
+                          out_dir, fail_on_error=fail_on_error)
+
+
+def industry_ratio_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return pf.industry_ratio_quantiles(_mart(Tables(spark, base)))
+
+
+def tag_coverage_approx(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return pf.tag_coverage_approx(t.company_facts, t.concept_map)

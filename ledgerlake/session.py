@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,16 +27,20 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and state.
+    """The shared folder the cluster names for checkpoints, scratch tables and state.
 
-    Raises when ``spark.checkpoint.dir`` is unset: scratch data written by the
-    jobs must land on storage every executor can reach, never on a local disk.
+    Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
+    folder). In local mode, where the local disk is the only storage, an
+    unset folder falls back to a fresh temporary folder; on a cluster it
+    raises, since scratch data must be on storage every executor reaches.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        root = tempfile.mkdtemp(prefix="ledgerlake-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

@@ -1,0 +1 @@
+"""Writers for bronze and mart tables (Parquet folders)."""

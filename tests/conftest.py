@@ -1,4 +1,3 @@
-import math
 import os
 import tempfile
 
@@ -24,17 +23,14 @@ def spark():
                         .config("spark.ui.enabled", "false")
                         .config("spark.sql.shuffle.partitions", "8")
                         .config("spark.driver.memory", "6g")
-                        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
+                        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+                        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
 
 @pytest.fixture
 def scratch(spark):
-    return tempfile.mkdtemp(prefix="run-", dir=os.path.dirname(
-        spark.conf.get("spark.checkpoint.dir")))
+    return tempfile.mkdtemp(prefix="run-", dir=spark.conf.get("spark.checkpoint.dir"))
