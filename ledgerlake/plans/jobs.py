@@ -31,7 +31,10 @@ from ledgerlake.plans import fundamentals as fu
 from ledgerlake.session import scratch_path
 from ledgerlake.sinks import bronze as sk
 from ledgerlake.sources import documents as dc
-from ledgerlake.sources.tables import load_concept_map, read_table, table_path
+from ledgerlake.sources.tables import load_concept_map, read_table, table_glob, table_path
+from ledgerlake.streaming import filings as sf
+from ledgerlake.streaming import ingest as si
+from ledgerlake.streaming import marts as sm
 
 
 class Tables:
@@ -432,3 +435,46 @@ def industry_ratio_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def tag_coverage_approx(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return pf.tag_coverage_approx(t.company_facts, t.concept_map)
+
+
+# Streams -----------------------------------------------------------------
+
+def stream_ingest(spark: SparkSession, base: str, run_id: int | None = None,
+                  out_dir: str | None = None) -> DataFrame:
+    """Stream the response table through the ingest and return the landed facts.
+
+    Runs until every available response is processed (``availableNow``);
+    state and output live in ``out_dir`` (default: below the checkpoint
+    folder), so running again with the same ``out_dir`` resumes.
+    """
+    t = Tables(spark, base)
+    universe = un.resolve_universe(t.universe_requests, t.ticker_map, _run(t, run_id), False)
+    job = si.StreamIngest(spark, t.company_facts, universe,
+                          out_dir or scratch_path(spark, "stream-ingest"))
+    return job.run(table_glob(base, "raw_responses"))
+
+
+def stream_fundamentals_annual(spark: SparkSession, base: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Maintain the annual mart from the facts table read as a stream; the final mart."""
+    t = Tables(spark, base)
+    job = sm.StreamingMart(spark, fu.company_dimension(t.submissions), t.concept_map,
+                           out_dir or scratch_path(spark, "stream-mart"))
+    return job.run(table_glob(base, "company_facts"))
+
+
+def stream_detect_new_filings(spark: SparkSession, base: str, cursor=None,
+                              out_dir: str | None = None, rebuild: bool = True) -> DataFrame:
+    """Watch the facts table as a stream; on a new latest filing date rebuild the marts.
+
+    The marts are rebuilt below ``out_dir`` when the cursor moves (``rebuild``).
+    """
+    t = Tables(spark, base)
+    out_dir = out_dir or scratch_path(spark, "stream-filings")
+
+    def rebuild_marts(_latest):
+        bd.build_marts(spark, t.company_facts, t.submissions, t.ticker_map, t.concept_map,
+                       f"{out_dir}/marts", fail_on_error=False)
+
+    watcher = sf.FilingWatcher(spark, out_dir, cursor, rebuild_marts if rebuild else None)
+    return watcher.run(table_glob(base, "company_facts"))

@@ -16,6 +16,17 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(base: str, name: str) -> str:
+    """A path pattern matching exactly the table ``name`` below ``base``.
+
+    File stream sources need a folder or a pattern; a pattern whose last
+    character is a one-letter class matches the table whether it is a single
+    Parquet file or a folder of files.
+    """
+    path = table_path(base, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` below ``base``."""
     return spark.read.parquet(table_path(base, name))
