@@ -237,3 +237,112 @@ SELECT a.cik, a.fiscal_year, d.ticker, a.period_end, p.close
 FROM authoritative a LEFT JOIN dim d ON a.cik = d.cik
 LEFT JOIN daily_prices p ON p.ticker = d.ticker AND p.price_date = a.period_end
 WHERE a.fiscal_period = 'FY' AND a.standard_concept = 'net_income'"""
+
+RESTATED_VALUES_SQL = "WITH" + _AUTHORITATIVE + """,
+candidates AS (
+  SELECT n.*, a.value AS final_value, a.accession_number AS final_accn
+  FROM normalized n JOIN authoritative a
+    ON n.cik = a.cik AND n.fiscal_year = a.fiscal_year AND n.fiscal_period = a.fiscal_period
+   AND n.standard_concept = a.standard_concept AND n.unit IS NOT DISTINCT FROM a.unit
+   AND n.period_start IS NOT DISTINCT FROM a.period_start
+   AND n.period_end IS NOT DISTINCT FROM a.period_end),
+originals AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT c.*, row_number() OVER (
+      PARTITION BY cik, fiscal_year, fiscal_period, standard_concept
+      ORDER BY filed_date ASC NULLS LAST, accession_number ASC NULLS LAST,
+               priority ASC NULLS LAST, raw_tag ASC NULLS LAST, value DESC NULLS LAST) AS rn
+    FROM candidates c) WHERE rn = 1)
+SELECT cik, fiscal_year, fiscal_period, standard_concept, value AS original_value,
+       accession_number AS original_accn, final_value, final_accn,
+       final_value - value AS change
+FROM originals WHERE value IS DISTINCT FROM final_value"""
+
+ATTACH_COMPANY_SQL = "WITH" + _AUTHORITATIVE + "," + _DIM + """
+SELECT a.cik, a.fiscal_year, a.fiscal_period, a.standard_concept, a.value, d.company_key,
+       d.ticker, d.name, d.industry
+FROM authoritative a LEFT JOIN dim d ON a.cik = d.cik"""
+
+# The registered screener calls use the defaults of the jobs: revenue, all
+# years, 50 rows; the mart's latest year; the issuer with most company-years.
+SCREEN_SQL = "WITH" + _MART + """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, cik, fiscal_year) AS INTEGER) AS position,
+       ticker, name, industry, fiscal_year, revenue, net_income, net_margin, roe,
+       debt_to_equity, revenue_growth_yoy, revenue AS rank_metric
+FROM mart WHERE revenue IS NOT NULL ORDER BY revenue DESC, cik, fiscal_year LIMIT 50"""
+
+TOP_NET_MARGIN_LATEST_SQL = "WITH" + _MART + """
+SELECT CAST(row_number() OVER (ORDER BY net_margin DESC, cik) AS INTEGER) AS position,
+       cik, ticker, name, industry, net_margin, revenue, net_income
+FROM mart WHERE fiscal_year = (SELECT max(fiscal_year) FROM mart) AND net_margin IS NOT NULL
+ORDER BY net_margin DESC, cik LIMIT 10"""
+
+_BUSIEST = "(SELECT cik FROM mart GROUP BY cik ORDER BY count(*) DESC, cik LIMIT 1)"
+
+METRIC_TIMESERIES_SQL = "WITH" + _MART + f"""
+SELECT fiscal_year, revenue AS value FROM mart WHERE cik = {_BUSIEST}"""
+
+PEER_COMPARISON_SQL = "WITH" + _MART + f""",
+target AS (SELECT max(industry) AS industry, max(fiscal_year) AS fiscal_year
+           FROM mart WHERE cik = {_BUSIEST})
+SELECT CAST(row_number() OVER (ORDER BY m.revenue DESC NULLS LAST, m.cik) AS INTEGER)
+         AS position,
+       m.cik, m.ticker, m.name, m.fiscal_year, m.revenue, m.net_margin, m.roe,
+       m.debt_to_equity
+FROM mart m JOIN target t ON m.industry = t.industry AND m.fiscal_year = t.fiscal_year"""
+
+CHECK_UNIQUE_SQL = "WITH" + _AUTHORITATIVE + "," + _DIM + """,
+fct AS (
+  SELECT md5(concat_ws('-', CAST(cik AS VARCHAR), CAST(fiscal_year AS VARCHAR),
+                       fiscal_period, standard_concept)) AS financial_key FROM authoritative)
+SELECT 'stage_submissions' AS table_name, 'cik' AS column_name, CAST(cik_n AS VARCHAR) AS value,
+       count(*) AS occurrences
+FROM staged_submissions WHERE cik_n IS NOT NULL GROUP BY cik_n HAVING count(*) > 1
+UNION ALL
+SELECT 'stage_ticker_map', 'ticker', upper(ticker), count(*) FROM ticker_map
+WHERE ticker IS NOT NULL GROUP BY upper(ticker) HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_company', 'company_key', company_key, count(*) FROM dim
+WHERE company_key IS NOT NULL GROUP BY company_key HAVING count(*) > 1
+UNION ALL
+SELECT 'fct_financials', 'financial_key', financial_key, count(*) FROM fct
+WHERE financial_key IS NOT NULL GROUP BY financial_key HAVING count(*) > 1"""
+
+CHECK_ACCEPTED_VALUES_SQL = "WITH" + _AUTHORITATIVE + """
+SELECT 'fct_financials' AS table_name, 'standard_concept' AS column_name,
+       standard_concept AS value, count(*) AS occurrences
+FROM authoritative
+WHERE standard_concept IS NOT NULL AND standard_concept NOT IN
+  ('revenue', 'net_income', 'total_assets', 'total_equity', 'total_liabilities')
+GROUP BY standard_concept"""
+
+CHECK_NOT_NULL_SQL = "WITH" + _MART + """,
+fct AS (SELECT a.*, d.company_key FROM authoritative a LEFT JOIN dim d ON a.cik = d.cik)
+SELECT 'stage_facts' AS table_name, 'cik' AS column_name, count(*) FILTER (WHERE cik IS NULL)
+       AS failures FROM current_facts
+UNION ALL SELECT 'stage_facts', 'raw_tag', count(*) FILTER (WHERE raw_tag IS NULL)
+  FROM current_facts
+UNION ALL SELECT 'stage_facts', 'value', count(*) FILTER (WHERE value IS NULL) FROM current_facts
+UNION ALL SELECT 'stage_facts', 'taxonomy', count(*) FILTER (WHERE taxonomy IS NULL)
+  FROM current_facts
+UNION ALL SELECT 'stage_submissions', 'cik', count(*) FILTER (WHERE cik_n IS NULL)
+  FROM staged_submissions
+UNION ALL SELECT 'stage_submissions', 'company_name', count(*) FILTER (WHERE name IS NULL)
+  FROM staged_submissions
+UNION ALL SELECT 'stage_ticker_map', 'cik', count(*) FILTER (WHERE cik_str IS NULL)
+  FROM ticker_map
+UNION ALL SELECT 'stage_ticker_map', 'ticker', count(*) FILTER (WHERE ticker IS NULL)
+  FROM ticker_map
+UNION ALL SELECT 'dim_company', 'company_key', count(*) FILTER (WHERE company_key IS NULL)
+  FROM dim
+UNION ALL SELECT 'dim_company', 'cik', count(*) FILTER (WHERE cik IS NULL) FROM dim
+UNION ALL SELECT 'dim_company', 'is_current', count(*) FILTER (WHERE is_current IS NULL)
+  FROM dim
+UNION ALL SELECT 'fct_financials', 'financial_key', 0 AS failures
+UNION ALL SELECT 'fct_financials', 'cik', count(*) FILTER (WHERE cik IS NULL) FROM fct
+UNION ALL SELECT 'fct_financials', 'standard_concept',
+  count(*) FILTER (WHERE standard_concept IS NULL) FROM fct
+UNION ALL SELECT 'fct_financials', 'value', count(*) FILTER (WHERE value IS NULL) FROM fct
+UNION ALL SELECT 'fundamentals_annual', 'cik', count(*) FILTER (WHERE cik IS NULL) FROM mart
+UNION ALL SELECT 'fundamentals_annual', 'fiscal_year',
+  count(*) FILTER (WHERE fiscal_year IS NULL) FROM mart"""

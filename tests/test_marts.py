@@ -32,6 +32,19 @@ CASES = [
     ("bronze_duplicate_facts", jobs.bronze_duplicate_facts, ref.BRONZE_DUPLICATE_FACTS_SQL),
     ("issuers_without_metadata", jobs.issuers_without_metadata,
      ref.ISSUERS_WITHOUT_METADATA_SQL),
+    ("restated_values", jobs.restated, ref.RESTATED_VALUES_SQL),
+    ("attach_company", jobs.attach_company, ref.ATTACH_COMPANY_SQL),
+    ("screen", jobs.screen, ref.SCREEN_SQL),
+    ("top_net_margin", jobs.top_net_margin, ref.TOP_NET_MARGIN_LATEST_SQL),
+    ("metric_timeseries", jobs.metric_timeseries, ref.METRIC_TIMESERIES_SQL),
+    ("peer_comparison", jobs.peer_comparison, ref.PEER_COMPARISON_SQL),
+    ("check_unique", jobs.check_unique, ref.CHECK_UNIQUE_SQL),
+    ("check_accepted_values", jobs.check_accepted_values, ref.CHECK_ACCEPTED_VALUES_SQL),
+    ("check_not_null", jobs.check_not_null, ref.CHECK_NOT_NULL_SQL),
+    ("check_grain", jobs.check_grain, ref.CHECK_GRAIN_SQL),
+    ("check_range", jobs.check_range, ref.CHECK_RANGE_SQL),
+    ("check_relationships", jobs.check_relationships, ref.CHECK_RELATIONSHIPS_SQL),
+    ("table_stats", jobs.table_stats, ref.TABLE_STATS_SQL),
 ]
 
 
