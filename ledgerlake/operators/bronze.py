@@ -52,7 +52,9 @@ def bronze_duplicate_facts(facts: DataFrame) -> DataFrame:
     """Fact identities stored more than once, with how far their values disagree."""
     grouped = facts.groupBy(*FACT_IDENTITY).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("value").alias("distinct_values"),
+        # The values of one identity are bounded by its number of loads, so a
+        # set per identity keeps this to one shuffle with map-side merging.
+        F.size(F.collect_set("value")).cast("bigint").alias("distinct_values"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"))
     return grouped.where("rows > 1").select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.joins import bounded_broadcast
+from ledgerlake.functions.joins import bounded_broadcast, broadcast_if, is_small
 from ledgerlake.operators.bronze import scan_bronze
 from ledgerlake.operators.staging import stage_facts
 from ledgerlake.schemas import CONCEPTS
@@ -25,14 +25,16 @@ DEFAULT_RULES = [
 ]
 
 
-def mapped_current_facts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
+def mapped_current_facts(facts: DataFrame, concept_map: DataFrame,
+                         small_map: bool | None = None) -> DataFrame:
     """Current bronze facts restricted to tags the map covers (before the dedup).
 
     The identity includes tag and taxonomy, so filtering by the map commutes
     with the newest-version dedup; filtering first keeps unmapped tags, the
     bulk of all facts, out of the shuffle.
     """
-    keys = bounded_broadcast(concept_map.select("raw_tag", "taxonomy").distinct())
+    small = is_small(concept_map) if small_map is None else small_map
+    keys = broadcast_if(concept_map.select("raw_tag", "taxonomy").distinct(), small)
     return scan_bronze(facts.join(keys, ["raw_tag", "taxonomy"], "left_semi"))
 
 
@@ -42,9 +44,10 @@ def normalize_concepts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     ``value`` is multiplied by the rule's sign. A repeated map row repeats the
     fact, as an inner join does.
     """
-    staged = stage_facts(mapped_current_facts(facts, concept_map))
-    rules = bounded_broadcast(concept_map.select("raw_tag", "taxonomy", "standard_concept",
-                                                 "sign", "priority"))
+    small = is_small(concept_map)
+    staged = stage_facts(mapped_current_facts(facts, concept_map, small))
+    rules = broadcast_if(concept_map.select("raw_tag", "taxonomy", "standard_concept",
+                                            "sign", "priority"), small)
     joined = staged.join(rules, ["raw_tag", "taxonomy"], "inner")
     return joined.select(
         "cik", "fiscal_year", "fiscal_period", "form", "unit", "accession_number",

@@ -21,18 +21,22 @@ def assert_unique_prices(prices: DataFrame) -> None:
             "several prices for " + ", ".join(f"{r.ticker} {r.price_date}" for r in dup))
 
 
-def attach_prices(fct: DataFrame, dim: DataFrame, prices: DataFrame,
+def attach_prices(fct: DataFrame, dim: DataFrame, prices: DataFrame | None,
                   concept: str = "net_income", check_unique: bool = True) -> DataFrame:
     """Each issuer's annual ``concept`` fact with the close on its period end, or NULL.
 
     The ticker is the issuer's current one; the match is exact on ticker
     (case-sensitive) and date, with no carry-forward from earlier days.
+    Without a price table every close is NULL.
     """
-    if check_unique:
-        assert_unique_prices(prices)
     facts = fct.where((F.col("fiscal_period") == "FY") & (F.col("standard_concept") == concept))
     tickers = current_companies(dim).select("cik", "ticker")
     with_ticker = facts.select("cik", "fiscal_year", "period_end").join(tickers, "cik", "left")
+    if prices is None:
+        return with_ticker.select("cik", "fiscal_year", "ticker", "period_end",
+                                  F.lit(None).cast("double").alias("close"))
+    if check_unique:
+        assert_unique_prices(prices)
     quotes = prices.select("ticker", F.col("price_date").alias("period_end"), "close")
     priced = with_ticker.join(quotes, ["ticker", "period_end"], "left")
     return priced.select("cik", "fiscal_year", "ticker", "period_end", "close")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.bronze import scan_bronze
+from ledgerlake.operators.bronze import detect_new_filings, scan_bronze
 from ledgerlake.operators.marts import fundamentals_annual
 from ledgerlake.operators.quality import QualityInputs, failed_errors, quality_report
 from ledgerlake.operators.staging import stage_facts, stage_submissions, stage_ticker_map
@@ -69,6 +69,24 @@ def build_marts(spark: SparkSession, facts: DataFrame, submissions: DataFrame,
     return report
 
 
+def advance_filing_cursor(spark: SparkSession, facts: DataFrame, cursor_path: str) -> DataFrame:
+    """Compare bronze's latest filing date with the stored cursor; store it when changed.
+
+    Returns the one-row ``latest_filed, changed`` verdict. A missing cursor
+    table counts as a NULL cursor.
+    """
+    try:
+        row = spark.read.parquet(cursor_path).first()
+        cursor = row.cursor if row is not None else None
+    except AnalysisException:
+        cursor = None
+    verdict = detect_new_filings(facts, cursor).first()
+    if verdict.changed:
+        spark.createDataFrame([(verdict.latest_filed,)], "cursor date").write.mode(
+            "overwrite").parquet(cursor_path)
+    return spark.createDataFrame([tuple(verdict)], "latest_filed date, changed boolean")
+
+
 def marts_available(spark: SparkSession, out_dir: str) -> bool:
     """Whether the annual mart has been built under ``out_dir``."""
     try:

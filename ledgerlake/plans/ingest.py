@@ -20,9 +20,9 @@ from ledgerlake.functions.joins import null_safe_equal
 from ledgerlake.operators.ingest import (SUBMISSION_COLUMNS, fetched_submissions, ingest_facts,
                                          merged_submissions)
 from ledgerlake.operators.staging import current_submissions
-from ledgerlake.operators.universe import resolve_universe, restrict_to_universe, save_universe
+from ledgerlake.operators.universe import (resolve_universe, restrict_submissions_to_universe,
+                                           save_universe)
 from ledgerlake.schemas import FACT_COLUMNS
-from ledgerlake.functions.text import numeric_cik
 from ledgerlake.sinks.bronze import (append_partitioned, append_rows, conform_tickers,
                                      replace_table)
 from ledgerlake.sources.documents import split_documents
@@ -84,8 +84,7 @@ def run_ingest(spark: SparkSession, responses: DataFrame, requests: DataFrame,
     facts = ingest_facts(responses, universe, bronze_facts).select(*FACT_COLUMNS)
     landed_facts = append_partitioned(facts.withColumn("loaded_at", stamp), paths.facts)
 
-    fetched = fetched_submissions(responses).withColumn("_n", numeric_cik(F.col("cik")))
-    fetched = restrict_to_universe(fetched, universe, cik_col="_n").drop("_n")
+    fetched = restrict_submissions_to_universe(fetched_submissions(responses), universe)
     subs = submissions_to_append(bronze_submissions, fetched)
     subs = subs.withColumn("cik", F.col("cik").cast("string")).withColumn("loaded_at", stamp)
     landed_subs = append_rows(subs, paths.submissions)

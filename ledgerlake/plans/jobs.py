@@ -81,8 +81,15 @@ def issuers_without_metadata(spark: SparkSession, base: str) -> DataFrame:
     return br.issuers_without_metadata(t.company_facts, t.submissions)
 
 
-def detect_new_filings(spark: SparkSession, base: str, cursor=None) -> DataFrame:
-    return br.detect_new_filings(Tables(spark, base).company_facts, cursor)
+def detect_new_filings(spark: SparkSession, base: str, cursor_path: str | None = None
+                       ) -> DataFrame:
+    """Compare bronze's latest filing date with the cursor stored at ``cursor_path``.
+
+    The new date is stored when it changed. The default path is a new folder
+    below the checkpoint folder, i.e. a run that starts with no cursor.
+    """
+    path = cursor_path or scratch_path(spark, "filing-cursor")
+    return bd.advance_filing_cursor(spark, Tables(spark, base).company_facts, path)
 
 
 # Staging and dimension ---------------------------------------------------

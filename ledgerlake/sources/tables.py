@@ -60,3 +60,26 @@ def load_concept_map(spark: SparkSession, path: str) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
+
+
+def register_bronze_views(spark: SparkSession, base: str, prefix: str = "bronze_") -> list[str]:
+    """Expose the current contents of the bronze tables to SQL.
+
+    ``bronze_company_facts`` is the newest landed version of every fact,
+    ``bronze_submissions`` the newest row per issuer, ``bronze_ticker_map``
+    the directory as landed. Views are lazy: each query reads the files as
+    they are then.
+    """
+    from ledgerlake.operators.bronze import scan_bronze
+    from ledgerlake.operators.staging import current_submissions
+
+    views = {
+        "company_facts": scan_bronze(read_table(spark, base, "company_facts")),
+        "submissions": current_submissions(read_table(spark, base, "submissions")),
+        "ticker_map": read_table(spark, base, "ticker_map"),
+    }
+    names = []
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names

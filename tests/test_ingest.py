@@ -175,3 +175,28 @@ def test_ingest_output_is_new_or_changed(spark):
     appended = bronze.unionByName(out.drop("fact_id").withColumn(
         "loaded_at", F.lit(dt.datetime(2027, 2, 1))))
     assert ig.ingest_facts(raw, universe, appended).count() == 0
+
+
+def test_cursor_is_stored_and_bronze_views(spark, scratch):
+    from ledgerlake.plans.build import advance_filing_cursor
+    from ledgerlake.sources.tables import register_bronze_views
+    facts = facts_df(spark, [fact(filed=D(2024, 1, 1))])
+    path = os.path.join(scratch, "cursor")
+    assert advance_filing_cursor(spark, facts, path).first().changed is True
+    assert advance_filing_cursor(spark, facts, path).first().changed is False
+    later = facts_df(spark, [fact(filed=D(2024, 1, 1)), fact(filed=D(2024, 2, 1), accn="b")])
+    assert advance_filing_cursor(spark, later, path).first().latest_filed == D(2024, 2, 1)
+    names = register_bronze_views(spark, sf_dir("sf0.001"))
+    assert names == ["bronze_company_facts", "bronze_submissions", "bronze_ticker_map"]
+    n = spark.sql("SELECT count(*) AS n FROM bronze_company_facts").first().n
+    assert n == jobs.scan_bronze(spark, sf_dir("sf0.001")).count()
+
+
+def test_restrict_submissions_by_numeric_cik(spark):
+    subs = spark.createDataFrame([("0000000111", "A"), ("111", "B"), ("222", "C")],
+                                 "cik string, name string")
+    universe = spark.createDataFrame([(0, "X", 111, "0000000111", "x")],
+                                     "position int, ticker string, cik bigint, "
+                                     "cik_padded string, title string")
+    got = un.restrict_submissions_to_universe(subs, universe)
+    assert sorted(r.name for r in got.collect()) == ["A", "B"]
