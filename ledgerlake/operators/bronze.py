@@ -48,6 +48,41 @@ def scan_bronze(facts: DataFrame) -> DataFrame:
     return current.select(fact_id().alias("fact_id"), *FACT_COLUMNS, "loaded_at")
 
 
+def current_null_counts(facts: DataFrame, columns: list[str]) -> DataFrame:
+    """NULL counts of ``columns`` over the current state, without deduplicating all of bronze.
+
+    For an identity column, the current rows with a NULL there are the distinct
+    identities of the NULL rows. For any other column, only identities that
+    have a NULL row somewhere can have a NULL current row, so just those are
+    deduplicated. Returns one row per column: ``column_name, failures``.
+    """
+    counts = []
+    for c in columns:
+        nulls = facts.where(F.col(c).isNull())
+        if c in FACT_IDENTITY:
+            n = nulls.select(*FACT_IDENTITY).distinct().agg(F.count(F.lit(1)).alias("failures"))
+        else:
+            suspects = nulls.select(*FACT_IDENTITY).distinct()
+            cur = newest_landed(facts.join(suspects, null_safe_keys(facts, suspects),
+                                           "left_semi"))
+            n = cur.agg(F.count_if(F.col(c).isNull()).alias("failures"))
+        counts.append(n.select(F.lit(c).alias("column_name"),
+                               F.col("failures").cast("bigint").alias("failures")))
+    out = counts[0]
+    for n in counts[1:]:
+        out = out.unionByName(n)
+    return out
+
+
+def null_safe_keys(left: DataFrame, right: DataFrame):
+    """Null-safe equality of the identity columns of two frames."""
+    cond = None
+    for c in FACT_IDENTITY:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
 def bronze_duplicate_facts(facts: DataFrame) -> DataFrame:
     """Fact identities stored more than once, with how far their values disagree."""
     grouped = facts.groupBy(*FACT_IDENTITY).agg(

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.bronze import current_null_counts
 from ledgerlake.operators.concepts import check_concept_map, unmapped_revenue_tags
 from ledgerlake.schemas import CONCEPTS
 
@@ -38,9 +39,13 @@ WARN_CHECKS = {"range", "freshness", "unmapped_revenue_tags"}
 
 @dataclass
 class QualityInputs:
-    """The tables the rules read. ``facts`` is bronze (for the revenue-tag rule)."""
+    """The tables the rules read. ``facts`` is bronze.
 
-    stage_facts: DataFrame
+    ``stage_facts`` may be None: its NULL counts are then taken from bronze
+    directly, deduplicating only identities that have NULL rows.
+    """
+
+    stage_facts: DataFrame | None
     stage_submissions: DataFrame
     stage_ticker_map: DataFrame
     dim_company: DataFrame
@@ -57,6 +62,13 @@ def check_not_null(q: QualityInputs) -> DataFrame:
     """One row per rule: ``table_name, column_name, failures`` (NULL count)."""
     parts = []
     for table, cols in NOT_NULL_RULES:
+        if table == "stage_facts" and q.stage_facts is None:
+            staged_names = {"cik": "cik", "raw_tag": "raw_tag", "value": "value",
+                            "taxonomy": "taxonomy"}
+            counts = current_null_counts(q.facts, [staged_names[c] for c in cols])
+            parts.append(counts.select(F.lit(table).alias("table_name"), "column_name",
+                                       "failures"))
+            continue
         counts = q.table(table).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         stacked = counts.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("failures"))

@@ -14,10 +14,10 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.bronze import detect_new_filings, scan_bronze
+from ledgerlake.operators.bronze import detect_new_filings
 from ledgerlake.operators.marts import fundamentals_annual
 from ledgerlake.operators.quality import QualityInputs, failed_errors, quality_report
-from ledgerlake.operators.staging import stage_facts, stage_submissions, stage_ticker_map
+from ledgerlake.operators.staging import stage_submissions, stage_ticker_map
 from ledgerlake.plans.fundamentals import company_dimension, fact_table
 from ledgerlake.sinks.bronze import replace_table
 
@@ -53,7 +53,7 @@ def build_marts(spark: SparkSession, facts: DataFrame, submissions: DataFrame,
     mart = spark.read.parquet(mart_path(out_dir, "fundamentals_annual"))
 
     inputs = QualityInputs(
-        stage_facts=stage_facts(scan_bronze(facts)),
+        stage_facts=None,
         stage_submissions=stage_submissions(submissions),
         stage_ticker_map=stage_ticker_map(tickers),
         dim_company=dim, fct_financials=fct, fundamentals_annual=mart,

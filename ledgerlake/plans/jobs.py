@@ -376,7 +376,7 @@ def quality_inputs(t: Tables) -> qu.QualityInputs:
     dim = fu.company_dimension(subs)
     auth = fu.authoritative_values(facts, cmap)
     return qu.QualityInputs(
-        stage_facts=st.stage_facts(br.scan_bronze(facts)),
+        stage_facts=None,
         stage_submissions=st.stage_submissions(subs),
         stage_ticker_map=st.stage_ticker_map(t.ticker_map),
         dim_company=dim, fct_financials=mt.fct_financials(auth, dim),

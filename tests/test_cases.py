@@ -243,3 +243,17 @@ def test_screen_and_peers(spark):
     peers = sc.peer_comparison(mart, 789019, 2023).orderBy("position").collect()
     assert [r.ticker for r in peers] == ["AAPL", "MSFT"]
     assert sc.peer_comparison(mart, 999).count() == 0
+
+
+def test_current_null_counts_match_full_dedup(spark):
+    later = T0 + dt.timedelta(days=7)
+    rows = [fact(value=None), fact(value=3, loaded_at=later),          # NULL only in old version
+            fact(tag="Assets", value=1), fact(tag="Assets", value=None, loaded_at=later),
+            fact(taxonomy=None, tag="X"), fact(taxonomy=None, tag="X", loaded_at=later),
+            fact(cik=None, tag="Y", value=None)]
+    facts = facts_df(spark, rows)
+    cols = ["cik", "raw_tag", "value", "taxonomy"]
+    got = {r.column_name: r.failures for r in br.current_null_counts(facts, cols).collect()}
+    cur = br.scan_bronze(facts)
+    want = {c: cur.where(F.col(c).isNull()).count() for c in cols}
+    assert got == want == {"cik": 1, "raw_tag": 0, "value": 2, "taxonomy": 1}
