@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.joins import bounded_broadcast
 from ledgerlake.operators.concepts import normalize_concepts
@@ -22,10 +23,27 @@ from ledgerlake.operators.resolution import authoritative_facts
 from ledgerlake.schemas import BRONZE_FACTS
 from ledgerlake.streaming.common import (read_batches, run_to_completion, stream_table,
                                          write_batch_partition)
-from pyspark.sql import types as T
+
+
+def write_store_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's facts below ``path`` as partitions ``batch_id``/``bucket``."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", "bucket").parquet(path))
 
 STORED_SCHEMA = T.StructType(BRONZE_FACTS.fields + [T.StructField("loaded_at", T.TimestampType())])
 
+# The fact store is partitioned by a hash bucket of the issuer, so a batch
+# reads only the buckets of the issuers it touches.
+STORE_BUCKETS = 64
+
+
+STORE_SCHEMA = T.StructType(STORED_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+
+
+def issuer_bucket(cik) -> F.Column:
+    return F.pmod(F.xxhash64(cik), F.lit(STORE_BUCKETS)).cast("int")
+
 
 class StreamingMart:
     """Maintain ``fundamentals_annual`` below ``out_dir`` from a stream of bronze facts.
@@ -66,12 +84,14 @@ class StreamingMart:
     def process(self, facts: DataFrame, batch_id: int) -> None:
         mapped = facts.select(*STORED_SCHEMA.fieldNames()).join(
             self.tags, ["raw_tag", "taxonomy"], "left_semi")
-        write_batch_partition(mapped, self.facts_path, batch_id)
-        stored = read_batches(self.spark, self.facts_path, STORED_SCHEMA, batch_id + 1)
-        touched = bounded_broadcast(
-            read_batches(self.spark, self.facts_path, STORED_SCHEMA, batch_id + 1)
-            .where(F.col("batch_id") == batch_id).select("cik").distinct())
-        issuer_facts = stored.join(touched, "cik", "left_semi").drop("batch_id")
+        write_store_partition(mapped.withColumn("bucket", issuer_bucket(F.col("cik"))),
+                              self.facts_path, batch_id)
+        stored = read_batches(self.spark, self.facts_path, STORE_SCHEMA, batch_id + 1)
+        this_batch = stored.where(F.col("batch_id") == batch_id)
+        buckets = [r.bucket for r in this_batch.select("bucket").distinct().collect()]
+        touched = bounded_broadcast(this_batch.select("cik").distinct())
+        issuer_facts = (stored.where(F.col("bucket").isin(buckets))
+                        .join(touched, "cik", "left_semi").drop("batch_id", "bucket"))
         fresh = fundamentals_annual(
             authoritative_facts(normalize_concepts(issuer_facts, self.concept_map)), self.dim)
         kept = self.snapshot(batch_id).join(touched, "cik", "left_anti")

@@ -115,3 +115,16 @@ def test_filing_watcher(spark, scratch):
     assert seen and seen[-1] == want[0].latest_filed
     same = FilingWatcher(spark, os.path.join(scratch, "w2"), want[0].latest_filed)
     assert same.run(source).first().changed is False
+
+
+def test_streaming_mart_with_empty_first_batch(spark, scratch):
+    base = sf_dir("sf0.001")
+    facts = read_table(spark, base, "company_facts")
+    subs = read_table(spark, base, "submissions")
+    cmap = load_concept_map(spark, os.path.join(base, "concept_map.parquet"))
+    src = os.path.join(scratch, "facts")
+    facts.where("raw_tag = 'NoSuchTag'").coalesce(1).write.parquet(src)
+    facts.coalesce(1).write.mode("append").parquet(src)
+    job = StreamingMart(spark, company_dimension(subs), cmap, os.path.join(scratch, "out"))
+    got = job.run(src, max_files_per_trigger=1)
+    assert spark_rows(got) == spark_rows(annual_mart(facts, subs, cmap))
