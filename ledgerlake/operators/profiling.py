@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.joins import bounded_broadcast
+from ledgerlake.schemas import CONCEPTS
 
 # percentile_approx accuracy: relative rank error 1/accuracy, well inside 1%.
 QUANTILE_ACCURACY = 10_000
@@ -39,3 +40,34 @@ def tag_coverage_approx(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     out = per_tag.join(bounded_broadcast(mapped), ["taxonomy", "raw_tag"], "left")
     return out.select("taxonomy", "raw_tag", F.greatest("issuers", F.lit(1)).alias("issuers"),
                       "rows", F.coalesce("mapped", F.lit(False)).alias("mapped"))
+
+
+def concept_coverage(mart: DataFrame) -> DataFrame:
+    """Per fiscal year: issuers in the mart, how many report each concept, and all five.
+
+    Shows where the concept map leaves the mart incomplete; one partial and
+    one final aggregate over the mart.
+    """
+    complete = None
+    for c in CONCEPTS:
+        cond = F.col(c).isNotNull()
+        complete = cond if complete is None else complete & cond
+    return mart.where(F.col("fiscal_year").isNotNull()).groupBy("fiscal_year").agg(
+        F.count(F.lit(1)).alias("issuers"),
+        *[F.count(c).alias(f"with_{c}") for c in CONCEPTS],
+        F.count_if(complete).alias("complete"))
+
+
+def stale_issuers(facts: DataFrame, as_of, max_age_days: int = 400) -> DataFrame:
+    """Issuers whose latest filing in bronze is older than ``as_of`` minus ``max_age_days``.
+
+    ``latest_filed`` is the latest non-NULL ``filed``; issuers with no dated
+    fact are listed with NULL. ``age_days`` counts from ``latest_filed`` to
+    ``as_of``. Partial aggregation per task keeps a hot issuer to one row.
+    """
+    latest = facts.groupBy("cik").agg(F.max("filed").alias("latest_filed"))
+    ref_date = as_of if isinstance(as_of, F.Column) else F.lit(as_of)
+    age = F.datediff(ref_date.cast("date"), F.col("latest_filed"))
+    return (latest.withColumn("age_days", age)
+            .where(F.col("latest_filed").isNull() | (F.col("age_days") > max_age_days))
+            .select("cik", "latest_filed", F.col("age_days").cast("int").alias("age_days")))

@@ -485,3 +485,21 @@ def stream_detect_new_filings(spark: SparkSession, base: str, cursor=None,
 
     watcher = sf.FilingWatcher(spark, out_dir, cursor, rebuild_marts if rebuild else None)
     return watcher.run(table_glob(base, "company_facts"))
+
+
+# Monitoring --------------------------------------------------------------
+
+def concept_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return pf.concept_coverage(_mart(Tables(spark, base)))
+
+
+def stale_issuers(spark: SparkSession, base: str, as_of=None, max_age_days: int = 400
+                  ) -> DataFrame:
+    """Issuers with no filing within ``max_age_days`` of ``as_of``.
+
+    ``as_of`` defaults to the latest load time in bronze (a scalar subquery),
+    so the answer depends on the data, not the clock.
+    """
+    facts = Tables(spark, base).company_facts
+    ref_date = as_of if as_of is not None else facts.select(F.max("loaded_at")).scalar()
+    return pf.stale_issuers(facts, ref_date, max_age_days)

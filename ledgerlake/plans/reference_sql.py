@@ -346,3 +346,21 @@ UNION ALL SELECT 'fct_financials', 'value', count(*) FILTER (WHERE value IS NULL
 UNION ALL SELECT 'fundamentals_annual', 'cik', count(*) FILTER (WHERE cik IS NULL) FROM mart
 UNION ALL SELECT 'fundamentals_annual', 'fiscal_year',
   count(*) FILTER (WHERE fiscal_year IS NULL) FROM mart"""
+
+CONCEPT_COVERAGE_SQL = "WITH" + _MART + """
+SELECT fiscal_year, count(*) AS issuers, count(revenue) AS with_revenue,
+       count(net_income) AS with_net_income, count(total_assets) AS with_total_assets,
+       count(total_equity) AS with_total_equity,
+       count(total_liabilities) AS with_total_liabilities,
+       count(*) FILTER (WHERE revenue IS NOT NULL AND net_income IS NOT NULL
+                        AND total_assets IS NOT NULL AND total_equity IS NOT NULL
+                        AND total_liabilities IS NOT NULL) AS complete
+FROM mart WHERE fiscal_year IS NOT NULL GROUP BY fiscal_year"""
+
+STALE_ISSUERS_SQL = """
+WITH latest AS (SELECT cik, max(filed) AS latest_filed FROM company_facts GROUP BY cik),
+ref AS (SELECT CAST(max(loaded_at) AS DATE) AS d FROM company_facts)
+SELECT cik, latest_filed, CAST(date_diff('day', latest_filed, (SELECT d FROM ref)) AS INTEGER)
+         AS age_days
+FROM latest
+WHERE latest_filed IS NULL OR date_diff('day', latest_filed, (SELECT d FROM ref)) > 400"""

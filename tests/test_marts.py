@@ -45,6 +45,8 @@ CASES = [
     ("check_range", jobs.check_range, ref.CHECK_RANGE_SQL),
     ("check_relationships", jobs.check_relationships, ref.CHECK_RELATIONSHIPS_SQL),
     ("table_stats", jobs.table_stats, ref.TABLE_STATS_SQL),
+    ("concept_coverage", jobs.concept_coverage, ref.CONCEPT_COVERAGE_SQL),
+    ("stale_issuers", jobs.stale_issuers, ref.STALE_ISSUERS_SQL),
 ]
 
 
