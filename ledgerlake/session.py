@@ -19,9 +19,29 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
-    """Apply the recommended settings to a session builder."""
-    for key, value in RECOMMENDED_CONF.items():
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Sizing for large runs: many initial shuffle partitions that AQE coalesces.
+
+    Scan splits and post-shuffle partitions target about 256 MB, so a task's
+    input fits executor memory whatever the data volume; the initial shuffle
+    width is a few waves of the cluster's cores.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
+def configure(builder: SparkSession.Builder, total_cores: int | None = None
+              ) -> SparkSession.Builder:
+    """Apply the recommended settings; with ``total_cores`` also the sizing for large runs."""
+    settings = dict(RECOMMENDED_CONF)
+    if total_cores:
+        settings.update(cluster_settings(total_cores))
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder
 
