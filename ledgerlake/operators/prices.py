@@ -37,6 +37,13 @@ def attach_prices(fct: DataFrame, dim: DataFrame, prices: DataFrame | None,
                                   F.lit(None).cast("double").alias("close"))
     if check_unique:
         assert_unique_prices(prices)
-    quotes = prices.select("ticker", F.col("price_date").alias("period_end"), "close")
+    # Cut the price table to the looked-up (ticker, date) pairs first: the
+    # pairs are few (issuers x years), so this is a broadcast semi join that
+    # streams the prices without shuffling them, and the left join then
+    # meets only matching quotes.
+    wanted = with_ticker.select("ticker", "period_end").where(
+        F.col("ticker").isNotNull() & F.col("period_end").isNotNull()).distinct()
+    quotes = prices.select("ticker", F.col("price_date").alias("period_end"), "close").join(
+        wanted, ["ticker", "period_end"], "left_semi")
     priced = with_ticker.join(quotes, ["ticker", "period_end"], "left")
     return priced.select("cik", "fiscal_year", "ticker", "period_end", "close")

@@ -26,8 +26,13 @@ def frame_fact_mismatches(frames: DataFrame, facts: DataFrame) -> DataFrame:
         *[F.col(a).alias(f"_f_{b}") for a, b in
           [("cik", "cik"), ("accn", "accn"), ("taxonomy", "taxonomy"), ("tag", "raw_tag"),
            ("uom", "unit"), ("start", "start"), ("end", "end")]])
-    tags = bounded_broadcast(frames.select("taxonomy", F.col("tag").alias("raw_tag")).distinct())
-    current = scan_bronze(facts.join(tags, ["taxonomy", "raw_tag"], "left_semi"))
+    # Issuer, accession, taxonomy and tag are part of the fact identity, so
+    # cutting bronze to the frames' combinations commutes with the dedup and
+    # keeps the rest of bronze out of every shuffle.
+    wanted = bounded_broadcast(frames.select(
+        "cik", "accn", "taxonomy", F.col("tag").alias("raw_tag")).distinct())
+    current = scan_bronze(facts.join(wanted, ["cik", "accn", "taxonomy", "raw_tag"],
+                                     "left_semi"))
     fact_keys = current.select(*[F.col(c).alias(f"_b_{c}") for c in LOOKUP],
                                F.col("value").alias("fact_value_one"))
     cond = None

@@ -83,11 +83,16 @@ def peer_comparison(mart: DataFrame, cik: int, fiscal_year: int | None = None) -
 def list_companies(dim: DataFrame) -> DataFrame:
     """Current companies by ticker (byte order, NULL last), then cik.
 
-    Positions are computed per ticker prefix, so no task holds every issuer.
+    Positions are computed per bucket, so no task holds every issuer: a
+    two-character ticker prefix, and for issuers without a ticker (often
+    most of them) a range of 100,000 ciks.
     """
     rows = current_companies(dim).select("cik", "ticker", "name")
     order = [F.col("ticker").asc_nulls_last(), F.col("cik").asc()]
-    bucket = F.substring(F.col("ticker"), 1, 2)
+    bucket = F.struct(F.col("ticker").isNull().alias("no_ticker"),
+                      F.substring(F.col("ticker"), 1, 2).alias("prefix"),
+                      F.when(F.col("ticker").isNull(), F.floor(F.col("cik") / 100000))
+                      .alias("cik_range"))
     return with_bucketed_position(rows, bucket, order).select("position", "cik", "ticker", "name")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 
 from ledgerlake import schemas as S
 from ledgerlake.functions.text import join_list
@@ -68,12 +69,7 @@ def append_partitioned(batch: DataFrame, path: str, partition_by: str = "fy") ->
     returning 0. NULL partition values land in their own partition. Returns
     the number of rows written, counted while writing.
     """
-    if batch.isEmpty():
-        return 0
-    obs = Observation("appended")
-    observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("append").partitionBy(partition_by).parquet(path)
-    return int(obs.get["rows"])
+    return _append(batch, path, partition_by)
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -117,12 +113,21 @@ def append_rows(batch: DataFrame, path: str) -> int:
     return _append(batch, path)
 
 
-def _append(batch: DataFrame, path: str) -> int:
-    if batch.isEmpty():
-        return 0
-    obs = Observation("appended")
-    batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    return int(obs.get["rows"])
+def _append(batch: DataFrame, path: str, partition_by: str | None = None) -> int:
+    """Append non-empty ``batch``; it is persisted so the emptiness test and the
+    write evaluate its plan once."""
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if batch.isEmpty():
+            return 0
+        obs = Observation("appended")
+        writer = batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return int(obs.get["rows"])
+    finally:
+        batch.unpersist()
 
 
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:

@@ -257,3 +257,12 @@ def test_current_null_counts_match_full_dedup(spark):
     cur = br.scan_bronze(facts)
     want = {c: cur.where(F.col(c).isNull()).count() for c in cols}
     assert got == want == {"cik": 1, "raw_tag": 0, "value": 2, "taxonomy": 1}
+
+
+def test_list_companies_positions_across_buckets(spark):
+    rows = [sub(cik=str(c), tickers=t) for c, t in
+            [(5, None), (250000, None), (3, "AB"), (4, "AB"), (1, "ZZ"), (2, "A"), (99, None),
+             (7, ""), (8, "ABC")]]
+    dim = dim_company(stage_submissions(subs_df(spark, rows)))
+    got = [(r.position, r.cik) for r in sc.list_companies(dim).orderBy("position").collect()]
+    assert got == [(1, 2), (2, 3), (3, 4), (4, 8), (5, 1), (6, 5), (7, 7), (8, 99), (9, 250000)]
