@@ -84,3 +84,15 @@ def test_valid_documents_flatten(responses):
     assert dc.recent_filings(responses).where("response_id = 12").count() == 0
     listing = dc.join_listing_lists(dc.read_submissions(responses)).first()
     assert listing.tickers is None and listing.exchanges is None
+
+
+def test_documents_from_files(spark, tmp_path):
+    folder = tmp_path / "docs"
+    folder.mkdir()
+    (folder / "a.json").write_text(facts_doc([entry(), entry(val=7.0, fp="Q1")]))
+    (folder / "b.json").write_text(facts_doc([entry(val=...)]))
+    raw = dc.documents_from_files(spark, str(folder), "companyfacts")
+    verdicts = {r.valid for r in dc.validate_documents(raw).collect()}
+    assert verdicts == {True, False}
+    flat = dc.flatten_company_facts(raw).collect()
+    assert sorted(r.value for r in flat) == [5.0, 7.0]
