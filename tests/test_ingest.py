@@ -17,7 +17,6 @@ from ledgerlake.plans import reference_sql as ref
 from ledgerlake.plans.ingest import BronzePaths, run_ingest
 from ledgerlake.schemas import FACT_COLUMNS
 from ledgerlake.sinks import bronze as sk
-from ledgerlake.sources import documents as dc
 from ledgerlake.sources.tables import read_table
 
 REQ_DDL = "run_id bigint, requested_at timestamp, tickers string"
