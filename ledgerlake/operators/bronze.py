@@ -120,14 +120,22 @@ def apply_filed_cursor(candidates: DataFrame, bronze: DataFrame,
     NULL ``filed`` is kept. Repeated candidates stay repeated.
     """
     if scope == "issuer":
-        # One row per issuer on the right, so the join never fans out.
-        joined = candidates.join(filed_watermarks(bronze), "cik", "left")
-        mark = F.col("watermark")
-    elif scope == "global":
-        joined = candidates
-        mark = bronze.select(F.max("filed")).scalar()
-    else:
+        return apply_watermarks(candidates, filed_watermarks(bronze))
+    if scope != "global":
         raise ValueError(f"unknown cursor scope: {scope!r}")
+    mark = bronze.select(F.max("filed")).scalar()
+    keep = mark.isNull() | F.col("filed").isNull() | (F.col("filed") >= mark)
+    return candidates.where(keep)
+
+
+def apply_watermarks(candidates: DataFrame, marks: DataFrame) -> DataFrame:
+    """Keep candidates filed on or after their issuer's watermark (``cik, watermark``).
+
+    Issuers without a watermark and NULL ``filed`` are kept. The watermark
+    table has one row per issuer, so the join never fans out.
+    """
+    joined = candidates.join(marks.select("cik", "watermark"), "cik", "left")
+    mark = F.col("watermark")
     keep = mark.isNull() | F.col("filed").isNull() | (F.col("filed") >= mark)
     return joined.where(keep).select(*candidates.columns)
 

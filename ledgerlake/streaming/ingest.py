@@ -14,12 +14,13 @@ batch ingest over all responses returns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.joins import null_safe_equal
-from ledgerlake.operators.bronze import apply_filed_cursor, scan_bronze
+from ledgerlake.operators.bronze import apply_watermarks, filed_watermarks, scan_bronze
 from ledgerlake.operators.ingest import BRONZE_ROW, changed_against, fetched_facts, newest_fetch
 from ledgerlake.operators.universe import universe_issuers
 from ledgerlake.schemas import BRONZE_FACTS
@@ -49,8 +50,21 @@ class StreamIngest:
                  out_dir: str):
         self.spark, self.out_dir = spark, out_dir.rstrip("/")
         self.issuers = universe_issuers(universe)
-        self.start = bronze.join(self.issuers, "cik", "left_semi")
-        self.start_current = scan_bronze(self.start).select(*BRONZE_ROW)
+        scoped = bronze.join(self.issuers, "cik", "left_semi")
+        # The starting state and watermarks are computed once and stored with
+        # the stream, so batches (and restarts) read them instead of
+        # deduplicating the starting bronze again.
+        self.start_current = self._snapshot(
+            "start_state", lambda: scan_bronze(scoped).select(*BRONZE_ROW))
+        self.start_marks = self._snapshot("start_watermarks", lambda: filed_watermarks(scoped))
+
+    def _snapshot(self, name: str, build) -> DataFrame:
+        path = f"{self.out_dir}/{name}"
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            build().write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
 
     @property
     def facts_path(self) -> str:
@@ -77,7 +91,7 @@ class StreamIngest:
         write_batch_partition(rejected, self.quarantine_path, batch_id)
         docs = valid.join(self.issuers, valid["doc.cik"] == self.issuers["cik"], "left_semi")
         winners = newest_fetch(fetched_facts(docs))
-        kept = apply_filed_cursor(winners, self.start)
+        kept = apply_watermarks(winners, self.start_marks)
         changed = changed_against(kept, self.current_state(batch_id))
         write_batch_partition(changed.select(*BRONZE_ROW, "fetched_at"), self.facts_path,
                               batch_id)
