@@ -23,8 +23,8 @@ from ledgerlake.operators.staging import current_submissions
 from ledgerlake.operators.universe import (resolve_universe, restrict_submissions_to_universe,
                                            save_universe)
 from ledgerlake.schemas import FACT_COLUMNS
-from ledgerlake.sinks.bronze import (append_partitioned, append_rows, conform_tickers,
-                                     replace_table)
+from ledgerlake.sinks.bronze import (append_bucketed_facts, append_partitioned, append_rows,
+                                     conform_tickers, replace_table)
 from ledgerlake.sources.documents import split_documents
 
 
@@ -64,12 +64,13 @@ def submissions_to_append(current: DataFrame, fetched: DataFrame) -> DataFrame:
 def run_ingest(spark: SparkSession, responses: DataFrame, requests: DataFrame,
                ticker_map: DataFrame, bronze_facts: DataFrame, bronze_submissions: DataFrame,
                paths: BronzePaths, run_id: int, loaded_at: dt.datetime | None = None,
-               strict: bool = False) -> DataFrame:
+               strict: bool = False, facts_table: str | None = None) -> DataFrame:
     """Run one ingest and return ``table_name, rows_landed``.
 
     ``bronze_facts`` and ``bronze_submissions`` are the current bronze tables
-    (with ``loaded_at``); new rows are appended under ``paths``. The universe
-    is resolved non-strictly by default: unknown tickers are skipped.
+    (with ``loaded_at``); new rows are appended under ``paths``, or, for
+    facts, to the bucketed catalog table ``facts_table`` when given. The
+    universe is resolved non-strictly by default: unknown tickers are skipped.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = F.lit(loaded_at).cast("timestamp")
@@ -82,7 +83,11 @@ def run_ingest(spark: SparkSession, responses: DataFrame, requests: DataFrame,
     rejected.write.mode("append").parquet(paths.quarantine)
 
     facts = ingest_facts(responses, universe, bronze_facts).select(*FACT_COLUMNS)
-    landed_facts = append_partitioned(facts.withColumn("loaded_at", stamp), paths.facts)
+    stamped = facts.withColumn("loaded_at", stamp)
+    if facts_table:
+        landed_facts = append_bucketed_facts(spark, stamped, facts_table)
+    else:
+        landed_facts = append_partitioned(stamped, paths.facts)
 
     fetched = restrict_submissions_to_universe(fetched_submissions(responses), universe)
     subs = submissions_to_append(bronze_submissions, fetched)

@@ -143,3 +143,35 @@ def replace_table(rows: DataFrame, path: str) -> int:
     obs = Observation("replaced")
     rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get["rows"])
+
+
+# Default bucket count of a bucketed bronze facts table; choose about one
+# bucket per 256 MB of facts at the target size.
+FACT_BUCKETS = 64
+
+
+def append_bucketed_facts(spark: SparkSession, batch: DataFrame, table: str,
+                          buckets: int = FACT_BUCKETS, partition_by: str | None = "fy") -> int:
+    """Append facts to catalog table ``table``, bucketed by the fact identity.
+
+    Files are hashed on the nine identity columns the same way a shuffle
+    would hash them, so the newest-version dedup over this table reads each
+    bucket in one task and needs no exchange. Partitioning by ``fy`` is kept
+    for pruning; a bucket spans all partitions. Returns the rows appended.
+    """
+    from ledgerlake.schemas import FACT_IDENTITY
+
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if batch.isEmpty():
+            return 0
+        obs = Observation("appended")
+        writer = (batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+                  .format("parquet").bucketBy(buckets, *FACT_IDENTITY)
+                  .sortBy(*FACT_IDENTITY))
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.saveAsTable(table)
+        return int(obs.get["rows"])
+    finally:
+        batch.unpersist()

@@ -46,3 +46,21 @@ def test_mart_plan_shape(spark):
     # Both windowed top-1 steps cut rows on the map side before their shuffle.
     assert p.count("WindowGroupLimit") >= 4 and "Partial" in p
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_bucketed_bronze_dedups_without_exchange(spark):
+    from helpers import spark_rows
+    from ledgerlake.operators.bronze import scan_bronze
+    from ledgerlake.sinks.bronze import append_bucketed_facts
+    from ledgerlake.sources.tables import read_table
+    facts = read_table(spark, sf_dir("sf0.01"), "company_facts")
+    spark.sql("DROP TABLE IF EXISTS bucketed_facts_test")
+    half = facts.where("loaded_at < '2026-01-01'")
+    rest = facts.where("loaded_at >= '2026-01-01'")
+    assert append_bucketed_facts(spark, half, "bucketed_facts_test", buckets=8) == half.count()
+    append_bucketed_facts(spark, rest, "bucketed_facts_test", buckets=8)
+    table = spark.table("bucketed_facts_test")
+    current = scan_bronze(table)
+    assert "Exchange" not in plan(current)
+    assert spark_rows(current) == spark_rows(scan_bronze(facts))
+    spark.sql("DROP TABLE bucketed_facts_test")
