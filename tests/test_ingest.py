@@ -199,3 +199,24 @@ def test_restrict_submissions_by_numeric_cik(spark):
                                      "cik_padded string, title string")
     got = un.restrict_submissions_to_universe(subs, universe)
     assert sorted(r.name for r in got.collect()) == ["A", "B"]
+
+
+def test_ingest_into_bucketed_table(spark, scratch):
+    base = sf_dir("sf0.001")
+    raw = read_table(spark, base, "raw_responses")
+    req = read_table(spark, base, "universe_requests")
+    tm = read_table(spark, base, "ticker_map")
+    subs = read_table(spark, base, "submissions")
+    spark.sql("DROP TABLE IF EXISTS ingest_bucketed_facts")
+    paths = BronzePaths(os.path.join(scratch, "lake"))
+    empty = read_table(spark, base, "company_facts").limit(0)
+    first = {r.table_name: r.rows_landed for r in run_ingest(
+        spark, raw, req, tm, empty, subs, paths, run_id=0, facts_table="ingest_bucketed_facts",
+        loaded_at=dt.datetime(2027, 1, 5)).collect()}
+    table = spark.table("ingest_bucketed_facts")
+    assert first["company_facts"] == table.count() > 0
+    second = {r.table_name: r.rows_landed for r in run_ingest(
+        spark, raw, req, tm, table, subs, paths, run_id=0, facts_table="ingest_bucketed_facts",
+        loaded_at=dt.datetime(2027, 1, 6)).collect()}
+    assert second["company_facts"] == 0
+    spark.sql("DROP TABLE ingest_bucketed_facts")
