@@ -371,16 +371,34 @@ def attach_prices(spark: SparkSession, base: str) -> DataFrame:
     return pr.attach_prices(fct, fu.company_dimension(t.submissions), t.daily_prices)
 
 
-def quality_inputs(t: Tables) -> qu.QualityInputs:
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new scratch table and read back (cuts the lineage)."""
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def quality_inputs(t: Tables, materialize: bool = True) -> qu.QualityInputs:
+    """Inputs of the quality rules, computed from the landed tables.
+
+    With ``materialize`` the dimension, fact table and mart are computed once
+    and written below the checkpoint folder, so the rules read them instead
+    of each re-deriving the mart from bronze.
+    """
     facts, subs, cmap = t.company_facts, t.submissions, t.concept_map
     dim = fu.company_dimension(subs)
-    auth = fu.authoritative_values(facts, cmap)
+    fct = mt.fct_financials(fu.authoritative_values(facts, cmap), dim)
+    if materialize:
+        dim, fct = _written(t.spark, dim, "dim_company"), _written(t.spark, fct, "fct_financials")
+    mart = mt.fundamentals_annual(fct, dim)
+    if materialize:
+        mart = _written(t.spark, mart, "fundamentals_annual")
     return qu.QualityInputs(
         stage_facts=None,
         stage_submissions=st.stage_submissions(subs),
         stage_ticker_map=st.stage_ticker_map(t.ticker_map),
-        dim_company=dim, fct_financials=mt.fct_financials(auth, dim),
-        fundamentals_annual=mt.fundamentals_annual(auth, dim), concept_map=cmap, facts=facts)
+        dim_company=dim, fct_financials=fct, fundamentals_annual=mart, concept_map=cmap,
+        facts=facts)
 
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:
