@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.joins import broadcast_if, is_small
 from ledgerlake.functions.keys import fact_id
 from ledgerlake.functions.text import numeric_cik
 from ledgerlake.schemas import FACT_COLUMNS, FACT_IDENTITY
@@ -63,9 +64,14 @@ def current_null_counts(facts: DataFrame, columns: list[str]) -> DataFrame:
             n = nulls.select(*FACT_IDENTITY).distinct().agg(F.count(F.lit(1)).alias("failures"))
         else:
             suspects = nulls.select(*FACT_IDENTITY).distinct()
-            cur = newest_landed(facts.join(suspects, null_safe_keys(facts, suspects),
-                                           "left_semi"))
-            n = cur.agg(F.count_if(F.col(c).isNull()).alias("failures"))
+            small = is_small(suspects)
+            if small and suspects.isEmpty():
+                n = facts.sparkSession.range(1).select(F.lit(0).alias("failures"))
+            else:
+                suspects = broadcast_if(suspects, small)
+                cur = newest_landed(facts.join(suspects, null_safe_keys(facts, suspects),
+                                               "left_semi"))
+                n = cur.agg(F.count_if(F.col(c).isNull()).alias("failures"))
         counts.append(n.select(F.lit(c).alias("column_name"),
                                F.col("failures").cast("bigint").alias("failures")))
     out = counts[0]

@@ -41,12 +41,14 @@ def screen(mart: DataFrame, metric: str = "revenue", industry: str | None = None
         F.col(metric).alias("rank_metric"))
 
 
-def top_net_margin(mart: DataFrame, fiscal_year, n: int = 10) -> DataFrame:
+def top_net_margin(mart: DataFrame, fiscal_year: int | None, n: int = 10) -> DataFrame:
     """The ``n`` highest net margins of one fiscal year, ties by smaller cik.
 
-    ``fiscal_year`` is an int or a Column (e.g. a scalar subquery).
+    ``fiscal_year`` None takes ``mart`` as already cut to one year.
     """
-    rows = mart.where((F.col("fiscal_year") == fiscal_year) & F.col("net_margin").isNotNull())
+    rows = mart.where(F.col("net_margin").isNotNull())
+    if fiscal_year is not None:
+        rows = rows.where(F.col("fiscal_year") == fiscal_year)
     order = [F.col("net_margin").desc(), F.col("cik").asc()]
     top = with_position(rows.orderBy(*order).limit(n), order)
     return top.select("position", "cik", "ticker", "name", "industry", "net_margin", "revenue",
@@ -61,13 +63,16 @@ def metric_timeseries(mart: DataFrame, cik: int, metric: str = "revenue") -> Dat
             .orderBy("fiscal_year"))
 
 
-def peer_comparison(mart: DataFrame, cik: int, fiscal_year: int | None = None) -> DataFrame:
+def peer_comparison(mart: DataFrame, cik: int | None = None, fiscal_year: int | None = None,
+                    target: DataFrame | None = None) -> DataFrame:
     """Issuers in the target's industry for one year, revenue descending, NULLs last.
 
     The year is ``fiscal_year`` or the target's own latest year. The target
-    reduces to one row, which is broadcast back to the mart.
+    is issuer ``cik`` (or the mart rows in ``target``); it reduces to one
+    row, which is broadcast back to the mart.
     """
-    target = mart.where(F.col("cik") == cik).groupBy().agg(
+    rows = target if target is not None else mart.where(F.col("cik") == cik)
+    target = rows.groupBy().agg(
         F.max("industry").alias("_industry"), F.max("fiscal_year").alias("_latest"))
     year = F.lit(fiscal_year) if fiscal_year is not None else F.col("_latest")
     target = target.select("_industry", year.cast("int").alias("_year"))

@@ -53,13 +53,21 @@ def _mart(t: Tables) -> DataFrame:
     return fu.annual_mart(t.company_facts, t.submissions, t.concept_map)
 
 
-def _latest_year(mart: DataFrame) -> Column:
-    return mart.select(F.max("fiscal_year")).scalar()
+def _in_latest_year(mart: DataFrame) -> DataFrame:
+    """Mart rows of its latest fiscal year.
+
+    Joined to a one-row aggregate of the same mart (broadcast; a global
+    aggregate has exactly one row), so the mart's exchanges are shared.
+    """
+    latest = mart.agg(F.max("fiscal_year").alias("_latest"))
+    return mart.join(F.broadcast(latest), F.col("fiscal_year") == F.col("_latest")).drop("_latest")
 
 
-def _busiest_issuer(mart: DataFrame) -> Column:
-    counts = mart.groupBy("cik").count()
-    return counts.orderBy(F.col("count").desc(), F.col("cik").asc()).select("cik").limit(1).scalar()
+def _busiest_issuer(mart: DataFrame) -> DataFrame:
+    """One row: the issuer with the most company-years (ties: smaller cik)."""
+    counts = mart.groupBy("cik").agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.orderBy(F.col("_n").desc(), F.col("cik").asc()).limit(1)
+            .select(F.col("cik").alias("_target")))
 
 
 # Bronze state ------------------------------------------------------------
@@ -200,8 +208,9 @@ def mixed_unit_ratios(spark: SparkSession, base: str) -> DataFrame:
 def top_net_margin(spark: SparkSession, base: str, fiscal_year: int | None = None) -> DataFrame:
     """Top ten net margins of ``fiscal_year`` (default: the mart's latest year)."""
     mart = _mart(Tables(spark, base))
-    year = fiscal_year if fiscal_year is not None else _latest_year(mart)
-    return sc.top_net_margin(mart, year)
+    if fiscal_year is not None:
+        return sc.top_net_margin(mart, fiscal_year)
+    return sc.top_net_margin(_in_latest_year(mart), None)
 
 
 def screen(spark: SparkSession, base: str, metric: str = "revenue", industry: str | None = None,
@@ -213,15 +222,20 @@ def metric_timeseries(spark: SparkSession, base: str, cik: int | None = None,
                       metric: str = "revenue") -> DataFrame:
     """One issuer's metric by year (default issuer: the one with most company-years)."""
     mart = _mart(Tables(spark, base))
-    return sc.metric_timeseries(mart, cik if cik is not None else _busiest_issuer(mart), metric)
+    if cik is not None:
+        return sc.metric_timeseries(mart, cik, metric)
+    rows = mart.join(F.broadcast(_busiest_issuer(mart)), F.col("cik") == F.col("_target"))
+    return sc.metric_timeseries(rows, F.col("_target"), metric)
 
 
 def peer_comparison(spark: SparkSession, base: str, cik: int | None = None,
                     fiscal_year: int | None = None) -> DataFrame:
     """Peers of ``cik`` (default issuer: the one with most company-years)."""
     mart = _mart(Tables(spark, base))
-    return sc.peer_comparison(mart, cik if cik is not None else _busiest_issuer(mart),
-                              fiscal_year)
+    if cik is not None:
+        return sc.peer_comparison(mart, cik, fiscal_year)
+    target = mart.join(F.broadcast(_busiest_issuer(mart)), F.col("cik") == F.col("_target"))
+    return sc.peer_comparison(mart, target=target.drop("_target"), fiscal_year=fiscal_year)
 
 
 def list_companies(spark: SparkSession, base: str) -> DataFrame:
