@@ -33,9 +33,11 @@ APPENDED_SCHEMA = T.StructType([T.StructField("fact_id", T.StringType())] + BRON
 
 
 def _newest(rows: DataFrame) -> DataFrame:
+    """Newest row per ``fact_id``: latest fetch (starting rows have none, so any
+    appended row beats them), then latest filing, largest value, latest batch."""
     w = Window.partitionBy("fact_id").orderBy(
-        F.col("batch_id").desc(), F.col("fetched_at").desc_nulls_last(),
-        F.col("filed").desc_nulls_last(), F.col("value").desc_nulls_last())
+        F.col("fetched_at").desc_nulls_last(), F.col("filed").desc_nulls_last(),
+        F.col("value").desc_nulls_last(), F.col("batch_id").desc())
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
