@@ -73,18 +73,22 @@ def _busiest_issuer(mart: DataFrame) -> DataFrame:
 # Bronze state ------------------------------------------------------------
 
 def scan_bronze(spark: SparkSession, base: str) -> DataFrame:
+    """Current bronze facts: the newest landed version of every fact identity."""
     return br.scan_bronze(Tables(spark, base).company_facts)
 
 
 def fact_identity(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct fact identity with its SHA-1 ``fact_id``."""
     return br.fact_identity(Tables(spark, base).company_facts)
 
 
 def bronze_duplicate_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Fact identities landed more than once, with how many values they took."""
     return br.bronze_duplicate_facts(Tables(spark, base).company_facts)
 
 
 def issuers_without_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """Issuers with facts but no submissions row, with their fact counts."""
     t = Tables(spark, base)
     return br.issuers_without_metadata(t.company_facts, t.submissions)
 
@@ -103,64 +107,77 @@ def detect_new_filings(spark: SparkSession, base: str, cursor_path: str | None =
 # Staging and dimension ---------------------------------------------------
 
 def stage_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Current bronze facts with typed, renamed staging columns."""
     return st.stage_facts(br.scan_bronze(Tables(spark, base).company_facts))
 
 
 def stage_submissions(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per issuer with its primary ticker and exchange."""
     return st.stage_submissions(Tables(spark, base).submissions)
 
 
 def stage_ticker_map(spark: SparkSession, base: str) -> DataFrame:
+    """The ticker directory with upper-cased tickers."""
     return st.stage_ticker_map(Tables(spark, base).ticker_map)
 
 
 def dim_company_table(spark: SparkSession, base: str) -> DataFrame:
+    """The company dimension: one open-ended version per issuer."""
     return dim_company(st.stage_submissions(Tables(spark, base).submissions))
 
 
 # Concept mapping ---------------------------------------------------------
 
 def load_concept_map_table(spark: SparkSession, base: str) -> DataFrame:
+    """The tag-to-concept map as typed rows."""
     return Tables(spark, base).concept_map
 
 
 def normalize_concepts(spark: SparkSession, base: str) -> DataFrame:
+    """Current facts mapped onto standard concepts, sign applied."""
     t = Tables(spark, base)
     return cm.normalize_concepts(t.company_facts, t.concept_map)
 
 
 def concept_for_tag(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw tag of bronze with its concept under any taxonomy, or NULL."""
     t = Tables(spark, base)
     return cm.concept_for_tag(t.company_facts, t.concept_map)
 
 
 def candidate_tags(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct raw tags the concept map draws on."""
     return cm.candidate_tags(Tables(spark, base).concept_map)
 
 
 def unmapped_revenue_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue-like us-gaap tags of bronze not mapped to revenue."""
     t = Tables(spark, base)
     return cm.unmapped_revenue_tags(t.company_facts, t.concept_map)
 
 
 def check_concept_map(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of the concept map's rules (empty output: the map is fine)."""
     return cm.check_concept_map(Tables(spark, base).concept_map)
 
 
 # Resolution and marts ----------------------------------------------------
 
 def authoritative(spark: SparkSession, base: str) -> DataFrame:
+    """One authoritative value per issuer, fiscal year, period and concept."""
     t = Tables(spark, base)
     return fu.authoritative_values(t.company_facts, t.concept_map)
 
 
 def restated(spark: SparkSession, base: str) -> DataFrame:
+    """Grains whose authoritative value differs from the first reported one."""
     t = Tables(spark, base)
     normalized = cm.normalize_concepts(t.company_facts, t.concept_map)
     return restated_values(normalized, authoritative_facts(normalized))
 
 
 def attach_company(spark: SparkSession, base: str) -> DataFrame:
+    """Authoritative values with current company attributes (orphans kept)."""
     t = Tables(spark, base)
     auth = fu.authoritative_values(t.company_facts, t.concept_map)
     joined = mt.attach_company(auth, fu.company_dimension(t.submissions))
@@ -169,36 +186,43 @@ def attach_company(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fct_financials(spark: SparkSession, base: str) -> DataFrame:
+    """The long fact table with company and financial keys."""
     t = Tables(spark, base)
     return fu.fact_table(t.company_facts, t.submissions, t.concept_map)
 
 
 def pivot_annual(spark: SparkSession, base: str) -> DataFrame:
+    """Annual values, one row per issuer and year, one column per concept."""
     t = Tables(spark, base)
     return mt.pivot_annual(fu.authoritative_values(t.company_facts, t.concept_map))
 
 
 def revenue_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue growth against each issuer's preceding mart row."""
     t = Tables(spark, base)
     return mt.revenue_growth(
         mt.pivot_annual(fu.authoritative_values(t.company_facts, t.concept_map)))
 
 
 def fundamental_ratios(spark: SparkSession, base: str) -> DataFrame:
+    """Net margin, return on assets and equity, and debt to equity."""
     t = Tables(spark, base)
     return mt.fundamental_ratios(
         mt.pivot_annual(fu.authoritative_values(t.company_facts, t.concept_map)))
 
 
 def fundamentals_annual(spark: SparkSession, base: str) -> DataFrame:
+    """The wide annual fundamentals mart."""
     return _mart(Tables(spark, base))
 
 
 def latest_fundamentals(spark: SparkSession, base: str) -> DataFrame:
+    """Each issuer's most recent company-year of the mart."""
     return mt.latest_fundamentals(_mart(Tables(spark, base)))
 
 
 def mixed_unit_ratios(spark: SparkSession, base: str) -> DataFrame:
+    """Company-years whose annual concepts come in several units."""
     t = Tables(spark, base)
     return mt.mixed_unit_ratios(fu.authoritative_values(t.company_facts, t.concept_map))
 
@@ -215,6 +239,7 @@ def top_net_margin(spark: SparkSession, base: str, fiscal_year: int | None = Non
 
 def screen(spark: SparkSession, base: str, metric: str = "revenue", industry: str | None = None,
            fiscal_year: int | None = None, limit: int = 50, ascending: bool = False) -> DataFrame:
+    """Top company-years by a metric, optionally within an industry and a year."""
     return sc.screen(_mart(Tables(spark, base)), metric, industry, fiscal_year, limit, ascending)
 
 
@@ -239,58 +264,71 @@ def peer_comparison(spark: SparkSession, base: str, cik: int | None = None,
 
 
 def list_companies(spark: SparkSession, base: str) -> DataFrame:
+    """Current companies by ticker, with positions."""
     return sc.list_companies(dim_company(st.stage_submissions(Tables(spark, base).submissions)))
 
 
 def list_industries(spark: SparkSession, base: str) -> DataFrame:
+    """Industries present in the mart, ascending."""
     return sc.list_industries(_mart(Tables(spark, base)))
 
 
 def list_fiscal_years(spark: SparkSession, base: str) -> DataFrame:
+    """Fiscal years present in the mart, newest first."""
     return sc.list_fiscal_years(_mart(Tables(spark, base)))
 
 
 # Documents ---------------------------------------------------------------
 
 def validate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """A verdict and reason for every fetched status-200 document."""
     return dc.validate_documents(Tables(spark, base).raw_responses)
 
 
 def read_company_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Valid company-facts documents as typed nested rows."""
     return dc.read_company_facts(Tables(spark, base).raw_responses)
 
 
 def flatten_company_facts(spark: SparkSession, base: str) -> DataFrame:
+    """One row per reported value of every valid company-facts document."""
     return dc.flatten_company_facts(Tables(spark, base).raw_responses)
 
 
 def read_company_concept(spark: SparkSession, base: str, cik: int | None = None,
                          tag: str | None = None, taxonomy: str = "us-gaap") -> DataFrame:
+    """Valid company-concept documents in the flattened fact shape."""
     return dc.read_company_concept(Tables(spark, base).raw_responses, cik, tag, taxonomy)
 
 
 def read_frames(spark: SparkSession, base: str, tag: str | None = None, ccp: str | None = None,
                 uom: str = "USD", taxonomy: str = "us-gaap") -> DataFrame:
+    """Rows of valid frame documents, header beside each element."""
     return dc.read_frames(Tables(spark, base).raw_responses, tag, ccp, uom, taxonomy)
 
 
 def read_submissions(spark: SparkSession, base: str) -> DataFrame:
+    """Issuer metadata of valid submissions documents."""
     return dc.read_submissions(Tables(spark, base).raw_responses)
 
 
 def recent_filings(spark: SparkSession, base: str) -> DataFrame:
+    """Each issuer's recent filing history, one row per filing."""
     return dc.recent_filings(Tables(spark, base).raw_responses)
 
 
 def read_ticker_map(spark: SparkSession, base: str) -> DataFrame:
+    """Ticker-directory documents as rows, in directory order."""
     return dc.read_ticker_map(Tables(spark, base).raw_responses)
 
 
 def join_listing_lists(spark: SparkSession, base: str) -> DataFrame:
+    """Ticker and exchange lists of submissions as comma-joined text."""
     return dc.join_listing_lists(dc.read_submissions(Tables(spark, base).raw_responses))
 
 
 def frame_fact_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Frame values with no matching or no equal fact in bronze."""
     t = Tables(spark, base)
     return rc.frame_fact_mismatches(dc.frame_rows(t.raw_responses), t.company_facts)
 
@@ -360,11 +398,13 @@ def resolve_universe(spark: SparkSession, base: str, run_id: int | None = None,
 
 
 def unresolved_tickers(spark: SparkSession, base: str) -> DataFrame:
+    """Requested tickers the directory does not know, per run."""
     t = Tables(spark, base)
     return un.unresolved_tickers(t.universe_requests, t.ticker_map)
 
 
 def restrict_to_universe(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
+    """Bronze facts of the latest (or given) run's universe issuers."""
     t = Tables(spark, base)
     universe = un.resolve_universe(t.universe_requests, t.ticker_map, _run(t, run_id), False)
     return un.restrict_to_universe(t.company_facts, universe)
@@ -380,6 +420,7 @@ def ingest_bronze(spark: SparkSession, base: str, run_id: int | None = None) ->
 # Prices, quality, profiling ----------------------------------------------
 
 def attach_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Each issuer's annual net-income fact with the close on its period end."""
     t = Tables(spark, base)
     fct = fu.fact_table(t.company_facts, t.submissions, t.concept_map)
     return pr.attach_prices(fct, fu.company_dimension(t.submissions), t.daily_prices)
@@ -416,41 +457,50 @@ def quality_inputs(t: Tables, materialize: bool = True) -> qu.QualityInputs:
 
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    """NULL counts of the seventeen required staging and mart columns."""
     return qu.check_not_null(quality_inputs(Tables(spark, base)))
 
 
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
+    """Repeated values of the four single-column keys."""
     return qu.check_unique(quality_inputs(Tables(spark, base)))
 
 
 def check_grain(spark: SparkSession, base: str) -> DataFrame:
+    """Issuer-year keys occurring more than once in the mart."""
     return qu.check_grain(_mart(Tables(spark, base)))
 
 
 def check_accepted_values(spark: SparkSession, base: str) -> DataFrame:
+    """Concepts and current flags outside their accepted sets."""
     q = quality_inputs(Tables(spark, base))
     return qu.check_accepted_values(q.fct_financials, q.dim_company)
 
 
 def check_relationships(spark: SparkSession, base: str) -> DataFrame:
+    """Fact rows whose issuer is missing from the dimension."""
     q = quality_inputs(Tables(spark, base))
     return qu.check_relationships(q.fct_financials, q.dim_company)
 
 
 def check_range(spark: SparkSession, base: str, low: float = -10.0,
                 high: float = 10.0) -> DataFrame:
+    """Company-years with a net margin outside [low, high]."""
     return qu.check_range(_mart(Tables(spark, base)), low, high)
 
 
 def check_freshness(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Whether the mart's latest fiscal year is recent enough for ``as_of``."""
     return qu.check_freshness(_mart(Tables(spark, base)), as_of)
 
 
 def quality_report(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """One pass/fail line per quality rule with severity and failure count."""
     return qu.quality_report(quality_inputs(Tables(spark, base)), as_of=as_of)
 
 
 def table_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Row counts of the bronze tables and the mart, with its latest year."""
     t = Tables(spark, base)
     return qu.table_stats(t.company_facts, t.submissions, t.ticker_map, _mart(t))
 
@@ -468,10 +518,12 @@ def build_marts(spark: SparkSession, base: str, out_dir: str | None = None,
 
 
 def industry_ratio_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate net-margin and ROE quantiles per industry and year."""
     return pf.industry_ratio_quantiles(_mart(Tables(spark, base)))
 
 
 def tag_coverage_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate issuers, exact rows and mapping status per tag."""
     t = Tables(spark, base)
     return pf.tag_coverage_approx(t.company_facts, t.concept_map)
 
@@ -522,6 +574,7 @@ def stream_detect_new_filings(spark: SparkSession, base: str, cursor=None,
 # Monitoring --------------------------------------------------------------
 
 def concept_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per fiscal year, how many mart issuers report each concept and all five."""
     return pf.concept_coverage(_mart(Tables(spark, base)))
 
 
