@@ -13,3 +13,25 @@ def test_query_and_build(spark, scratch):
     marts = os.path.join(scratch, "marts")
     assert cli.main(["build", "--tables", sf_dir("sf0.001"), "--out", marts]) == 0
     assert cli.main(["build", "--tables", sf_dir("sf0.001"), "--out", marts, "--strict"]) in (0, 1)
+
+
+def test_marts_available_and_rebuild_is_stable(spark, scratch):
+    from helpers import spark_rows
+    from ledgerlake.plans import jobs
+    from ledgerlake.plans.build import QualityGateError, marts_available
+    out = os.path.join(scratch, "marts")
+    assert not marts_available(spark, out)
+    first = spark_rows(jobs.build_marts(spark, sf_dir("sf0.001"), out))
+    mart1 = spark_rows(spark.read.parquet(os.path.join(out, "fundamentals_annual")))
+    assert marts_available(spark, out)
+    second = spark_rows(jobs.build_marts(spark, sf_dir("sf0.001"), out))
+    mart2 = spark_rows(spark.read.parquet(os.path.join(out, "fundamentals_annual")))
+    assert first == second and mart1 == mart2 and len(first) == 29
+    failing = [r for r in first if r[2] == "error" and not r[4]]
+    if failing:
+        try:
+            jobs.build_marts(spark, sf_dir("sf0.001"), out, fail_on_error=True)
+            raise AssertionError("an error rule failed but the build passed")
+        except QualityGateError as err:
+            assert err.failures
+        assert marts_available(spark, out)
