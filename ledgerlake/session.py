@@ -54,13 +54,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     unset folder falls back to a fresh temporary folder; on a cluster it
     raises, since scratch data must be on storage every executor reaches.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-        root = tempfile.mkdtemp(prefix="ledgerlake-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except (NotImplementedError, AttributeError):
+        sc = None  # a remote (Connect) session has no SparkContext
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    master = spark.conf.get("spark.master", "") or (sc.master if sc is not None else "")
+    if not master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+    root = tempfile.mkdtemp(prefix="ledgerlake-")
+    if sc is not None:
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
