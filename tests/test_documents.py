@@ -205,3 +205,18 @@ def test_quarantine_and_raise(spark, scratch):
     rejected = spark.read.parquet(q)
     assert rejected.count() > 0 and valid.count() > 0
     assert rejected.where("reason IS NULL").count() == 0
+
+
+SQL_CASES = ["read_ticker_map", "read_submissions", "join_listing_lists", "recent_filings",
+             "read_frames", "flatten_company_facts", "conform_bronze", "incremental_facts"]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+@pytest.mark.parametrize("name", SQL_CASES)
+def test_readers_match_sql(spark, sf, name):
+    from helpers import duck, duck_rows
+    from ledgerlake.plans import jobs
+    from ledgerlake.sources import document_sql as ds
+    base = sf_dir(sf)
+    sql = getattr(ds, name.upper() + "_SQL")
+    assert spark_rows(getattr(jobs, name)(spark, base)) == duck_rows(duck(base), sql)
