@@ -364,3 +364,29 @@ SELECT cik, latest_filed, CAST(date_diff('day', latest_filed, (SELECT d FROM ref
          AS age_days
 FROM latest
 WHERE latest_filed IS NULL OR date_diff('day', latest_filed, (SELECT d FROM ref)) > 400"""
+
+# Universe of the most recent request, unknown tickers skipped.
+_UNIVERSE = """
+latest_run AS (
+  SELECT run_id FROM universe_requests ORDER BY requested_at DESC, run_id DESC LIMIT 1),
+kept AS (
+  SELECT list_filter(list_transform(string_split(tickers, ','),
+                                    lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')),
+                     lambda x: x <> '') AS l
+  FROM universe_requests WHERE run_id = (SELECT run_id FROM latest_run)),
+requests AS (
+  SELECT unnest(l) AS requested, generate_subscripts(l, 1) - 1 AS position FROM kept),
+directory AS (
+  SELECT upper(ticker) AS key,
+         arg_max({'cik': cik_str, 'ticker': upper(ticker), 'title': title},
+                 TRY_CAST(entry_key AS BIGINT)) AS w
+  FROM ticker_map GROUP BY upper(ticker)),
+universe AS (
+  SELECT CAST(r.position AS INTEGER) AS position, d.w.ticker AS ticker, d.w.cik AS cik,
+         lpad(CAST(d.w.cik AS VARCHAR), 10, '0') AS cik_padded, d.w.title AS title
+  FROM requests r JOIN directory d ON upper(r.requested) = d.key)"""
+
+RESOLVE_UNIVERSE_SQL = "WITH" + _UNIVERSE + "\nSELECT * FROM universe"
+
+RESTRICT_TO_UNIVERSE_SQL = "WITH" + _UNIVERSE + """
+SELECT * FROM company_facts WHERE cik IN (SELECT cik FROM universe)"""

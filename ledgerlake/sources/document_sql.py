@@ -162,3 +162,33 @@ marks AS (SELECT cik, max(filed) AS watermark FROM company_facts WHERE filed IS
           GROUP BY cik)
 SELECT f.* FROM flat f LEFT JOIN marks m ON f.cik = m.cik
 WHERE m.watermark IS NULL OR f.filed IS NULL OR f.filed >= m.watermark"""
+
+READ_COMPANY_CONCEPT_SQL = "WITH" + _docs("companyconcept") + f""",
+top AS (
+  SELECT response_id, j FROM docs
+  WHERE coalesce(json_type(j->'cik'), 'MISSING') IN {_INTEGER}
+    AND {_present("j->'taxonomy'")} AND {_present("j->'tag'")}
+    AND {_present("j->'entityName'")} AND json_type(j->'units') = 'OBJECT'),
+units AS (
+  SELECT response_id, k AS unit, json_extract(j->'units', '$."' || k || '"') AS arr
+  FROM top, unnest(json_keys(j->'units')) AS x(k)),
+entries AS (
+  SELECT response_id, unit, unnest(CAST(arr AS JSON[])) AS e
+  FROM units WHERE json_type(arr) = 'ARRAY'),
+bad AS (
+  SELECT response_id FROM units WHERE coalesce(json_type(arr), 'MISSING') <> 'ARRAY'
+  UNION SELECT response_id FROM entries
+    WHERE coalesce(json_type(e), 'MISSING') <> 'OBJECT'
+       OR coalesce(json_type(e->'val'), 'MISSING') NOT IN {_NUMBER}
+       OR NOT {_present("e->'accn'")}
+       OR (json_type(e->'fy') NOT IN ('NULL', 'UBIGINT', 'BIGINT'))
+       OR {_bad_date("e->>'start'")} OR {_bad_date("e->>'end'")}
+       OR {_bad_date("e->>'filed'")})
+SELECT e.response_id, CAST(top.j->>'cik' AS BIGINT) AS cik, top.j->>'taxonomy' AS taxonomy,
+       top.j->>'tag' AS raw_tag, unit, CAST(e->>'val' AS DOUBLE) AS value,
+       CAST(e->>'fy' AS INTEGER) AS fy, e->>'fp' AS fp, e->>'form' AS form,
+       e->>'frame' AS frame, e->>'accn' AS accn, CAST(e->>'start' AS DATE) AS "start",
+       CAST(e->>'end' AS DATE) AS "end", CAST(e->>'filed' AS DATE) AS filed
+FROM entries e JOIN top USING (response_id)
+WHERE e.response_id NOT IN (SELECT response_id FROM bad)
+  AND (top.j->>'taxonomy') = 'us-gaap'"""

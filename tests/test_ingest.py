@@ -220,3 +220,11 @@ def test_ingest_into_bucketed_table(spark, scratch):
         loaded_at=dt.datetime(2027, 1, 6)).collect()}
     assert second["company_facts"] == 0
     spark.sql("DROP TABLE ingest_bucketed_facts")
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_universe_matches_sql(spark, sf):
+    base = sf_dir(sf)
+    con = duck(base)
+    assert_same(jobs.resolve_universe(spark, base), con, ref.RESOLVE_UNIVERSE_SQL)
+    assert_same(jobs.restrict_to_universe(spark, base), con, ref.RESTRICT_TO_UNIVERSE_SQL)
