@@ -192,3 +192,54 @@ SELECT e.response_id, CAST(top.j->>'cik' AS BIGINT) AS cik, top.j->>'taxonomy' A
 FROM entries e JOIN top USING (response_id)
 WHERE e.response_id NOT IN (SELECT response_id FROM bad)
   AND (top.j->>'taxonomy') = 'us-gaap'"""
+
+# Bronze submissions merged with every valid fetched submissions document.
+UPSERT_SUBMISSIONS_SQL = _VALID_SUBMISSIONS + """,
+fetched AS (
+  SELECT TRY_CAST(trim(v.j->>'cik') AS BIGINT) AS cik, v.j->>'name' AS name,
+         NULLIF(array_to_string(coalesce(CAST(v.j->'tickers' AS VARCHAR[]), []), ','), '')
+           AS tickers,
+         NULLIF(array_to_string(coalesce(CAST(v.j->'exchanges' AS VARCHAR[]), []), ','), '')
+           AS exchanges,
+         v.j->>'sic' AS sic, v.j->>'sicDescription' AS sic_description,
+         v.j->>'stateOfIncorporation' AS state_of_incorporation,
+         v.j->>'fiscalYearEnd' AS fiscal_year_end,
+         1 AS src, r.fetched_at AS t, v.response_id AS rid
+  FROM valid v JOIN raw_responses r USING (response_id)),
+landed AS (
+  SELECT TRY_CAST(trim(cik) AS BIGINT) AS cik, name, tickers, exchanges, sic, sic_description,
+         state_of_incorporation, fiscal_year_end, 0 AS src, loaded_at AS t,
+         CAST(NULL AS BIGINT) AS rid
+  FROM submissions),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY cik ORDER BY src DESC, t DESC NULLS LAST, rid DESC NULLS LAST,
+                              name DESC NULLS LAST, tickers DESC NULLS LAST) AS rn
+  FROM (SELECT * FROM fetched UNION ALL SELECT * FROM landed) WHERE cik IS NOT NULL)
+SELECT cik, name, tickers, exchanges, sic, sic_description, state_of_incorporation,
+       fiscal_year_end
+FROM ranked WHERE rn = 1"""
+
+FRAME_FACT_MISMATCHES_SQL = "WITH frames AS (" + READ_FRAMES_SQL.replace(
+    "CAST(e->>'val' AS DOUBLE) AS val\n", "CAST(e->>'val' AS DOUBLE) AS val, e AS _e\n", 1) + """),
+numbered AS (SELECT *, row_number() OVER () AS frame_row FROM frames),
+current_facts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT f.*, row_number() OVER (
+      PARTITION BY cik, taxonomy, raw_tag, unit, accn, "start", "end", fp, frame
+      ORDER BY loaded_at DESC NULLS LAST, filed DESC NULLS LAST, value DESC NULLS LAST,
+               fy DESC NULLS LAST, form DESC NULLS LAST) AS rn
+    FROM company_facts f) WHERE rn = 1),
+matched AS (
+  SELECT n.frame_row, n.response_id, n.ccp, n.tag, n.cik, n.accn, n.val AS frame_value,
+         count(c.value) AS matches, bool_or(c.value = n.val) AS equal,
+         max(c.value) AS fact_value
+  FROM numbered n LEFT JOIN current_facts c
+    ON c.cik = n.cik AND c.accn = n.accn AND c.taxonomy = n.taxonomy AND c.raw_tag = n.tag
+   AND c.unit = n.uom AND c."start" IS NOT DISTINCT FROM n."start"
+   AND c."end" IS NOT DISTINCT FROM n."end"
+  GROUP BY ALL)
+SELECT response_id, ccp, tag, cik, accn, frame_value,
+       CASE WHEN matches > 0 THEN fact_value END AS fact_value,
+       CASE WHEN matches = 0 THEN 'missing' ELSE 'differs' END AS status
+FROM matched WHERE matches = 0 OR NOT coalesce(equal, FALSE)"""

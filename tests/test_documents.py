@@ -209,7 +209,7 @@ def test_quarantine_and_raise(spark, scratch):
 
 SQL_CASES = ["read_ticker_map", "read_submissions", "join_listing_lists", "recent_filings",
              "read_frames", "flatten_company_facts", "conform_bronze", "incremental_facts",
-             "read_company_concept"]
+             "read_company_concept", "upsert_submissions", "frame_fact_mismatches"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "sf0.1", "odd"])
