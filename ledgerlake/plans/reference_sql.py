@@ -390,3 +390,47 @@ RESOLVE_UNIVERSE_SQL = "WITH" + _UNIVERSE + "\nSELECT * FROM universe"
 
 RESTRICT_TO_UNIVERSE_SQL = "WITH" + _UNIVERSE + """
 SELECT * FROM company_facts WHERE cik IN (SELECT cik FROM universe)"""
+
+_FACT_ID = """lower(sha1(concat_ws('|', CASE WHEN cik <> 0 THEN CAST(cik AS VARCHAR) ELSE '' END,
+         coalesce(taxonomy, ''), coalesce(raw_tag, ''), coalesce(unit, ''), coalesce(accn, ''),
+         coalesce(CAST("start" AS VARCHAR), ''), coalesce(CAST("end" AS VARCHAR), ''),
+         coalesce(fp, ''), coalesce(frame, ''))))"""
+
+_BRONZE_COLUMNS = ['cik', 'taxonomy', 'raw_tag', 'unit', 'value', 'fy', 'fp', 'form', 'frame',
+                   'accn', '"start"', '"end"', 'filed']
+
+
+def _ingest_sql() -> str:
+    from ledgerlake.sources.document_sql import FLATTEN_COMPANY_FACTS_SQL
+    same = " AND ".join(f"c.{c} IS NOT DISTINCT FROM k.{c}" for c in _BRONZE_COLUMNS)
+    cols = ", ".join(_BRONZE_COLUMNS)
+    return "WITH" + _UNIVERSE + f""",
+flat AS ({FLATTEN_COMPANY_FACTS_SQL}),
+fetched AS (
+  SELECT f.*, r.fetched_at, {_FACT_ID} AS fact_id
+  FROM flat f JOIN (SELECT response_id, fetched_at FROM raw_responses) r USING (response_id)
+  WHERE f.cik IN (SELECT cik FROM universe)),
+winners AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY fact_id ORDER BY fetched_at DESC NULLS LAST, filed DESC NULLS LAST,
+                                    value DESC NULLS LAST, response_id DESC) AS rn
+    FROM fetched) WHERE rn = 1),
+scoped AS (SELECT * FROM company_facts WHERE cik IN (SELECT cik FROM universe)),
+marks AS (SELECT cik, max(filed) AS watermark FROM scoped WHERE filed IS NOT NULL
+          GROUP BY cik),
+after_cursor AS (
+  SELECT w.* FROM winners w LEFT JOIN marks m ON w.cik = m.cik
+  WHERE m.watermark IS NULL OR w.filed IS NULL OR w.filed >= m.watermark),
+current_scoped AS (
+  SELECT {_FACT_ID} AS fact_id, * EXCLUDE (rn) FROM (
+    SELECT s.*, row_number() OVER (
+      PARTITION BY cik, taxonomy, raw_tag, unit, accn, "start", "end", fp, frame
+      ORDER BY loaded_at DESC NULLS LAST, filed DESC NULLS LAST, value DESC NULLS LAST,
+               fy DESC NULLS LAST, form DESC NULLS LAST) AS rn
+    FROM scoped s) WHERE rn = 1)
+SELECT fact_id, {cols} FROM after_cursor k
+WHERE NOT EXISTS (SELECT 1 FROM current_scoped c WHERE c.fact_id = k.fact_id AND {same})"""
+
+
+INGEST_BRONZE_SQL = _ingest_sql()

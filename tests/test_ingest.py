@@ -228,3 +228,4 @@ def test_universe_matches_sql(spark, sf):
     con = duck(base)
     assert_same(jobs.resolve_universe(spark, base), con, ref.RESOLVE_UNIVERSE_SQL)
     assert_same(jobs.restrict_to_universe(spark, base), con, ref.RESTRICT_TO_UNIVERSE_SQL)
+    assert_same(jobs.ingest_bronze(spark, base), con, ref.INGEST_BRONZE_SQL)
