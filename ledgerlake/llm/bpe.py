@@ -18,6 +18,11 @@ _MORE_SPACE, _SPLIT = re.compile(r" \s"), re.compile(r" (?=\S)")
 CACHED = 600_000
 
 
+def chunks(text: str) -> list[str]:
+    """``text`` split at every space that begins a chunk; all but the first lack that space."""
+    return _SPLIT.split(text) if _MORE_SPACE.search(text) else text.split(" ")
+
+
 def tokenizer_file(path: str | None = None) -> bytes:
     """The definition of a tokenizer: a ``.json`` file, by default ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
@@ -46,12 +51,12 @@ class Encoder:
             if not text or any(s in text for s in self.special):
                 split.append(None)
             else:
-                split.append(_SPLIT.split(text) if _MORE_SPACE.search(text) else text.split(" "))
+                split.append(chunks(text))
         if len(self.chunks) > CACHED:
             self.chunks = {}
         known = self.chunks
-        new = list({c for chunks in split if chunks for c in chunks[1:]} - known.keys())
+        new = [c for c in {c for parts in split if parts for c in parts[1:]} if c not in known]
         known.update(zip(new, self._encode([" " + c for c in new]), strict=True))
-        firsts = self._encode([chunks[0] if chunks else text or "" for chunks, text in zip(split, texts, strict=True)])
-        return [first + b"".join(map(known.__getitem__, chunks[1:])) if chunks else first
-                for first, chunks in zip(firsts, split, strict=True)]
+        firsts = self._encode([parts[0] if parts else text or "" for parts, text in zip(split, texts, strict=True)])
+        return [first + b"".join(map(known.__getitem__, parts[1:])) if parts else first
+                for first, parts in zip(firsts, split, strict=True)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,19 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
         small = (large.join(smallest, F.col("u") == F.col("w")).where("v != m")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")))
         edges = stored(small.union(smallest.select("w", "m")).distinct())
+
+
+def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """Links ``a, b`` that connect what a block of links connects, at most one for each name.
+
+    ``linked[i, j]`` says whether ``left[i]`` and ``right[j]`` are linked.
+    """
+    names, index = np.unique(np.concatenate([left, right]), return_inverse=True)
+    one, two, label = index[:len(left)], index[len(left):], np.arange(len(names))
+    while True:
+        mine, theirs, before = label[one], label[two], label.copy()
+        np.minimum.at(label, one, np.where(linked, theirs[None], len(names)).min(1, initial=len(names)))
+        np.minimum.at(label, two, np.where(linked, mine[:, None], len(names)).min(0, initial=len(names)))
+        if (label == before).all():
+            moved = label != np.arange(len(names))
+            return pa.table({"a": names[moved], "b": names[label[moved]]})

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.joins import bounded_broadcast
-from ledgerlake.llm.components import connected_components
+from ledgerlake.llm.components import connected_components, spanning_links
 from ledgerlake.llm.scratch import stored
 from ledgerlake.llm.words import find_words, list_array, mix, spread, text_buffer, word_codes
 
@@ -182,16 +182,8 @@ def _block_links(threshold: float):
             common += sides[0] @ sides[1].T
         linked = 100 * common >= round(100 * threshold) * (
             sizes[asking][:, None] + sizes[asked][None] - common)
-        names, index = np.unique(block.column("component").to_numpy(), return_inverse=True)
-        label = np.arange(len(names))
-        while True:
-            mine, theirs, before = label[index[asking]], label[index[asked]], label.copy()
-            np.minimum.at(label, index[asking], np.where(linked, theirs[None], len(names)).min(1, initial=len(names)))
-            np.minimum.at(label, index[asked], np.where(linked, mine[:, None], len(names)).min(0, initial=len(names)))
-            if (label == before).all():
-                break
-        moved = label != np.arange(len(names))
-        return pa.table({"a": names[moved], "b": names[label[moved]]})
+        component = block.column("component").to_numpy()
+        return spanning_links(linked, component[asking], component[asked])
     return run
 
 

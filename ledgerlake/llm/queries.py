@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import contamination, near_duplicates, packing
+from ledgerlake.llm import (
+    contamination, languages, licenses, near_duplicates, packing, repeated_lines, secrets, similar_vectors, token_counts, toxicity)
 from ledgerlake.sources.tables import read_table
 
 
@@ -27,3 +28,60 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Every document's pieces, placed in as few sequences of 1024 tokens as best-fit needs."""
     return packing.pack_documents(read_table(spark, base, "documents"))
+
+
+def token_counts_of_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 1024 tokens."""
+    counts = token_counts.count_tokens(read_table(spark, base, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def _remainder(id_col: str, divisor: int) -> F.Column:
+    """Which of ``divisor`` parts a document belongs to, by a checksum of its id."""
+    return F.crc32(F.col(id_col).cast("string")) % divisor
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's toxicity; a quarter of the labels is held out from learning."""
+    labels = read_table(spark, base, "labels").where(_remainder("doc_id", 4) != 2)
+    scores = toxicity.score_toxicity(read_table(spark, base, "documents"), labels)
+    return scores.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_of_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's language; a fifth of the documents is held out from learning."""
+    docs = read_table(spark, base, "documents")
+    found = languages.identify_languages(docs, docs.where(_remainder("doc_id", 5) != 0))
+    return found.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def secrets_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials in every document: counts by pattern, and where all of them stand."""
+    found = secrets.find_secrets(read_table(spark, base, "documents"))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def similar_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return similar_vectors.similar_vectors(read_table(spark, base, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """All documents, each repeated passage left in its first place only."""
+    return repeated_lines.drop_repeated_lines(read_table(spark, base, "documents"))
+
+
+def licenses_of_documents(spark: SparkSession, base: str) -> DataFrame:
+    """License notices in every document, and where they stand."""
+    return licenses.find_licenses(read_table(spark, base, "documents"))
