@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.joins import bounded_broadcast
 from ledgerlake.llm.components import connected_components, spanning_links
 from ledgerlake.llm.scratch import stored
-from ledgerlake.llm.words import find_words, list_array, mix, spread, text_buffer, word_codes
+from ledgerlake.llm.words import find_words, list_array, mix, portions, spread, text_buffer, word_codes
 
 SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"
 SKETCH, LONG_SKETCH = 48, 256
@@ -71,7 +71,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _sketch(width: int, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, "text")):
             values, bounds = shingle_sets(batch.column(1), width)
             sizes = np.diff(bounds)
             rows, place = spread(np.minimum(sizes, k))
@@ -89,7 +89,7 @@ def _sketch(width: int, k: int):
 
 def _full_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, "text")):
             values, bounds = shingle_sets(batch.column(1), width)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), list_array(pa.array(values), bounds)], names=["doc", "shingles"])

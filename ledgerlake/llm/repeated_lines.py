@@ -60,17 +60,19 @@ def later_copies(lines: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     ranks = stored(_named(lines, ["a", "b"]).dropDuplicates(["doc", "line"]))
     passages = stored(_passages(ranks, least).withColumn("lines", F.col("last") - F.col("first") + 1)
                       .withColumn("level", F.floor(F.log2(F.col("lines") + 0.5)).cast("int")))
-    ranks, keyed = ranks.select("doc", "line", "rank"), None
-    for level in range((passages.agg(F.max("level")).first()[0] or 0) + 1):
-        later = ranks.select("doc", F.col("line").alias("other"), F.col("rank").alias("then"))
-        here = (passages.where(F.col("level") == level).withColumn("line", F.col("first"))
-                .withColumn("other", F.col("last") - (1 << level) + 1)
-                .join(ranks, ["doc", "line"]).join(later, ["doc", "other"])
-                .select("doc", "first", "last", "lines", "rank", "then"))
-        keyed = here if keyed is None else keyed.union(here)
-        ranks = stored(_named(ranks.withColumn("other", F.col("line") + (1 << level)).join(later, ["doc", "other"])
-                              .select("doc", "line", F.col("rank").alias("now"), "then"), ["now", "then"]))
-    keyed, key = stored(keyed), ["lines", "rank", "then"]
+    ranks = ranks.select("doc", "line", "rank")
+    levels = ranks.withColumn("level", F.lit(0))
+    for level in range(passages.agg(F.max("level")).first()[0] or 0):
+        ahead = Window.partitionBy("doc").orderBy("line").rangeBetween(1 << level, 1 << level)
+        pairs = ranks.withColumn("then", F.max("rank").over(ahead)).where("then IS NOT NULL")
+        ranks = stored(_named(pairs.withColumnRenamed("rank", "now"), ["now", "then"]))
+        levels = levels.union(ranks.withColumn("level", F.lit(level + 1)))
+    # Two overlapping ranks of one level cover a passage: one from its start, one up to its end.
+    other = F.col("last") - F.shiftleft(F.lit(1), F.col("level")) + 1
+    later = levels.select("level", "doc", F.col("line").alias("other"), F.col("rank").alias("then"))
+    keyed, key = stored(passages.withColumn("line", F.col("first")).withColumn("other", other)
+                        .join(levels, ["level", "doc", "line"]).join(later, ["level", "doc", "other"])
+                        .select("doc", "first", "last", "lines", "rank", "then")), ["lines", "rank", "then"]
     origin = (keyed.groupBy(*key).agg(F.min(F.struct("doc", "first")).alias("origin"), F.count(F.lit(1)).alias("times"))
               .where("times > 1").drop("times"))
     copies = keyed.join(origin, key).where(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.sampling import sampled
-from ledgerlake.llm.words import find_words, text_buffer, word_codes
+from ledgerlake.llm.words import find_words, portions, text_buffer, word_codes
 
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalpha())
 #: Labelled documents that lexicon and regression are fitted on, at most.
@@ -142,7 +142,7 @@ def quoted(before: bytes, after: bytes) -> bool:
 def _hits(automaton: Automaton):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = word_codes(SEPARATORS)
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, "text")):
             data, offsets = text_buffer(batch.column("text"))
             _, begins, ends, bounds = find_words(data, offsets, codes)
             hits, verdicts = automaton.read(data, begins, ends)

@@ -9,6 +9,8 @@ a few megabytes, so memory stays level for texts of any length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -43,6 +45,16 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets.astype(np.int64) - int(offsets[0])
 
 
+def portions(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows with about ``size`` bytes of text, so that arrays made from them stay small."""
+    _, offsets = text_buffer(batch.column(column))
+    row = 0
+    while row < len(batch):
+        then = max(int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1, row + 1)
+        yield batch.slice(row, then - row)
+        row = then
+
+
 def _power_tables(size: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     return [np.multiply.accumulate(np.full(size, base, np.uint64))
