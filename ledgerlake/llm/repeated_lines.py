@@ -68,7 +68,7 @@ def later_copies(lines: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         ranks = stored(_named(pairs.withColumnRenamed("rank", "now"), ["now", "then"]))
         levels = levels.union(ranks.withColumn("level", F.lit(level + 1)))
     # Two overlapping ranks of one level cover a passage: one from its start, one up to its end.
-    other = F.col("last") - F.shiftleft(F.lit(1), F.col("level")) + 1
+    other = F.expr("last - shiftleft(1, level) + 1")
     later = levels.select("level", "doc", F.col("line").alias("other"), F.col("rank").alias("then"))
     keyed, key = stored(passages.withColumn("line", F.col("first")).withColumn("other", other)
                         .join(levels, ["level", "doc", "line"]).join(later, ["level", "doc", "other"])
