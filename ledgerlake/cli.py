@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlake.plans import jobs
 from ledgerlake.plans.build import QualityGateError
-from ledgerlake.plans.ingest import BronzePaths, run_ingest
+from ledgerlake.plans.ingest import BronzePaths, run_ingest, with_landed
 from ledgerlake.session import configure
 
 
@@ -64,8 +64,10 @@ def main(argv: list[str] | None = None) -> int:
         if run_id is None:
             run_id = (t.universe_requests.orderBy("requested_at", ascending=False)
                       .select("run_id").first().run_id)
+        paths = BronzePaths(args.lake)
         landed = run_ingest(spark, t.raw_responses, t.universe_requests, t.ticker_map,
-                            t.company_facts, t.submissions, BronzePaths(args.lake), run_id)
+                            with_landed(spark, t.company_facts, paths.facts),
+                            with_landed(spark, t.submissions, paths.submissions), paths, run_id)
         landed.show(truncate=False)
     else:
         available_queries()[args.name](spark, args.tables).write.mode("overwrite").parquet(

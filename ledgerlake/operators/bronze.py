@@ -91,13 +91,13 @@ def null_safe_keys(left: DataFrame, right: DataFrame):
 
 def bronze_duplicate_facts(facts: DataFrame) -> DataFrame:
     """Fact identities stored more than once, with how far their values disagree."""
-    grouped = facts.groupBy(*FACT_IDENTITY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        # The values of one identity are bounded by its number of loads, so a
-        # set per identity keeps this to one shuffle with map-side merging.
-        F.size(F.collect_set("value")).cast("bigint").alias("distinct_values"),
-        F.min("loaded_at").alias("first_loaded"),
+    # Counting per value first keeps every step to plain sums and minima.
+    values = facts.groupBy(*FACT_IDENTITY, "value").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"))
+    grouped = values.groupBy(*FACT_IDENTITY).agg(
+        F.sum("rows").alias("rows"), F.count("value").alias("distinct_values"),
+        F.min("first_loaded").alias("first_loaded"), F.max("last_loaded").alias("last_loaded"))
     return grouped.where("rows > 1").select(
         fact_id().alias("fact_id"), "cik", "rows", "distinct_values", "first_loaded",
         "last_loaded")

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.joins import null_safe_equal
 from ledgerlake.functions.keys import fact_id
-from ledgerlake.functions.text import numeric_cik
+from ledgerlake.functions.text import join_list, numeric_cik
 from ledgerlake.operators.bronze import apply_filed_cursor, scan_bronze
 from ledgerlake.operators.universe import universe_issuers
 from ledgerlake.schemas import FACT_COLUMNS
-from ledgerlake.sources.documents import (
-    flatten_valid_company_facts, join_listing_lists, read_submissions, split_documents)
+from ledgerlake.sources.documents import flatten_valid_company_facts, read_submissions, split_documents
 
 BRONZE_ROW = ["fact_id", *FACT_COLUMNS]
 
@@ -87,11 +86,10 @@ SUBMISSION_COLUMNS = ["cik", "name", "tickers", "exchanges", "sic", "sic_descrip
 
 def fetched_submissions(responses: DataFrame) -> DataFrame:
     """Valid submissions documents in the bronze layout, with ``fetched_at``."""
-    subs = read_submissions(responses)
-    joined = join_listing_lists(subs).select("response_id", "tickers", "exchanges")
-    meta = responses.select("response_id", "fetched_at")
-    return (subs.drop("tickers", "exchanges").join(joined, "response_id")
-            .join(meta, "response_id").select("response_id", "fetched_at", *SUBMISSION_COLUMNS))
+    return read_submissions(responses, "fetched_at").select(
+        "response_id", "fetched_at", *[
+            join_list(F.col(c)).alias(c) if c in ("tickers", "exchanges") else c
+            for c in SUBMISSION_COLUMNS])
 
 
 def merged_submissions(bronze: DataFrame, batch: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.joins import bounded_broadcast
 from ledgerlake.operators.bronze import scan_bronze
 
 LOOKUP = ["cik", "accn", "taxonomy", "raw_tag", "unit", "start", "end"]
@@ -29,8 +28,7 @@ def frame_fact_mismatches(frames: DataFrame, facts: DataFrame) -> DataFrame:
     # Issuer, accession, taxonomy and tag are part of the fact identity, so
     # cutting bronze to the frames' combinations commutes with the dedup and
     # keeps the rest of bronze out of every shuffle.
-    wanted = bounded_broadcast(frames.select(
-        "cik", "accn", "taxonomy", F.col("tag").alias("raw_tag")).distinct())
+    wanted = frames.select("cik", "accn", "taxonomy", F.col("tag").alias("raw_tag")).distinct()
     current = scan_bronze(facts.join(wanted, ["cik", "accn", "taxonomy", "raw_tag"],
                                      "left_semi"))
     fact_keys = current.select(*[F.col(c).alias(f"_b_{c}") for c in LOOKUP],

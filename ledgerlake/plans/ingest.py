@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from ledgerlake.operators.universe import (resolve_universe, restrict_submission
                                            save_universe)
 from ledgerlake.schemas import FACT_COLUMNS
 from ledgerlake.sinks.bronze import (append_bucketed_facts, append_partitioned, append_rows,
-                                     conform_tickers, replace_table)
+                                     conform_tickers, replace_table, report_rejects)
 from ledgerlake.sources.documents import split_documents
 
 
@@ -61,6 +62,20 @@ def submissions_to_append(current: DataFrame, fetched: DataFrame) -> DataFrame:
     return merged.join(cur, null_safe_equal(merged, cur, SUBMISSION_COLUMNS), "left_anti")
 
 
+def landed_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """What earlier runs have written to ``path``, or None before the first."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def with_landed(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    """``table`` and the rows that earlier runs appended at ``path``."""
+    landed = landed_rows(spark, path)
+    return table if landed is None else table.unionByName(landed.select(*table.columns))
+
+
 def run_ingest(spark: SparkSession, responses: DataFrame, requests: DataFrame,
                ticker_map: DataFrame, bronze_facts: DataFrame, bronze_submissions: DataFrame,
                paths: BronzePaths, run_id: int, loaded_at: dt.datetime | None = None,
@@ -80,6 +95,9 @@ def run_ingest(spark: SparkSession, responses: DataFrame, requests: DataFrame,
     universe = spark.read.parquet(paths.universe(run_id))
 
     _valid, rejected = split_documents(responses, "companyfacts")
+    quarantined = landed_rows(spark, paths.quarantine)
+    if quarantined is not None:
+        rejected = rejected.join(quarantined.select("response_id"), "response_id", "left_anti").select(*rejected.columns)
     rejected.write.mode("append").parquet(paths.quarantine)
 
     facts = ingest_facts(responses, universe, bronze_facts).select(*FACT_COLUMNS)
@@ -94,7 +112,8 @@ def run_ingest(spark: SparkSession, responses: DataFrame, requests: DataFrame,
     subs = subs.withColumn("cik", F.col("cik").cast("string")).withColumn("loaded_at", stamp)
     landed_subs = append_rows(subs, paths.submissions)
 
-    tickers, _bad = conform_tickers(ticker_map)
+    tickers, rejects = conform_tickers(ticker_map)
+    report_rejects(rejects, "ticker directory")
     landed_tickers = replace_table(tickers, paths.tickers)
 
     return spark.createDataFrame(

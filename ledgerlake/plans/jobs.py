@@ -336,9 +336,9 @@ def frame_fact_mismatches(spark: SparkSession, base: str) -> DataFrame:
 # Bronze writes -----------------------------------------------------------
 
 def conform_bronze(spark: SparkSession, base: str) -> DataFrame:
-    """Flattened facts in the bronze schema; rows lacking required fields are left out."""
-    conformed, _rejects = sk.conform_facts(dc.flatten_company_facts(Tables(spark, base)
-                                                                    .raw_responses))
+    """Flattened facts in the bronze schema; rows lacking required fields are left out and reported in a warning."""
+    conformed, rejects = sk.conform_facts(dc.flatten_company_facts(Tables(spark, base).raw_responses))
+    sk.report_rejects(rejects, "company facts")
     return conformed
 
 
@@ -348,8 +348,8 @@ def append_partitioned(spark: SparkSession, base: str, target: str | None = None
     ``target`` defaults to a new table below the session's checkpoint folder.
     """
     target = target or scratch_path(spark, "bronze-facts")
-    conformed, _rejects = sk.conform_facts(dc.flatten_company_facts(Tables(spark, base)
-                                                                    .raw_responses))
+    conformed, rejects = sk.conform_facts(dc.flatten_company_facts(Tables(spark, base).raw_responses))
+    sk.report_rejects(rejects, "company facts")
     n = sk.append_partitioned(conformed, target)
     return spark.createDataFrame([(n,)], "rows_appended bigint")
 
@@ -357,7 +357,8 @@ def append_partitioned(spark: SparkSession, base: str, target: str | None = None
 def replace_ticker_map(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Replace the bronze ticker table with the directory rows and read it back."""
     target = target or scratch_path(spark, "bronze-tickers")
-    tickers, _bad = sk.conform_tickers(Tables(spark, base).ticker_map)
+    tickers, rejects = sk.conform_tickers(Tables(spark, base).ticker_map)
+    sk.report_rejects(rejects, "ticker directory")
     sk.replace_table(tickers, target)
     return spark.read.parquet(target)
 

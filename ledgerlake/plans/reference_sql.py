@@ -51,30 +51,6 @@ dim AS (
          DATE '1900-01-01' AS valid_from, CAST(NULL AS DATE) AS valid_to, TRUE AS is_current
   FROM staged_submissions)"""
 
-_MART = _AUTHORITATIVE + "," + _DIM + """,
-pivoted AS (
-  SELECT cik, fiscal_year,
-         max(CASE WHEN standard_concept = 'revenue' THEN value END) AS revenue,
-         max(CASE WHEN standard_concept = 'net_income' THEN value END) AS net_income,
-         max(CASE WHEN standard_concept = 'total_assets' THEN value END) AS total_assets,
-         max(CASE WHEN standard_concept = 'total_equity' THEN value END) AS total_equity,
-         max(CASE WHEN standard_concept = 'total_liabilities' THEN value END) AS total_liabilities
-  FROM authoritative WHERE fiscal_period = 'FY' GROUP BY cik, fiscal_year),
-grown AS (
-  SELECT *, lag(revenue) OVER (PARTITION BY cik ORDER BY fiscal_year) AS prev_revenue
-  FROM pivoted),
-mart AS (
-  SELECT g.cik, d.company_key, d.ticker, d.name, d.industry, g.fiscal_year,
-         g.revenue, g.net_income, g.total_assets, g.total_equity, g.total_liabilities,
-         CASE WHEN g.revenue <> 0 THEN g.net_income / g.revenue END AS net_margin,
-         CASE WHEN g.total_assets <> 0 THEN g.net_income / g.total_assets END AS roa,
-         CASE WHEN g.total_equity <> 0 THEN g.net_income / g.total_equity END AS roe,
-         CASE WHEN g.total_equity <> 0 THEN g.total_liabilities / g.total_equity END
-           AS debt_to_equity,
-         CASE WHEN g.prev_revenue <> 0 THEN (g.revenue - g.prev_revenue) / g.prev_revenue END
-           AS revenue_growth_yoy
-  FROM grown g LEFT JOIN dim d ON g.cik = d.cik)"""
-
 SCAN_BRONZE_SQL = "WITH" + _CURRENT_FACTS + """
 SELECT lower(sha1(concat_ws('|', CASE WHEN cik <> 0 THEN CAST(cik AS VARCHAR) ELSE '' END,
          coalesce(taxonomy, ''), coalesce(raw_tag, ''), coalesce(unit, ''), coalesce(accn, ''),
@@ -100,40 +76,6 @@ SELECT md5(concat_ws('-', CAST(a.cik AS VARCHAR), CAST(a.fiscal_year AS VARCHAR)
        a.value, a.form, a.period_start, a.period_end, a.filed_date
 FROM authoritative a LEFT JOIN dim d ON a.cik = d.cik"""
 
-FUNDAMENTALS_ANNUAL_SQL = "WITH" + _MART + "\nSELECT * FROM mart"
-
-PIVOT_ANNUAL_SQL = "WITH" + _MART + """
-SELECT cik, fiscal_year, revenue, net_income, total_assets, total_equity, total_liabilities
-FROM pivoted"""
-
-REVENUE_GROWTH_SQL = "WITH" + _MART + """
-SELECT cik, fiscal_year, revenue, prev_revenue,
-       CASE WHEN prev_revenue <> 0 THEN (revenue - prev_revenue) / prev_revenue END
-         AS revenue_growth_yoy
-FROM grown"""
-
-FUNDAMENTAL_RATIOS_SQL = "WITH" + _MART + """
-SELECT cik, fiscal_year, net_margin, roa, roe, debt_to_equity FROM mart"""
-
-TOP_NET_MARGIN_SQL = "WITH" + _MART + """
-SELECT CAST(row_number() OVER (ORDER BY net_margin DESC, cik) AS INTEGER) AS position,
-       cik, ticker, name, industry, net_margin, revenue, net_income
-FROM mart WHERE fiscal_year = {fiscal_year} AND net_margin IS NOT NULL
-ORDER BY net_margin DESC, cik LIMIT 10"""
-
-LATEST_FUNDAMENTALS_SQL = "WITH" + _MART + """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY cik ORDER BY fiscal_year DESC) AS rn
-  FROM mart WHERE fiscal_year IS NOT NULL) WHERE rn = 1"""
-
-LIST_INDUSTRIES_SQL = "WITH" + _MART + """
-SELECT CAST(row_number() OVER (ORDER BY industry) AS INTEGER) AS position, industry
-FROM (SELECT DISTINCT industry FROM mart WHERE industry IS NOT NULL)"""
-
-LIST_FISCAL_YEARS_SQL = "WITH" + _MART + """
-SELECT CAST(row_number() OVER (ORDER BY fiscal_year DESC) AS INTEGER) AS position, fiscal_year
-FROM (SELECT DISTINCT fiscal_year FROM mart WHERE fiscal_year IS NOT NULL)"""
-
 LIST_COMPANIES_SQL = "WITH" + _DIM + """
 SELECT CAST(row_number() OVER (ORDER BY ticker ASC NULLS LAST, cik) AS INTEGER) AS position,
        cik, ticker, name
@@ -203,22 +145,6 @@ WHERE NOT EXISTS (SELECT 1 FROM submissions s WHERE TRY_CAST(trim(s.cik) AS BIGI
 GROUP BY cik"""
 
 
-TABLE_STATS_SQL = "WITH" + _MART + """
-SELECT 'company_facts' AS table_name, (SELECT count(*) FROM company_facts) AS row_count,
-       CAST(NULL AS INTEGER) AS latest_fiscal_year
-UNION ALL SELECT 'submissions', (SELECT count(*) FROM submissions), NULL
-UNION ALL SELECT 'ticker_map', (SELECT count(*) FROM ticker_map), NULL
-UNION ALL SELECT 'fundamentals_annual', (SELECT count(*) FROM mart),
-       (SELECT CAST(coalesce(max(fiscal_year), 0) AS INTEGER) FROM mart)"""
-
-CHECK_RANGE_SQL = "WITH" + _MART + """
-SELECT cik, fiscal_year, net_margin FROM mart
-WHERE net_margin IS NOT NULL AND (net_margin < -10 OR net_margin > 10)"""
-
-CHECK_GRAIN_SQL = "WITH" + _MART + """
-SELECT cik, fiscal_year, count(*) AS occurrences FROM mart
-GROUP BY cik, fiscal_year HAVING count(*) > 1"""
-
 CHECK_RELATIONSHIPS_SQL = "WITH" + _AUTHORITATIVE + "," + _DIM + """
 SELECT md5(concat_ws('-', CAST(a.cik AS VARCHAR), CAST(a.fiscal_year AS VARCHAR),
                      a.fiscal_period, a.standard_concept)) AS financial_key, a.cik
@@ -265,31 +191,6 @@ FROM authoritative a LEFT JOIN dim d ON a.cik = d.cik"""
 
 # The registered screener calls use the defaults of the jobs: revenue, all
 # years, 50 rows; the mart's latest year; the issuer with most company-years.
-SCREEN_SQL = "WITH" + _MART + """
-SELECT CAST(row_number() OVER (ORDER BY revenue DESC, cik, fiscal_year) AS INTEGER) AS position,
-       ticker, name, industry, fiscal_year, revenue, net_income, net_margin, roe,
-       debt_to_equity, revenue_growth_yoy, revenue AS rank_metric
-FROM mart WHERE revenue IS NOT NULL ORDER BY revenue DESC, cik, fiscal_year LIMIT 50"""
-
-TOP_NET_MARGIN_LATEST_SQL = "WITH" + _MART + """
-SELECT CAST(row_number() OVER (ORDER BY net_margin DESC, cik) AS INTEGER) AS position,
-       cik, ticker, name, industry, net_margin, revenue, net_income
-FROM mart WHERE fiscal_year = (SELECT max(fiscal_year) FROM mart) AND net_margin IS NOT NULL
-ORDER BY net_margin DESC, cik LIMIT 10"""
-
-_BUSIEST = "(SELECT cik FROM mart GROUP BY cik ORDER BY count(*) DESC, cik LIMIT 1)"
-
-METRIC_TIMESERIES_SQL = "WITH" + _MART + f"""
-SELECT fiscal_year, revenue AS value FROM mart WHERE cik = {_BUSIEST}"""
-
-PEER_COMPARISON_SQL = "WITH" + _MART + f""",
-target AS (SELECT max(industry) AS industry, max(fiscal_year) AS fiscal_year
-           FROM mart WHERE cik = {_BUSIEST})
-SELECT CAST(row_number() OVER (ORDER BY m.revenue DESC NULLS LAST, m.cik) AS INTEGER)
-         AS position,
-       m.cik, m.ticker, m.name, m.fiscal_year, m.revenue, m.net_margin, m.roe,
-       m.debt_to_equity
-FROM mart m JOIN target t ON m.industry = t.industry AND m.fiscal_year = t.fiscal_year"""
 
 CHECK_UNIQUE_SQL = "WITH" + _AUTHORITATIVE + "," + _DIM + """,
 fct AS (
@@ -316,47 +217,6 @@ WHERE standard_concept IS NOT NULL AND standard_concept NOT IN
   ('revenue', 'net_income', 'total_assets', 'total_equity', 'total_liabilities')
 GROUP BY standard_concept"""
 
-CHECK_NOT_NULL_SQL = "WITH" + _MART + """,
-fct AS (SELECT a.*, d.company_key FROM authoritative a LEFT JOIN dim d ON a.cik = d.cik)
-SELECT 'stage_facts' AS table_name, 'cik' AS column_name, count(*) FILTER (WHERE cik IS NULL)
-       AS failures FROM current_facts
-UNION ALL SELECT 'stage_facts', 'raw_tag', count(*) FILTER (WHERE raw_tag IS NULL)
-  FROM current_facts
-UNION ALL SELECT 'stage_facts', 'value', count(*) FILTER (WHERE value IS NULL) FROM current_facts
-UNION ALL SELECT 'stage_facts', 'taxonomy', count(*) FILTER (WHERE taxonomy IS NULL)
-  FROM current_facts
-UNION ALL SELECT 'stage_submissions', 'cik', count(*) FILTER (WHERE cik_n IS NULL)
-  FROM staged_submissions
-UNION ALL SELECT 'stage_submissions', 'company_name', count(*) FILTER (WHERE name IS NULL)
-  FROM staged_submissions
-UNION ALL SELECT 'stage_ticker_map', 'cik', count(*) FILTER (WHERE cik_str IS NULL)
-  FROM ticker_map
-UNION ALL SELECT 'stage_ticker_map', 'ticker', count(*) FILTER (WHERE ticker IS NULL)
-  FROM ticker_map
-UNION ALL SELECT 'dim_company', 'company_key', count(*) FILTER (WHERE company_key IS NULL)
-  FROM dim
-UNION ALL SELECT 'dim_company', 'cik', count(*) FILTER (WHERE cik IS NULL) FROM dim
-UNION ALL SELECT 'dim_company', 'is_current', count(*) FILTER (WHERE is_current IS NULL)
-  FROM dim
-UNION ALL SELECT 'fct_financials', 'financial_key', 0 AS failures
-UNION ALL SELECT 'fct_financials', 'cik', count(*) FILTER (WHERE cik IS NULL) FROM fct
-UNION ALL SELECT 'fct_financials', 'standard_concept',
-  count(*) FILTER (WHERE standard_concept IS NULL) FROM fct
-UNION ALL SELECT 'fct_financials', 'value', count(*) FILTER (WHERE value IS NULL) FROM fct
-UNION ALL SELECT 'fundamentals_annual', 'cik', count(*) FILTER (WHERE cik IS NULL) FROM mart
-UNION ALL SELECT 'fundamentals_annual', 'fiscal_year',
-  count(*) FILTER (WHERE fiscal_year IS NULL) FROM mart"""
-
-CONCEPT_COVERAGE_SQL = "WITH" + _MART + """
-SELECT fiscal_year, count(*) AS issuers, count(revenue) AS with_revenue,
-       count(net_income) AS with_net_income, count(total_assets) AS with_total_assets,
-       count(total_equity) AS with_total_equity,
-       count(total_liabilities) AS with_total_liabilities,
-       count(*) FILTER (WHERE revenue IS NOT NULL AND net_income IS NOT NULL
-                        AND total_assets IS NOT NULL AND total_equity IS NOT NULL
-                        AND total_liabilities IS NOT NULL) AS complete
-FROM mart WHERE fiscal_year IS NOT NULL GROUP BY fiscal_year"""
-
 STALE_ISSUERS_SQL = """
 WITH latest AS (SELECT cik, max(filed) AS latest_filed FROM company_facts GROUP BY cik),
 ref AS (SELECT CAST(max(loaded_at) AS DATE) AS d FROM company_facts)

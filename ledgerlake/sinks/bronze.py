@@ -9,6 +9,7 @@ overwritten while it is being read.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -55,11 +56,12 @@ def conform_tickers(tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _conform(rows, S.BRONZE_TICKERS, S.BRONZE_TICKERS_REQUIRED)
 
 
-def raise_on_rejects(rejects: DataFrame, what: str) -> None:
-    """Fail when any row lacks a required field, showing a few of them."""
-    sample = rejects.limit(5).collect()
-    if sample:
-        raise ValueError(f"{what}: rows missing required fields, e.g. {sample}")
+def report_rejects(rejects: DataFrame, what: str) -> int:
+    """Warn of rows that lack a required field, with their number and a few of them."""
+    count = rejects.count()
+    if count:
+        warnings.warn(f"{what}: {count} rows lack required fields, e.g. {rejects.limit(5).collect()}", stacklevel=2)
+    return count
 
 
 def append_partitioned(batch: DataFrame, path: str, partition_by: str = "fy") -> int:

@@ -140,6 +140,30 @@ _REASONS = {
 }
 
 
+# Required text fields at the top of a document.
+_TEXT_FIELDS = {"companyfacts": ["entityName"], "frames": ["taxonomy", "tag", "ccp", "uom"],
+                "companyconcept": ["taxonomy", "tag", "entityName"], "submissions": ["name"]}
+
+
+def _whole_body(body: Column) -> Column:
+    """The body as the only element of a JSON list; NULL if it is no JSON.
+
+    The JSON reader stops after the first document and takes quotes and numbers
+    loosely; the variant parser does neither.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+
+
+def _body_reason(whole: Column, endpoint: str) -> Column:
+    """Why a body isn't one JSON document with text where text is required, or NULL."""
+    def is_text(name: str) -> Column:
+        value = F.try_variant_get(whole, f"$[0].{name}", "variant")
+        return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
+    mistyped = [(~is_text(name), f"{name} is not text") for name in _TEXT_FIELDS.get(endpoint, [])]
+    return _first_reason((whole.isNull() | F.try_variant_get(whole, "$[1]", "variant").isNotNull(),
+                          "not one JSON document"), *mistyped)
+
+
 def _parse_once(rows: DataFrame, keep: list[str], parsed: dict[str, Column]) -> DataFrame:
     """Attach parsed columns behind a generator.
 
@@ -159,11 +183,12 @@ def validate_documents(responses: DataFrame) -> DataFrame:
     ok = responses.where(F.col("status") == 200)
     parsed = _parse_once(ok, ["response_id", "endpoint"], {
         f"_doc_{ep}": F.when(F.col("endpoint") == ep, parse_body(F.col("body"), ep))
-        for ep in _REASONS})
+        for ep in _REASONS} | {"_whole": _whole_body(F.col("body"))})
     reason = F.lit("unknown endpoint")
     for endpoint, check in reversed(list(_REASONS.items())):
         reason = F.when(F.col("endpoint") == endpoint,
-                        check(F.col(f"_doc_{endpoint}"))).otherwise(reason)
+                        F.coalesce(check(F.col(f"_doc_{endpoint}")),
+                                   _body_reason(F.col("_whole"), endpoint))).otherwise(reason)
     return parsed.select("response_id", "endpoint", reason.isNull().alias("valid"),
                          reason.alias("reason"))
 
@@ -172,8 +197,10 @@ def checked_documents(responses: DataFrame, endpoint: str) -> DataFrame:
     """Status-200 responses of one endpoint with the parsed ``doc`` and ``reason``."""
     rows = responses.where((F.col("endpoint") == endpoint) & (F.col("status") == 200))
     parsed = _parse_once(rows, ["response_id", "endpoint", "path", "fetched_at", "body"],
-                         {"doc": parse_body(F.col("body"), endpoint)})
-    return parsed.withColumn("reason", _REASONS[endpoint](F.col("doc")))
+                         {"doc": parse_body(F.col("body"), endpoint),
+                          "_whole": _whole_body(F.col("body"))})
+    return parsed.withColumn("reason", F.coalesce(_REASONS[endpoint](F.col("doc")),
+                                                  _body_reason(F.col("_whole"), endpoint))).drop("_whole")
 
 
 def split_documents(responses: DataFrame, endpoint: str) -> tuple[DataFrame, DataFrame]:
@@ -341,8 +368,11 @@ def read_submissions_docs(responses: DataFrame) -> DataFrame:
     return _valid(responses, "submissions")
 
 
-def read_submissions(responses: DataFrame) -> DataFrame:
-    """Issuer metadata with snake-case names; absent or NULL lists become empty."""
+def read_submissions(responses: DataFrame, *also: str) -> DataFrame:
+    """Issuer metadata with snake-case names; absent or NULL lists become empty.
+
+    ``also`` names columns of the response to keep at the end.
+    """
     docs = read_submissions_docs(responses)
     return docs.select(
         "response_id", F.col("doc.cik").alias("cik"), F.col("doc.name").alias("name"),
@@ -350,7 +380,7 @@ def read_submissions(responses: DataFrame) -> DataFrame:
         _list(F.col("doc.exchanges")).alias("exchanges"),
         F.col("doc.sic").alias("sic"), F.col("doc.sicDescription").alias("sic_description"),
         F.col("doc.stateOfIncorporation").alias("state_of_incorporation"),
-        F.col("doc.fiscalYearEnd").alias("fiscal_year_end"))
+        F.col("doc.fiscalYearEnd").alias("fiscal_year_end"), *also)
 
 
 def join_listing_lists(submissions: DataFrame) -> DataFrame:

@@ -58,3 +58,37 @@ def assert_same(df, con, sql: str, columns: list[str] | None = None):
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
         assert a == b, (a, b)
+
+
+def annual_rows(con) -> list[dict]:
+    """Every company-year, put together in Python from authoritative values and companies."""
+    from ledgerlake.plans import reference_sql as ref
+
+    def table(sql):
+        cur = con.execute(sql)
+        return [dict(zip([d[0] for d in cur.description], r)) for r in cur.fetchall()]
+
+    def over(a, b):
+        return a / b if a is not None and b else None
+
+    companies = {c["cik"]: c for c in table(ref.DIM_COMPANY_SQL)}
+    years = {}
+    for a in table(ref.AUTHORITATIVE_FACTS_SQL):
+        if a["fiscal_period"] == "FY":
+            years.setdefault((a["cik"], a["fiscal_year"]), {})[a["standard_concept"]] = a["value"]
+    rows, previous = [], None
+    for cik, year in sorted(years):
+        v, company = years[cik, year], companies.get(cik, {})
+        row = {"cik": cik, **{c: company.get(c) for c in ("company_key", "ticker", "name", "industry")},
+               "fiscal_year": year, **{c: v.get(c) for c in ("revenue", "net_income", "total_assets",
+                                                             "total_equity", "total_liabilities")}}
+        base = previous["revenue"] if previous and previous["cik"] == cik else None
+        row |= {"net_margin": over(row["net_income"], row["revenue"]),
+                "roa": over(row["net_income"], row["total_assets"]),
+                "roe": over(row["net_income"], row["total_equity"]),
+                "debt_to_equity": over(row["total_liabilities"], row["total_equity"]),
+                "revenue_growth_yoy": over(None if row["revenue"] is None or base is None
+                                           else row["revenue"] - base, base)}
+        rows.append(row)
+        previous = row
+    return rows

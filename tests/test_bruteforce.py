@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import sf_dir
-from helpers import duck, norm_rows, spark_rows
+from helpers import annual_rows, duck, norm_rows, spark_rows
 from ledgerlake.plans import jobs
 from ledgerlake.plans import reference_sql as ref
 from test_documents import _date, _load, expected_flat
@@ -106,11 +106,8 @@ def test_upsert_submissions(spark):
 def test_industry_ratio_quantiles_within_bounds(spark, sf):
     base = sf_dir(sf)
     con = duck(base)
-    cur = con.execute(ref.FUNDAMENTALS_ANNUAL_SQL)
-    cols = [d[0] for d in cur.description]
     groups = {}
-    for r in cur.fetchall():
-        m = dict(zip(cols, r))
+    for m in annual_rows(con):
         if m["industry"] is None:
             continue
         g = groups.setdefault((m["industry"], m["fiscal_year"]), ([], []))

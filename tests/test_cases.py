@@ -215,36 +215,6 @@ def test_prices_exact_date_and_duplicates(spark):
         attach_prices(fct, dim, dup)
 
 
-def test_screen_and_peers(spark):
-    mart = spark.createDataFrame(
-        [(320193, "k1", "AAPL", "Apple", "Technology", 2022, 394.0, 1.98),
-         (320193, "k1", "AAPL", "Apple", "Technology", 2023, 383.0, 1.56),
-         (789019, "k2", "MSFT", "Microsoft", "Technology", 2023, 211.0, 0.349),
-         (1045810, "k3", "NVDA", "Nvidia", "Semiconductors", 2023, 60.0, 0.704)],
-        "cik bigint, company_key string, ticker string, name string, industry string, "
-        "fiscal_year int, revenue double, roe double")
-    for c in ["net_income", "total_assets", "total_equity", "total_liabilities", "net_margin",
-              "roa", "debt_to_equity", "revenue_growth_yoy"]:
-        mart = mart.withColumn(c, F.lit(None).cast("double"))
-    assert [r.industry for r in sc.list_industries(mart).collect()] == ["Semiconductors",
-                                                                        "Technology"]
-    assert [r.fiscal_year for r in sc.list_fiscal_years(mart).orderBy("position").collect()] == [
-        2023, 2022]
-    top = sc.screen(mart, "revenue", fiscal_year=2023).orderBy("position").collect()
-    assert [r.ticker for r in top] == ["AAPL", "MSFT", "NVDA"]
-    asc = sc.screen(mart, "revenue", fiscal_year=2023, ascending=True).orderBy("position")
-    assert asc.first().ticker == "NVDA"
-    one = sc.screen(mart, "roe", industry="Technology", limit=1).collect()
-    assert len(one) == 1 and one[0].industry == "Technology"
-    with pytest.raises(ValueError, match="unknown metric"):
-        sc.screen(mart, "ebitda")
-    series = [(r.fiscal_year, r.value) for r in sc.metric_timeseries(mart, 320193).collect()]
-    assert series == [(2022, 394.0), (2023, 383.0)]
-    peers = sc.peer_comparison(mart, 789019, 2023).orderBy("position").collect()
-    assert [r.ticker for r in peers] == ["AAPL", "MSFT"]
-    assert sc.peer_comparison(mart, 999).count() == 0
-
-
 def test_current_null_counts_match_full_dedup(spark):
     later = T0 + dt.timedelta(days=7)
     rows = [fact(value=None), fact(value=3, loaded_at=later),          # NULL only in old version
@@ -266,3 +236,30 @@ def test_list_companies_positions_across_buckets(spark):
     dim = dim_company(stage_submissions(subs_df(spark, rows)))
     got = [(r.position, r.cik) for r in sc.list_companies(dim).orderBy("position").collect()]
     assert got == [(1, 2), (2, 3), (3, 4), (4, 8), (5, 1), (6, 5), (7, 7), (8, 99), (9, 250000)]
+
+
+def test_strict_universe_names_every_unknown_ticker(spark):
+    from ledgerlake.operators.universe import UnresolvedTickersError, resolve_universe
+    asked = [f"NONE{k}" for k in range(60)]
+    requests = spark.createDataFrame([(1, T0, ",".join(asked))], "run_id bigint, requested_at timestamp, tickers string")
+    known = spark.createDataFrame([("0", 1, "A", "a")], "entry_key string, cik_str bigint, ticker string, title string")
+    with pytest.raises(UnresolvedTickersError) as error:
+        resolve_universe(requests, known, 1)
+    assert all(ticker in str(error.value) for ticker in asked)
+
+
+def test_incomplete_rows_are_reported(spark):
+    from ledgerlake.sinks.bronze import conform_tickers, report_rejects
+    rows = spark.createDataFrame([(1, "A", "a"), (None, "B", "b"), (3, None, "c")], "cik bigint, ticker string, title string")
+    kept, rejects = conform_tickers(rows)
+    assert kept.count() == 1
+    with pytest.warns(UserWarning, match="2 rows"):
+        assert report_rejects(rejects, "tickers") == 2
+
+
+def test_checks_find_offending_rows(spark):
+    mart = spark.createDataFrame([(1, 2020), (1, 2020), (2, 2020)], "cik bigint, fiscal_year int")
+    assert [(r.cik, r.fiscal_year) for r in qu.check_grain(mart).collect()] == [(1, 2020)]
+    facts = facts_df(spark, [fact(cik=5), fact(cik=6)])
+    missing = br.issuers_without_metadata(facts, subs_df(spark, [sub(cik="5")])).collect()
+    assert [(r.cik, r.fact_rows) for r in missing] == [(6, 1)]

@@ -35,3 +35,15 @@ def test_marts_available_and_rebuild_is_stable(spark, scratch):
         except QualityGateError as err:
             assert err.failures
         assert marts_available(spark, out)
+
+
+def test_repeated_ingest_lands_no_facts(spark, scratch):
+    lake = os.path.join(scratch, "lake")
+    command = ["ingest", "--tables", sf_dir("sf0.001"), "--lake", lake]
+    assert cli.main(command) == 0
+    first = spark.read.parquet(os.path.join(lake, "company_facts")).count()
+    rejected = spark.read.parquet(os.path.join(lake, "quarantine")).count()
+    assert first > 0 and rejected > 0
+    assert cli.main(command) == 0
+    assert spark.read.parquet(os.path.join(lake, "company_facts")).count() == first
+    assert spark.read.parquet(os.path.join(lake, "quarantine")).count() == rejected

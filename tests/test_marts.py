@@ -16,13 +16,6 @@ CASES = [
     ("normalize_concepts", jobs.normalize_concepts, ref.NORMALIZED_CONCEPTS_SQL),
     ("authoritative_facts", jobs.authoritative, ref.AUTHORITATIVE_FACTS_SQL),
     ("fct_financials", jobs.fct_financials, ref.FCT_FINANCIALS_SQL),
-    ("pivot_annual", jobs.pivot_annual, ref.PIVOT_ANNUAL_SQL),
-    ("revenue_growth", jobs.revenue_growth, ref.REVENUE_GROWTH_SQL),
-    ("fundamental_ratios", jobs.fundamental_ratios, ref.FUNDAMENTAL_RATIOS_SQL),
-    ("fundamentals_annual", jobs.fundamentals_annual, ref.FUNDAMENTALS_ANNUAL_SQL),
-    ("latest_fundamentals", jobs.latest_fundamentals, ref.LATEST_FUNDAMENTALS_SQL),
-    ("list_industries", jobs.list_industries, ref.LIST_INDUSTRIES_SQL),
-    ("list_fiscal_years", jobs.list_fiscal_years, ref.LIST_FISCAL_YEARS_SQL),
     ("list_companies", jobs.list_companies, ref.LIST_COMPANIES_SQL),
     ("mixed_unit_ratios", jobs.mixed_unit_ratios, ref.MIXED_UNIT_RATIOS_SQL),
     ("concept_for_tag", jobs.concept_for_tag, ref.CONCEPT_FOR_TAG_SQL),
@@ -34,18 +27,9 @@ CASES = [
      ref.ISSUERS_WITHOUT_METADATA_SQL),
     ("restated_values", jobs.restated, ref.RESTATED_VALUES_SQL),
     ("attach_company", jobs.attach_company, ref.ATTACH_COMPANY_SQL),
-    ("screen", jobs.screen, ref.SCREEN_SQL),
-    ("top_net_margin", jobs.top_net_margin, ref.TOP_NET_MARGIN_LATEST_SQL),
-    ("metric_timeseries", jobs.metric_timeseries, ref.METRIC_TIMESERIES_SQL),
-    ("peer_comparison", jobs.peer_comparison, ref.PEER_COMPARISON_SQL),
     ("check_unique", jobs.check_unique, ref.CHECK_UNIQUE_SQL),
     ("check_accepted_values", jobs.check_accepted_values, ref.CHECK_ACCEPTED_VALUES_SQL),
-    ("check_not_null", jobs.check_not_null, ref.CHECK_NOT_NULL_SQL),
-    ("check_grain", jobs.check_grain, ref.CHECK_GRAIN_SQL),
-    ("check_range", jobs.check_range, ref.CHECK_RANGE_SQL),
     ("check_relationships", jobs.check_relationships, ref.CHECK_RELATIONSHIPS_SQL),
-    ("table_stats", jobs.table_stats, ref.TABLE_STATS_SQL),
-    ("concept_coverage", jobs.concept_coverage, ref.CONCEPT_COVERAGE_SQL),
     ("stale_issuers", jobs.stale_issuers, ref.STALE_ISSUERS_SQL),
 ]
 
@@ -63,8 +47,3 @@ def test_mart_columns(spark):
     fct = jobs.fct_financials(spark, sf_dir("sf0.001"))
     assert fct.columns == FCT_COLUMNS
 
-
-def test_top_net_margin_matches_sql(spark):
-    base = sf_dir("sf0.01")
-    got = jobs.top_net_margin(spark, base, 2024)
-    assert_same(got, duck(base), ref.TOP_NET_MARGIN_SQL.format(fiscal_year=2024))

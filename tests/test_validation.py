@@ -56,6 +56,11 @@ CASES = [
                                        "entityName": "E"}), False),
     (21, "companyfacts", "", False),
     (22, "somethingelse", "{}", False),
+    (23, "companyfacts", facts_doc([entry()]) + " and more", False),
+    (24, "companyfacts", facts_doc([entry()]) + "," + facts_doc([entry()]), False),
+    (25, "submissions", "{'cik': '1', 'name': 'N'}", False),
+    (26, "companyfacts", facts_doc([entry()], entityName=7), False),
+    (27, "submissions", json.dumps({"cik": "1", "name": {"short": "N"}}), False),
 ]
 
 
