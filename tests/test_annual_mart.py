@@ -52,7 +52,7 @@ def bakeries(spark):
 
 def test_screen_leaves_out_missing_metrics(bakeries):
     best = sc.screen(bakeries, "roe", industry="Bakery").orderBy("position").collect()
-    assert [r.cik for r in best] == [13, 11, 12, 14]
+    assert [r.ticker for r in best] == ["YEAST", "CRUST", "DOUGH", "GLAZE"]
     with pytest.raises(ValueError):
         sc.screen(bakeries, "flour")
 
