@@ -25,7 +25,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS, HEX = re.compile(r"AKIA[A-Z0-9]{14,}"), re.compile(r"[0-9a-f]{16,}")
 KEYWORDS = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 KINDS = ["assign", "access", "hex", "random"]
-CANDIDATE, WORD = re.compile(r"[A-Za-z0-9+/_=-]{20,}"), re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Ordinary words and identifiers: letters, with a few digits at the end at most.
+WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z_-]{2,}[0-9]{0,4}(?![A-Za-z0-9+/_=-])")
 LEAST_EVIDENCE, PER_CHARACTER = 12.0, 0.6
 #: Documents whose words train the models, at most.
 SAMPLE = 20_000

@@ -77,7 +77,7 @@ class Automaton:
         self.letters = np.zeros(256, np.int64)
         self.letters[letters] = np.arange(1, len(letters) + 1)
         self.letters[65:91] = self.letters[97:123]
-        trie = {w[:k] for w, _ in words for k in range(len(w) + 1)}
+        trie = {b""} | {w[:k] for w, _ in words for k in range(len(w) + 1)}
         loose = {w[:k] for w, _ in words if len(w) >= MISSPELLED for k in range(len(w) + 1)}
         children = {node: [c for c in letters if node + bytes([c]) in trie] for node in trie}
         stems, whole = {w for w, end in words if not end}, {w for w, end in words if end}

@@ -1,0 +1,210 @@
+"""The operators on texts against plain Python, on small tables with odd rows.
+
+All documents are made up for the test, credentials and insults included.
+"""
+
+import random
+import re
+import zlib
+from collections import defaultdict
+
+import numpy as np
+import pytest
+
+from ledgerlake.llm import packing
+from ledgerlake.llm.bpe import Encoder, tokenizer_file
+from ledgerlake.llm.contamination import find_contamination
+from ledgerlake.llm.languages import identify_languages
+from ledgerlake.llm.licenses import find_licenses
+from ledgerlake.llm.near_duplicates import near_duplicates
+from ledgerlake.llm.repeated_lines import drop_repeated_lines
+from ledgerlake.llm.secrets import find_secrets
+from ledgerlake.llm.similar_vectors import similar_vectors
+from ledgerlake.llm.token_counts import count_tokens
+from ledgerlake.llm.toxicity import Automaton, quoted, score_toxicity
+
+SCHEMA = "doc_id long, text string, n long, component string"
+WORDS = [a + b for a in ("ba", "ko", "ri", "tu", "me") for b in ("lan", "dor", "sek", "vim", "po", "qua")]
+
+
+def prose(seed: int, n: int) -> str:
+    rng = random.Random(seed)
+    return " ".join(rng.choice(WORDS) for _ in range(n))
+
+
+@pytest.fixture(scope="module")
+def texts():
+    base = prose(1, 300).split()
+    near = [" ".join(w if (i * 7 + k) % 60 else "other" for i, w in enumerate(base)) for k in range(30)]
+    return [None, "", " \n ", "one two", "ONE  two", prose(2, 4000), "x" * 5000, "é ½ ² ñ  <|endoftext|> end ",
+            "tabs\t\there 'll don't\n\n  12 34", *near, near[0], *[prose(k, 60) for k in range(10, 30)]]
+
+
+@pytest.fixture(scope="module")
+def docs(spark, texts):
+    rows = [(k, t, k, "clash") for k, t in enumerate(texts)]
+    return spark.createDataFrame([*rows, (None, "no id at all", None, None)], SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
+def test_near_duplicates_equal_brute_force(docs, texts, empty):
+    sets = []
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+    component = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                one, two = sorted((component[a], component[b]))
+                component = [one if c == two else c for c in component]
+    got = {r.doc_id: r for r in near_duplicates(docs).collect()}
+    assert [got[k].n_shingles for k in range(len(sets))] == [len(s) for s in sets]
+    assert [got[k].component_id for k in range(len(sets))] == component
+    assert len(set(component)) < len(component) - 20 and got[None].kept
+    assert near_duplicates(empty).count() == 0
+
+
+def test_repeated_passages_stay_in_their_first_place(spark, empty):
+    passage = "\n".join(prose(k, 20) for k in range(3))
+    rows = [(1, "start\n" + passage + "\nend"), (2, passage), (3, "short\nline"), (4, "short\nline"),
+            (5, None), (6, ""), (7, prose(9, 60) + "\n" + passage + "\nown"), (8, "\n".join([prose(50, 20)] * 9))]
+    out = {r.doc_id: (r.text, r.removed_lines)
+           for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[1] == (rows[0][1], 0) and out[2] == ("", 3)
+    assert out[3] == out[4] == ("short\nline", 0) and out[5] == (None, 0) and out[6] == ("", 0)
+    assert out[7] == (prose(9, 60) + "\nown", 3)
+    assert out[8][1] == 6
+    assert drop_repeated_lines(empty).count() == 0
+
+
+def test_tokens_and_packing_follow_the_tokenizer(docs, texts, empty):
+    encoder = Encoder(tokenizer_file())
+    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    got = {r.doc_id: r for r in count_tokens(docs).collect()}
+    assert [got[k].n_tokens for k in range(len(texts))] == [len(ids) for ids in want]
+    pieces, sequences = defaultdict(list), defaultdict(list)
+    for r in packing.pack_documents(docs, capacity=128).collect():
+        pieces[r.doc_id].append(r)
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for k, ids in enumerate(want):
+        ids, at = np.array([*ids, 2], "<u4"), 0
+        for r in sorted(pieces[k], key=lambda r: r.piece):
+            assert (r.start, r.ids_crc32) == (at, zlib.crc32(ids[at:at + r.length].tobytes()))
+            at += r.length
+        assert at == len(ids)
+    for parts in sequences.values():
+        end = 0
+        for offset, length in sorted(parts):
+            assert offset == end
+            end += length
+        assert end <= 128
+    assert len(sequences) <= 1.1 * sum(len(ids) + 1 for ids in want) / 128 + 1
+    assert count_tokens(empty).count() == packing.pack_documents(empty).count() == 0
+
+
+def test_contamination_equals_brute_force(spark, docs, texts, empty):
+    items = [(1, " ".join(texts[5].split()[100:130])), (2, "One, two!"), (3, None), (4, ""), (None, texts[5][-200:]),
+             (1, "one two"), (5, "ñ")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    def words(t):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
+    windows = defaultdict(set)
+    for item, text in items:
+        w = words(text)
+        for i in range(max(1, len(w) - 12) if w else 0):
+            windows[tuple(w[i:i + 13])].add(item)
+    got = {r.doc_id: r for r in find_contamination(docs, benchmark).collect()}
+    for k, text in enumerate(texts):
+        w, hit, found = words(text), set(), set()
+        for window, owners in windows.items():
+            for i in range(len(w) - len(window) + 1):
+                if tuple(w[i:i + len(window)]) == window:
+                    hit.update(range(i, i + len(window)))
+                    found |= owners
+        r = got[k]
+        assert (r.n_words, r.n_hit, r.items) == (len(w), len(hit), sorted(str(i) for i in found if i is not None))
+        assert sum(len(words(text[s.start:s.end])) for s in r.spans) == len(hit)
+    assert find_contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
+    assert find_contamination(empty, benchmark).count() == 0
+
+
+def test_secrets_by_pattern_and_by_model(spark, docs, empty):
+    rng = random.Random(3)
+    keys = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(60)]
+    rows = [(k, f'{prose(k, 80)} token = "{key}" {prose(k + 99, 30)}') for k, key in enumerate(keys)]
+    rows += [(100, "see f3a9c07b1e5d2-84b6f0a7c9e1d3-5b2 now"), (101, None), (102, "plain_identifier_of_words_only")]
+    got = {r.doc_id: r.spans for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all([s.kind for s in got[k]] == ["assign", "hex"] for k in range(60))
+    assert [s.kind for s in got[100]] == ["random"]
+    assert got[101] == got[102] == []
+    assert find_secrets(docs).count() == docs.count() and find_secrets(empty).count() == 0
+
+
+def test_licenses_differ_by_version(spark, empty):
+    rows = [(1, "Text.\nLicensed under the Apache License, Version 2.0.\nMore"), (2, None), (3, "no notice, but a license"),
+            (4, "This work is licensed under the GNU General Public License, version 2."),
+            (5, "This work is licensed under the GNU General Public License, version 3.")]
+    got = {r.doc_id: [n.license for n in r.notices]
+           for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ["Apache-2.0"], 2: [], 3: [], 4: ["GPL-2.0"], 5: ["GPL-3.0"]}
+    assert find_licenses(empty).count() == 0
+
+
+def test_languages_of_mixed_texts(spark, empty):
+    def say(lang, seed, n=40):
+        rng = random.Random(seed)
+        return " ".join(rng.choice({"x": ["kato", "miro", "tane"], "y": ["schwol", "brecht", "pflug"],
+                                    "z": ["привет", "слово"]}[lang]) for _ in range(n))
+    known = [(k, say("xyz"[k % 3], k), "xyz"[k % 3]) for k in range(60)]
+    rows = [(1, say("x", 500)), (2, say("z", 501)), (3, say("y", 502, 60) + " " + say("x", 503, 20)), (4, None), (5, "12 34!"), (6, "")]
+    out = identify_languages(spark.createDataFrame(rows, "doc_id long, text string"),
+                             spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    got = {r.doc_id: r for r in out.collect()}
+    assert [got[k].lang_pred for k in range(1, 7)] == ["x", "z", "y", "und", "und", "und"]
+    assert [s.lang for s in got[3].spans] == ["y", "x"]
+    assert rows[2][1][got[3].spans[1].start:] == say("x", 503, 20)
+    assert identify_languages(empty, spark.createDataFrame(known, "doc_id long, text string, lang string")).count() == 0
+
+
+def test_toxicity_learns_misspelled_terms(spark, empty):
+    rows = [(k, prose(k, 50) + (" you grumbler " * 2 if k % 4 == 0 else "")) for k in range(200)]
+    extra = [(300, prose(7, 40) + " grumbbler grumblr"), (301, prose(8, 40)), (302, None), (303, "")]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)] + [(1, None)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(rows + extra, "doc_id long, text string")
+    got = {r.doc_id: r for r in score_toxicity(docs, labels).collect()}
+    assert all((got[k].score >= 0.3) == (k % 4 == 0) for k in range(200))
+    assert got[300].near == 2 and got[301].near == got[302].direct == 0 and got[303].score < 0.3
+    assert score_toxicity(docs, labels.limit(0)).count() == len(rows) + len(extra)
+    assert score_toxicity(empty, labels).count() == 0
+
+
+def test_automaton_equals_edit_distance():
+    def near(a, b):
+        return any(b == a[:i] + x for i in range(len(a) + 1) for x in
+                   [a[i + 1:], *(c + a[i + s:] for c in "abcdefghijklmnopqrstuvwxyz" for s in (0, 1))])
+    automaton = Automaton(["grumbler$", "moan$"])
+    words = ["grumbler", "grumblr", "grumbbler", "grxmbler", "grumblers", "rumbler", "grmblr", "moan", "moans", "moa", "zoo"]
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+    hits, verdicts = automaton.read(data, ends - [len(w) for w in words], ends)
+    want = {i: 2 if w in ("grumbler", "moan") else 1 for i, w in enumerate(words) if w in ("grumbler", "moan") or near("grumbler", w)}
+    assert dict(zip(hits.tolist(), verdicts.tolist(), strict=True)) == want
+    assert quoted(b'they wrote "', b'" there') and not quoted(b"you are a ", b" indeed")
+
+
+def test_similar_vectors_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(60, 16))
+    points = np.concatenate([centres, centres[:30] + 0.1 * rng.normal(size=(30, 16)), centres[:5], 3 * centres[:2]])
+    rows = [(k, p.tolist()) for k, p in enumerate(points)]
+    odd = [(500, None), (501, []), (502, [0.0] * 16), (503, [float("nan")] * 16), (504, [1.0]), (505, [None] * 16), (None, [1.0] * 16)]
+    got = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")).collect()}
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert [got[k].n_links for k in range(len(points))] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+    assert all(got[k].n_links == 0 and got[k].kept for k in (500, 501, 502, 503, 504, 505, None))
+    assert got[60].component_id == 0
