@@ -240,7 +240,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = rows.where("n > 0").groupBy(*same).agg(F.min("doc").alias("class")).where("class IS NOT NULL")
     sketches = rows.select("doc", "n", "sketch").join(
         classes.select(F.col("class").alias("doc")), "doc", "left_semi")
-    involved = bounded_broadcast(_lists(sketches, threshold, SKETCH).select("doc").distinct(), BROADCAST_IDS)
+    involved = bounded_broadcast(stored(_lists(sketches, threshold, SKETCH).select("doc").distinct()), BROADCAST_IDS)
     sets = stored(texts.join(involved, "doc", "left_semi").dropDuplicates(["doc"]).mapInArrow(
         _full_sets(width), "doc long, shingles array<long>"))
     sketches = sets.select("doc", F.size("shingles").cast("long").alias("n"),
