@@ -10,31 +10,30 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     """1-based position in ``order`` for a small result (one sorted task).
 
     Use only where the input is bounded by the query itself (a limit, a
-    single industry-year, a list of distinct years).
+    list of distinct years).
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def with_bucketed_position(df: DataFrame, bucket: Column, order: list[Column],
-                           name: str = "position") -> DataFrame:
-    """1-based position in ``order`` computed per bucket plus a bucket offset.
+def with_range_position(df: DataFrame, key: Column, name: str = "position") -> DataFrame:
+    """1-based position in ascending order of ``key``, numbered in ranges side by side.
 
-    ``bucket`` must be monotone with ``order`` (every row of a smaller bucket
-    sorts before every row of a larger one), e.g. a short prefix of the leading
-    sort key. Rows are numbered within each bucket in parallel; only the
-    per-bucket counts meet in one task.
+    ``key`` is a struct of the sort keys that tells rows apart; within it NULL
+    sorts first. A bounded sample of the keys themselves, picked by hash, cuts
+    the order into about as many ranges as the session has shuffle partitions,
+    so ranges hold similar numbers of rows whatever the keys look like. Only the
+    ranges' row counts meet in one task.
     """
-    keyed = df.withColumn("_bucket", bucket)
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy(F.col("_bucket").asc_nulls_last())
-                          .rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    numbered = keyed.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    offsets = offsets.withColumnRenamed("_bucket", "_offset_bucket")
-    joined = numbered.join(offsets, numbered["_bucket"].eqNullSafe(offsets["_offset_bucket"]),
-                           "left")
-    return (joined
-            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_rank")).cast("int"))
-            .drop("_bucket", "_offset_bucket", "_rank", "_offset"))
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_key", key)
+    cuts = (keyed.select("_key").orderBy(F.xxhash64("_key"), "_key").limit(ranges)
+            .agg(F.collect_list("_key").alias("_cuts")))
+    keyed = (keyed.join(F.broadcast(cuts))
+             .withColumn("_range", F.size(F.filter("_cuts", lambda cut: cut <= F.col("_key")))).drop("_cuts"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy("_key"))
+    return (keyed.withColumn("_rank", rank).join(F.broadcast(offsets), "_range")
+            .withColumn(name, (F.col("_offset") + F.col("_rank")).cast("int"))
+            .drop("_range", "_key", "_rank", "_offset"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.ordering import with_bucketed_position, with_position
+from ledgerlake.functions.ordering import with_position, with_range_position
 from ledgerlake.operators.company import current_companies
 from ledgerlake.schemas import METRICS
 
@@ -79,8 +79,8 @@ def peer_comparison(mart: DataFrame, cik: int | None = None, fiscal_year: int |
     peers = mart.join(F.broadcast(target),
                       (mart["industry"] == target["_industry"])
                       & (mart["fiscal_year"] == target["_year"]), "inner")
-    order = [F.col("revenue").desc_nulls_last(), F.col("cik").asc()]
-    return with_position(peers, order).select(
+    key = F.struct(F.col("revenue").isNull().alias("missing"), (-F.col("revenue")).alias("revenue"), "cik")
+    return with_range_position(peers, key).select(
         "position", "cik", "ticker", "name", "fiscal_year", "revenue", "net_margin", "roe",
         "debt_to_equity")
 
@@ -88,17 +88,11 @@ def peer_comparison(mart: DataFrame, cik: int | None = None, fiscal_year: int |
 def list_companies(dim: DataFrame) -> DataFrame:
     """Current companies by ticker (byte order, NULL last), then cik.
 
-    Positions are computed per bucket, so no task holds every issuer: a
-    two-character ticker prefix, and for issuers without a ticker (often
-    most of them) a range of 100,000 ciks.
+    Positions are computed in ranges of the order, so no task holds every issuer.
     """
     rows = current_companies(dim).select("cik", "ticker", "name")
-    order = [F.col("ticker").asc_nulls_last(), F.col("cik").asc()]
-    bucket = F.struct(F.col("ticker").isNull().alias("no_ticker"),
-                      F.substring(F.col("ticker"), 1, 2).alias("prefix"),
-                      F.when(F.col("ticker").isNull(), F.floor(F.col("cik") / 100000))
-                      .alias("cik_range"))
-    return with_bucketed_position(rows, bucket, order).select("position", "cik", "ticker", "name")
+    key = F.struct(F.col("ticker").isNull().alias("missing"), "ticker", "cik")
+    return with_range_position(rows, key).select("position", "cik", "ticker", "name")
 
 
 def list_industries(mart: DataFrame) -> DataFrame:

@@ -255,8 +255,12 @@ def metric_timeseries(spark: SparkSession, base: str, cik: int | None = None,
 
 def peer_comparison(spark: SparkSession, base: str, cik: int | None = None,
                     fiscal_year: int | None = None) -> DataFrame:
-    """Peers of ``cik`` (default issuer: the one with most company-years)."""
-    mart = _mart(Tables(spark, base))
+    """Peers of ``cik`` (default issuer: the one with most company-years).
+
+    The mart is read several times, so it is computed once and written below the
+    checkpoint folder.
+    """
+    mart = _written(spark, _mart(Tables(spark, base)), "fundamentals_annual")
     if cik is not None:
         return sc.peer_comparison(mart, cik, fiscal_year)
     target = mart.join(F.broadcast(_busiest_issuer(mart)), F.col("cik") == F.col("_target"))
@@ -464,7 +468,7 @@ def check_not_null(spark: SparkSession, base: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
     """Repeated values of the four single-column keys."""
-    return qu.check_unique(quality_inputs(Tables(spark, base)))
+    return qu.check_unique(quality_inputs(Tables(spark, base), materialize=False))
 
 
 def check_grain(spark: SparkSession, base: str) -> DataFrame:
@@ -474,13 +478,13 @@ def check_grain(spark: SparkSession, base: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, base: str) -> DataFrame:
     """Concepts and current flags outside their accepted sets."""
-    q = quality_inputs(Tables(spark, base))
+    q = quality_inputs(Tables(spark, base), materialize=False)
     return qu.check_accepted_values(q.fct_financials, q.dim_company)
 
 
 def check_relationships(spark: SparkSession, base: str) -> DataFrame:
     """Fact rows whose issuer is missing from the dimension."""
-    q = quality_inputs(Tables(spark, base))
+    q = quality_inputs(Tables(spark, base), materialize=False)
     return qu.check_relationships(q.fct_financials, q.dim_company)
 
 

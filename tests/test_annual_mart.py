@@ -58,6 +58,6 @@ def test_screen_leaves_out_missing_metrics(bakeries):
 
 
 def test_peers_with_ties_and_without_the_year(bakeries):
-    assert [r.cik for r in sc.peer_comparison(bakeries, 12, 2021).orderBy("position").collect()][:2] == [11, 12]
-    assert {r.cik for r in sc.peer_comparison(bakeries, 12, 2021).collect()} >= {11, 12}
+    peers = sc.peer_comparison(bakeries, 12, 2021).orderBy("position").collect()
+    assert [(r.position, r.cik) for r in peers] == [(1, 11), (2, 12), (3, 13)]
     assert 15 not in {r.cik for r in sc.peer_comparison(bakeries, 11, 2021).collect()}

@@ -238,6 +238,16 @@ def test_list_companies_positions_across_buckets(spark):
     assert got == [(1, 2), (2, 3), (3, 4), (4, 8), (5, 1), (6, 5), (7, 7), (8, 99), (9, 250000)]
 
 
+def test_positions_of_tickers_that_begin_alike(spark):
+    from ledgerlake.functions.ordering import with_range_position
+    from pyspark.sql import functions as F
+    rows = spark.range(500).select((499 - F.col("id")).alias("cik"), F.format_string("AA%03d", F.col("id")).alias("ticker"))
+    ranked = with_range_position(rows, F.struct("ticker", "cik"))
+    assert [r.cik for r in ranked.orderBy("position").collect()] == list(range(499, -1, -1))
+    assert sorted(r.position for r in ranked.collect()) == list(range(1, 501))
+    assert with_range_position(rows.where("false"), F.struct("ticker", "cik")).count() == 0
+
+
 def test_strict_universe_names_every_unknown_ticker(spark):
     from ledgerlake.operators.universe import UnresolvedTickersError, resolve_universe
     asked = [f"NONE{k}" for k in range(60)]
