@@ -1,25 +1,24 @@
 """Streaming ingest: company-facts responses processed once each, as they arrive.
 
-Each micro-batch runs the batch ingest logic on its responses: valid
-documents of the universe, newest fetch per ``fact_id``, the filing-date
-cursor of the bronze the stream started from, and a comparison with the
-current state (the starting bronze plus everything earlier batches
-appended). Rows that differ are appended as partition ``batch_id``, with
-their ``fetched_at``; rejected documents go to a quarantine partition.
-
-The result of the stream is the appended rows reduced to the newest per
-``fact_id``, less those equal to the starting bronze, which is what one
-batch ingest over all responses returns.
+Each micro-batch takes its valid documents of the universe, the newest fetch
+per ``fact_id`` among them, and what the filing-date cursor of the starting
+bronze lets through, and appends these facts with their ``fetched_at`` as
+partition ``batch_id``; rejected documents go to a quarantine partition. A batch
+reads no earlier batch, so its work depends on its own size alone.
+
+The result of the stream is the newest fetch per ``fact_id`` over all batches,
+less the facts equal to the starting bronze. Facts that a fetch left unchanged
+are kept too: they outrank an older fetch that arrives later. So responses may
+arrive in any order, and the result is what one batch ingest over all of them
+returns.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerlake.functions.joins import null_safe_equal
 from ledgerlake.operators.bronze import apply_watermarks, filed_watermarks, scan_bronze
 from ledgerlake.operators.ingest import BRONZE_ROW, changed_against, fetched_facts, newest_fetch
 from ledgerlake.operators.universe import universe_issuers
@@ -29,16 +28,8 @@ from ledgerlake.streaming.common import (read_batches, run_to_completion, stream
                                          write_batch_partition)
 
 APPENDED_SCHEMA = T.StructType([T.StructField("fact_id", T.StringType())] + BRONZE_FACTS.fields
-                               + [T.StructField("fetched_at", T.TimestampType())])
-
-
-def _newest(rows: DataFrame) -> DataFrame:
-    """Newest row per ``fact_id``: latest fetch (starting rows have none, so any
-    appended row beats them), then latest filing, largest value, latest batch."""
-    w = Window.partitionBy("fact_id").orderBy(
-        F.col("fetched_at").desc_nulls_last(), F.col("filed").desc_nulls_last(),
-        F.col("value").desc_nulls_last(), F.col("batch_id").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+                               + [T.StructField("fetched_at", T.TimestampType()),
+                                  T.StructField("response_id", T.LongType())])
 
 
 class StreamIngest:
@@ -80,23 +71,13 @@ class StreamIngest:
     def checkpoint(self) -> str:
         return f"{self.out_dir}/_checkpoint"
 
-    def current_state(self, before: int) -> DataFrame:
-        """Newest row per ``fact_id`` over the starting bronze and batches below ``before``."""
-        earlier = read_batches(self.spark, self.facts_path, APPENDED_SCHEMA, before)
-        start = self.start_current.withColumn("fetched_at", F.lit(None).cast("timestamp"))
-        rows = start.withColumn("batch_id", F.lit(-1).cast("bigint")).unionByName(
-            earlier.select(*BRONZE_ROW, "fetched_at", "batch_id"))
-        return _newest(rows).select(*BRONZE_ROW)
-
     def process(self, responses: DataFrame, batch_id: int) -> None:
         valid, rejected = split_documents(responses, "companyfacts")
         write_batch_partition(rejected, self.quarantine_path, batch_id)
         docs = valid.join(self.issuers, valid["doc.cik"] == self.issuers["cik"], "left_semi")
         winners = newest_fetch(fetched_facts(docs))
         kept = apply_watermarks(winners, self.start_marks)
-        changed = changed_against(kept, self.current_state(batch_id))
-        write_batch_partition(changed.select(*BRONZE_ROW, "fetched_at"), self.facts_path,
-                              batch_id)
+        write_batch_partition(kept.select(*[f.name for f in APPENDED_SCHEMA]), self.facts_path, batch_id)
 
     def start_stream(self, source: str, max_files_per_trigger: int | None = None,
                      available_now: bool = True):
@@ -112,8 +93,6 @@ class StreamIngest:
         return self.result()
 
     def result(self) -> DataFrame:
-        """Appended facts reduced to the newest per ``fact_id``, less unchanged ones."""
+        """The newest fetch of every fact, less those equal to the starting bronze."""
         appended = read_batches(self.spark, self.facts_path, APPENDED_SCHEMA)
-        newest = _newest(appended).select(*BRONZE_ROW)
-        start = self.start_current
-        return newest.join(start, null_safe_equal(newest, start, BRONZE_ROW), "left_anti")
+        return changed_against(newest_fetch(appended), self.start_current).select(*BRONZE_ROW)

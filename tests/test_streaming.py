@@ -41,10 +41,10 @@ def _inputs(spark, sf):
     return base, raw, universe, bronze
 
 
-@pytest.mark.parametrize("parts", [1, 4])
-def test_stream_ingest_equals_batch(spark, scratch, parts):
+@pytest.mark.parametrize("parts, order", [(1, F.asc), (4, F.asc), (4, F.desc)])
+def test_stream_ingest_equals_batch(spark, scratch, parts, order):
     base, raw, universe, bronze = _inputs(spark, "sf0.01")
-    source = split_into_files(raw, "response_id", parts, os.path.join(scratch, "responses"))
+    source = split_into_files(raw, order("fetched_at"), parts, os.path.join(scratch, "responses"))
     job = StreamIngest(spark, bronze, universe, os.path.join(scratch, "out"))
     got = job.run(source, max_files_per_trigger=1)
     want = ig.ingest_facts(raw, universe, bronze)
