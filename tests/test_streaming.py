@@ -2,6 +2,7 @@
 and survive a stop or a failure in the middle of a batch."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -54,6 +55,33 @@ def test_stream_ingest_equals_batch(spark, scratch, parts, order):
     assert spark_rows(again) == spark_rows(want)
 
 
+def test_stream_ingest_older_fetch_arrives_last(spark, scratch):
+    # Made-up company and values for the test.
+    def response(number, day, value):
+        entry = {"end": "2024-12-31", "val": value, "accn": "0000000042-25-000001", "fy": 2024,
+                 "fp": "FY", "form": "10-K", "filed": "2025-02-01"}
+        body = {"cik": 42, "entityName": "Example", "facts": {"us-gaap": {"Assets": {
+            "label": "Assets", "description": "Assets", "units": {"USD": [entry]}}}}}
+        return spark.createDataFrame(
+            [(number, "companyfacts", "p", 200, dt.datetime(2025, 3, day), json.dumps(body))],
+            "response_id long, endpoint string, path string, status int, fetched_at timestamp, body string")
+
+    universe = spark.createDataFrame([(0, "EX", 42, "0000000042")],
+                                     "position int, ticker string, cik long, cik_padded string")
+    none = read_table(spark, sf_dir("sf0.001"), "company_facts").limit(0)
+    bronze = ig.ingest_facts(response(1, 1, 5), universe, none).drop("fact_id").withColumn(
+        "loaded_at", F.lit(CUT))
+    assert bronze.count() == 1
+    unchanged, older = response(3, 3, 5), response(2, 2, 7)
+    source = os.path.join(scratch, "responses")
+    unchanged.coalesce(1).write.parquet(source)
+    older.coalesce(1).write.mode("append").parquet(source)
+    assert ig.ingest_facts(older, universe, bronze).count() == 1
+    assert ig.ingest_facts(unchanged.union(older), universe, bronze).count() == 0
+    job = StreamIngest(spark, bronze, universe, os.path.join(scratch, "out"))
+    assert job.run(source, max_files_per_trigger=1).count() == 0
+
+
 class FailingOnce(StreamIngest):
     """Fails batch 1 after writing its facts, once: a crash inside a batch."""
 
