@@ -155,6 +155,22 @@ def test_licenses_differ_by_version(spark, empty):
     assert find_licenses(empty).count() == 0
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    gpl = (" * This program is free software: you can redistribute it and/or modify\n"
+           " * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted\n\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice\n")
+    mpl = "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy"
+    rows = [(1, gpl), (2, gpl.replace("version 3", "version 2")), (3, gpl.replace("General", "Lesser General")), (4, bsd),
+            (5, bsd + "3. The name may not be used to endorse or\npromote products"), (6, mpl),
+            (7, "All rights of the reader.\nSoftware mit einer freien License")]
+    got = {r.doc_id: [n.license for n in r.notices]
+           for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ["GPL-3.0"], 2: ["GPL-2.0"], 3: ["LGPL-3.0"], 4: ["BSD-2-Clause"], 5: ["BSD-3-Clause"],
+                   6: ["MPL-2.0"], 7: []}
+
+
 def test_languages_of_mixed_texts(spark, empty):
     def say(lang, seed, n=40):
         rng = random.Random(seed)
