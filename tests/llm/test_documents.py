@@ -171,6 +171,14 @@ def test_license_notices_wrapped_over_lines(spark):
                    6: ["MPL-2.0"], 7: []}
 
 
+def test_license_notices_in_long_lines(spark):
+    wordings = {"Apache-2.0": "Licensed under the Apache License, Version 2.0", "MIT": "Released under the MIT License",
+                "proprietary": "All rights reserved", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0"}
+    text = prose(5, 20_000) + "".join(f" {w}. {prose(k, n)}" for n in (3, 5_000) for k, w in enumerate(wordings.values()))
+    notices = find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().notices
+    assert [(n.license, text[n.start:n.end], n.differences) for n in notices] == [(k, w, 0) for k, w in wordings.items()] * 2
+
+
 def test_languages_of_mixed_texts(spark, empty):
     def say(lang, seed, n=40):
         rng = random.Random(seed)
