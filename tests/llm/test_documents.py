@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ledgerlake.llm import packing
+from ledgerlake.llm import packing, secrets
 from ledgerlake.llm.bpe import Encoder, tokenizer_file
 from ledgerlake.llm.contamination import find_contamination
 from ledgerlake.llm.languages import identify_languages
@@ -145,6 +145,16 @@ def test_secrets_by_pattern_and_by_model(spark, docs, empty):
     assert find_secrets(docs).count() == docs.count() and find_secrets(empty).count() == 0
 
 
+def test_random_secrets_where_few_documents_have_any(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "SAMPLE", 20)
+    rng = random.Random(4)
+    rows = [(k, prose(k, 40)) for k in range(2000)]
+    rows += [(k, f'token = "{rng.randbytes(20).hex()}"') for k in range(2000, 2015)]
+    rows += [(3000, "see f3a9c07b1e5d2-84b6f0a7c9e1d3-5b2 now")]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [s.kind for s in found.where("doc_id = 3000").first().spans] == ["random"]
+
+
 def test_licenses_differ_by_version(spark, empty):
     rows = [(1, "Text.\nLicensed under the Apache License, Version 2.0.\nMore"), (2, None), (3, "no notice, but a license"),
             (4, "This work is licensed under the GNU General Public License, version 2."),
