@@ -20,6 +20,13 @@ from ledgerlake.llm.scratch import stored
 
 #: A passage has at least so many words; shorter repeats, such as headings, are left alone.
 LEAST_WORDS = 50
+#: Chinese and Japanese characters.
+_EAST = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9D}\x{20000}-\x{3FFFF}"
+#: Thai, Lao, Burmese and Khmer characters.
+_SOUTH_EAST = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+#: Words stand between spaces. In scripts without spaces, a Chinese or Japanese
+#: character counts as one, and so do five characters of the others, about a word's length.
+WORD = rf"[^\s{_EAST}{_SOUTH_EAST}]+|[{_EAST}][\p{{P}}\x{{3000}}]*|[{_SOUTH_EAST}]{{1,5}}"
 
 
 def _named(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -84,9 +91,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         least: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without later copies of repeated passages, and how many ``removed_lines`` each lost.
 
-    A passage is a run of whole lines with at least ``least`` words. The copy in
-    the document with the smallest id stays, in one document the first. All
-    columns stay as they are but the text (and a former ``removed_lines``).
+    A passage is a run of whole lines with at least ``least`` words, as ``WORD``
+    counts them. The copy in the document with the smallest id stays, in one
+    document the first. All columns stay as they are but the text (and a former
+    ``removed_lines``).
     NULL and empty texts and texts without copies are unchanged; a text of
     copies alone becomes empty. Rows equal in id and text are one document and
     lose the same lines; a NULL id is the smallest.
@@ -95,7 +103,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = (docs.where(F.length(text_col) > 0)
              .select(print_of.alias("doc"), F.posexplode(F.split(text_col, "\n", -1)).alias("line", "text"))
              .select("doc", "line", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"),
-                     F.regexp_count("text", F.lit(r"\S+")).alias("words")))
+                     F.regexp_count("text", F.lit(WORD)).alias("words")))
     lost = later_copies(lines, least).groupBy("doc").agg(F.collect_list("line").alias("_lost"))
     # The lines are split below the join: inside the lambda they would be split once for each line.
     whole = docs.withColumn("_doc", print_of).withColumn("_lines", F.split(text_col, "\n", -1)).drop(text_col)

@@ -82,6 +82,16 @@ def test_repeated_passages_stay_in_their_first_place(spark, empty):
     assert drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_in_scripts_without_spaces(spark):
+    rng = random.Random(6)
+    chinese, japanese, thai = ("".join(chr(rng.randrange(*span)) for _ in range(1000))
+                               for span in ((0x4E00, 0x9FA0), (0x3041, 0x3097), (0x0E01, 0x0E2F)))
+    rows = [(n * 10 + k, f"{n} {k}\n{text}") for n in range(2) for k, text in enumerate((chinese, japanese, thai, chinese[:20], thai[:60]))]
+    got = {r.doc_id: r.removed_lines
+           for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 10: 1, 11: 1, 12: 1, 13: 0, 14: 0}
+
+
 def test_tokens_and_packing_follow_the_tokenizer(docs, texts, empty):
     encoder = Encoder(tokenizer_file())
     want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
