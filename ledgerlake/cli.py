@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerlake.plans import jobs
+from ledgerlake.plans import analyses, jobs
 from ledgerlake.plans.build import QualityGateError
 from ledgerlake.plans.ingest import BronzePaths, run_ingest, with_landed
 from ledgerlake.session import configure
@@ -24,8 +24,9 @@ from ledgerlake.session import configure
 
 def available_queries() -> dict:
     """Job functions of (spark, tables folder) by name."""
-    return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-            if not name.startswith("_") and fn.__module__ == jobs.__name__
+    return {name: fn for module in (jobs, analyses)
+            for name, fn in inspect.getmembers(module, inspect.isfunction)
+            if not name.startswith("_") and fn.__module__ == module.__name__
             and list(inspect.signature(fn).parameters)[:2] == ["spark", "base"]}
 
 

@@ -13,8 +13,11 @@ from ledgerlake.functions.keys import company_key
 VALID_FROM = dt.date(1900, 1, 1)
 
 
-def dim_company(staged_submissions: DataFrame) -> DataFrame:
-    """One open-ended current version per issuer, keyed by MD5 of cik and valid_from."""
+def dim_company(staged_submissions: DataFrame, *also: str) -> DataFrame:
+    """One open-ended current version per issuer, keyed by MD5 of cik and valid_from.
+
+    ``also`` names columns of the staged rows to keep at the end.
+    """
     valid_from = F.lit(VALID_FROM)
     return staged_submissions.select(
         company_key(F.col("cik"), valid_from).alias("company_key"),
@@ -27,7 +30,7 @@ def dim_company(staged_submissions: DataFrame) -> DataFrame:
         F.col("state_of_incorporation").alias("state"),
         valid_from.alias("valid_from"),
         F.lit(None).cast("date").alias("valid_to"),
-        F.lit(True).alias("is_current"))
+        F.lit(True).alias("is_current"), *also)
 
 
 def current_companies(dim: DataFrame) -> DataFrame:

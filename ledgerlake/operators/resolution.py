@@ -78,3 +78,27 @@ def restated_values(normalized: DataFrame, authoritative: DataFrame) -> DataFram
         *GRAIN, F.col("value").alias("original_value"),
         F.col("accession_number").alias("original_accn"), "final_value", "final_accn",
         (F.col("final_value") - F.col("value")).alias("change"))
+
+
+def restatement_history(normalized: DataFrame) -> DataFrame:
+    """Every value a grain had over successive filings, numbered in filing order.
+
+    The candidates of a grain share the unit and period of its authoritative value
+    (NULLs equal). Each filing counts once, with its preferred candidate, so repeated
+    loads and synonym tags add no versions. ``change`` is the difference from the
+    version before, NULL for the first. All steps group by the grain or finer, so one
+    shuffle serves them.
+    """
+    period = F.struct("unit", "period_start", "period_end")
+    dated = (normalized.where(F.col("fiscal_year").isNotNull() & F.col("fiscal_period").isNotNull())
+             .repartition(*GRAIN))
+    preferred = Window.partitionBy(*GRAIN).orderBy(*authority_order())
+    same = (dated.withColumn("_period", F.first(period).over(preferred))
+            .where(period.eqNullSafe(F.col("_period"))))
+    filing = Window.partitionBy(*GRAIN, "accession_number").orderBy(*authority_order())
+    versions = same.withColumn("_rn", F.row_number().over(filing)).where("_rn = 1")
+    in_order = Window.partitionBy(*GRAIN).orderBy(F.col("filed_date").asc_nulls_first(),
+                                                  F.col("accession_number").asc())
+    return versions.select(
+        *GRAIN, F.row_number().over(in_order).alias("version"), "accession_number", "filed_date",
+        "form", "unit", "value", (F.col("value") - F.lag("value").over(in_order)).alias("change"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import first_list_entry, numeric_cik
 
 
-def stage_facts(current_facts: DataFrame) -> DataFrame:
+def stage_facts(current_facts: DataFrame, *also: str) -> DataFrame:
     """Rename and type current bronze facts; no row is dropped.
 
     ``current_facts`` is the output of ``scan_bronze`` (or any frame with the
-    bronze columns).
+    bronze columns). ``also`` names further columns to keep at the end.
     """
     return current_facts.select(
         F.col("cik").cast("bigint").alias("cik"),
@@ -24,11 +24,12 @@ def stage_facts(current_facts: DataFrame) -> DataFrame:
         F.col("accn").alias("accession_number"),
         F.col("start").cast("date").alias("period_start"),
         F.col("end").cast("date").alias("period_end"),
-        F.col("filed").cast("date").alias("filed_date"))
+        F.col("filed").cast("date").alias("filed_date"), *also)
 
 
-def current_submissions(submissions: DataFrame) -> DataFrame:
-    """Newest submissions row per issuer, issuer ids compared as numbers.
+def current_submissions(submissions: DataFrame, *per: str) -> DataFrame:
+    """Newest submissions row per issuer (and per value of the columns ``per``),
+    issuer ids compared as numbers.
 
     Latest ``loaded_at`` wins; ties go to the greater name, then the greater
     ticker list, NULLs last. Output ``cik`` is numeric. Each issuer has one row
@@ -37,22 +38,25 @@ def current_submissions(submissions: DataFrame) -> DataFrame:
     keyed = submissions.withColumn("cik", numeric_cik(F.col("cik")))
     if "loaded_at" not in keyed.columns:
         keyed = keyed.withColumn("loaded_at", F.lit(None).cast("timestamp"))
-    w = Window.partitionBy("cik").orderBy(F.col("loaded_at").desc_nulls_last(),
-                                          F.col("name").desc_nulls_last(),
-                                          F.col("tickers").desc_nulls_last())
+    w = Window.partitionBy("cik", *per).orderBy(F.col("loaded_at").desc_nulls_last(),
+                                                F.col("name").desc_nulls_last(),
+                                                F.col("tickers").desc_nulls_last())
     return keyed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def stage_submissions(submissions: DataFrame) -> DataFrame:
-    """One current row per issuer with its primary ticker and exchange."""
-    cur = current_submissions(submissions)
+def stage_submissions(submissions: DataFrame, *per: str) -> DataFrame:
+    """One current row per issuer with its primary ticker and exchange.
+
+    With ``per``, one row per issuer and value of those columns, which are kept.
+    """
+    cur = current_submissions(submissions, *per)
     return cur.select(
         "cik",
         F.col("name").alias("company_name"),
         first_list_entry(F.col("tickers")).alias("primary_ticker"),
         first_list_entry(F.col("exchanges")).alias("primary_exchange"),
         "tickers", "exchanges", "sic", "sic_description", "state_of_incorporation",
-        "fiscal_year_end")
+        "fiscal_year_end", *per)
 
 
 def stage_ticker_map(ticker_map: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """One ingest run: documents and a universe request to bronze tables.
 
-Steps: resolve the run's universe (and store it), quarantine rejected
-documents, append new or changed facts to bronze facts partitioned by
+Steps: resolve the run's universe (and store it), quarantine the rejected
+documents of every kind, append new or changed facts to bronze facts partitioned by
 ``fy``, upsert the universe issuers' submissions, replace the ticker
 directory, and report the rows landed per table. Facts and submissions
 carry ``loaded_at``, so the current state of bronze is always the newest
@@ -25,8 +25,10 @@ from ledgerlake.operators.universe import (resolve_universe, restrict_submission
                                            save_universe)
 from ledgerlake.schemas import FACT_COLUMNS
 from ledgerlake.sinks.bronze import (append_bucketed_facts, append_partitioned, append_rows,
-                                     conform_tickers, replace_table, report_rejects)
-from ledgerlake.sources.documents import split_documents
+                                     conform_facts, conform_submissions, conform_tickers,
+                                     replace_table, report_rejects)
+from ledgerlake.sources.documents import (flatten_company_facts, read_submissions,
+                                          read_ticker_map, rejected_documents)
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,45 @@ def with_landed(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
     return table if landed is None else table.unionByName(landed.select(*table.columns))
 
 
+def quarantine_documents(spark: SparkSession, responses: DataFrame, path: str) -> int:
+    """Keep the rejected documents of every endpoint at ``path``, each once over all runs.
+
+    Returns how many were added.
+    """
+    rejected = rejected_documents(responses)
+    known = landed_rows(spark, path)
+    if known is not None:
+        rejected = rejected.join(known.select("response_id"), "response_id", "left_anti")
+    return append_rows(rejected, path)
+
+
+def unfit_rows(responses: DataFrame) -> DataFrame:
+    """How many rows of valid documents lack a required field of their bronze table.
+
+    One row per table: ``table_name, rows, unfit``.
+    """
+    tables = {"company_facts": conform_facts(flatten_company_facts(responses)),
+              "submissions": conform_submissions(read_submissions(responses)),
+              "ticker_map": conform_tickers(read_ticker_map(responses))}
+    counts = [fit.select(F.lit(0).alias("unfit")).unionByName(unfit.select(F.lit(1).alias("unfit")))
+              .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("unfit"), F.lit(0)).alias("unfit"))
+              .select(F.lit(name).alias("table_name"), "rows", "unfit")
+              for name, (fit, unfit) in tables.items()]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def next_load_time(*tables: DataFrame) -> dt.datetime:
+    """The time to stamp a load with: now, or just after the latest load where that is later.
+
+    The newest landed row of a fact counts, so a load must never look older than the
+    rows it replaces, whatever the machine's clock says.
+    """
+    latest = [t.agg(F.unix_micros(F.max("loaded_at"))).first()[0] for t in tables]
+    now = dt.datetime.now(dt.timezone.utc)
+    return max([now, *[dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=us + 1)
+                       for us in latest if us is not None]])
+
+
 def run_ingest(spark: SparkSession, responses: DataFrame, requests: DataFrame,
                ticker_map: DataFrame, bronze_facts: DataFrame, bronze_submissions: DataFrame,
                paths: BronzePaths, run_id: int, loaded_at: dt.datetime | None = None,
@@ -87,18 +128,14 @@ def run_ingest(spark: SparkSession, responses: DataFrame, requests: DataFrame,
     facts, to the bucketed catalog table ``facts_table`` when given. The
     universe is resolved non-strictly by default: unknown tickers are skipped.
     """
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or next_load_time(bronze_facts, bronze_submissions)
     stamp = F.lit(loaded_at).cast("timestamp")
 
     universe = resolve_universe(requests, ticker_map, run_id, strict=strict)
     save_universe(universe, paths.universe(run_id))
     universe = spark.read.parquet(paths.universe(run_id))
 
-    _valid, rejected = split_documents(responses, "companyfacts")
-    quarantined = landed_rows(spark, paths.quarantine)
-    if quarantined is not None:
-        rejected = rejected.join(quarantined.select("response_id"), "response_id", "left_anti").select(*rejected.columns)
-    rejected.write.mode("append").parquet(paths.quarantine)
+    quarantine_documents(spark, responses, paths.quarantine)
 
     facts = ingest_facts(responses, universe, bronze_facts).select(*FACT_COLUMNS)
     stamped = facts.withColumn("loaded_at", stamp)
@@ -108,9 +145,9 @@ def run_ingest(spark: SparkSession, responses: DataFrame, requests: DataFrame,
         landed_facts = append_partitioned(stamped, paths.facts)
 
     fetched = restrict_submissions_to_universe(fetched_submissions(responses), universe)
-    subs = submissions_to_append(bronze_submissions, fetched)
-    subs = subs.withColumn("cik", F.col("cik").cast("string")).withColumn("loaded_at", stamp)
-    landed_subs = append_rows(subs, paths.submissions)
+    subs, rejects = conform_submissions(submissions_to_append(bronze_submissions, fetched))
+    report_rejects(rejects, "submissions")
+    landed_subs = append_rows(subs.withColumn("loaded_at", stamp), paths.submissions)
 
     tickers, rejects = conform_tickers(ticker_map)
     report_rejects(rejects, "ticker directory")

@@ -28,6 +28,8 @@ from ledgerlake.operators.company import dim_company
 from ledgerlake.operators.resolution import authoritative_facts, restated_values
 from ledgerlake.plans import build as bd
 from ledgerlake.plans import fundamentals as fu
+from ledgerlake.plans import ingest as ing
+from ledgerlake.schemas import FACT_COLUMNS
 from ledgerlake.session import scratch_path
 from ledgerlake.sinks import bronze as sk
 from ledgerlake.sources import documents as dc
@@ -367,12 +369,22 @@ def replace_ticker_map(spark: SparkSession, base: str, target: str | None = None
     return spark.read.parquet(target)
 
 
-def upsert_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Bronze facts after merging every valid fetched company-facts document."""
+def upsert_facts(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merge every valid fetched company-facts document into bronze; bronze afterwards.
+
+    Only facts that differ from the current state are appended, to the table at
+    ``target`` (default: a new one below the checkpoint folder), which counts as part
+    of bronze. So a second run with the same target appends nothing.
+    """
     t = Tables(spark, base)
+    target = target or scratch_path(spark, "bronze-facts")
+    bronze = ing.with_landed(spark, t.company_facts, target)
     valid, _rejected = dc.split_documents(t.raw_responses, "companyfacts")
-    return ig.merged_facts(t.company_facts, dc.flatten_valid_company_facts(
-        valid, extra=("fetched_at",)))
+    fetched = dc.flatten_valid_company_facts(valid, extra=("fetched_at",))
+    stamp = F.lit(ing.next_load_time(bronze)).cast("timestamp")
+    changed = ig.facts_to_append(bronze, fetched).select(*FACT_COLUMNS, stamp.alias("loaded_at"))
+    sk.append_partitioned(changed, target)
+    return br.scan_bronze(ing.with_landed(spark, t.company_facts, target)).select(*ig.BRONZE_ROW)
 
 
 def upsert_submissions(spark: SparkSession, base: str) -> DataFrame:
@@ -390,7 +402,7 @@ def incremental_facts(spark: SparkSession, base: str, scope: str = "issuer") ->
 
 # Universe and ingest -----------------------------------------------------
 
-def _run(t: Tables, run_id):
+def _run(t: Tables, run_id: int | None):
     return run_id if run_id is not None else un.latest_run(t.universe_requests)
 
 
@@ -415,11 +427,28 @@ def restrict_to_universe(spark: SparkSession, base: str, run_id: int | None = No
     return un.restrict_to_universe(t.company_facts, universe)
 
 
-def ingest_bronze(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
-    """The facts one ingest run of ``run_id`` (default: the latest request) appends."""
+def ingest_bronze(spark: SparkSession, base: str, run_id: int | None = None,
+                  lake: str | None = None) -> DataFrame:
+    """Run the whole ingest of ``run_id`` (default: the latest request); the facts it appended.
+
+    Quarantine, appended facts, changed submissions, the ticker directory and the
+    report of rows landed are kept below ``lake`` (default: a new folder below the
+    checkpoint folder). What earlier runs landed there counts as part of bronze, so a
+    second run appends no facts.
+    """
     t = Tables(spark, base)
-    universe = un.resolve_universe(t.universe_requests, t.ticker_map, _run(t, run_id), False)
-    return ig.ingest_facts(t.raw_responses, universe, t.company_facts)
+    paths = ing.BronzePaths(lake or scratch_path(spark, "lake"))
+    facts = ing.with_landed(spark, t.company_facts, paths.facts)
+    submissions = ing.with_landed(spark, t.submissions, paths.submissions)
+    if run_id is None:
+        latest = t.universe_requests.select(un.latest_run(t.universe_requests)).first()
+        run_id = latest[0] if latest else 0
+    loaded_at = ing.next_load_time(facts, submissions)
+    ing.run_ingest(spark, t.raw_responses, t.universe_requests, t.ticker_map, facts, submissions,
+                   paths, run_id, loaded_at)
+    landed = ing.with_landed(spark, t.company_facts.limit(0), paths.facts)
+    run = landed.where(F.col("loaded_at") == F.lit(loaded_at))
+    return br.with_fact_id(run).select(*ig.BRONZE_ROW)
 
 
 # Prices, quality, profiling ----------------------------------------------
@@ -537,10 +566,10 @@ def tag_coverage_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_ingest(spark: SparkSession, base: str, run_id: int | None = None,
                   out_dir: str | None = None) -> DataFrame:
-    """Stream the response table through the ingest and return the landed facts.
+    """Stream the response table into bronze and return the facts that changed there.
 
     Runs until every available response is processed (``availableNow``);
-    state and output live in ``out_dir`` (default: below the checkpoint
+    state and appended facts live in ``out_dir`` (default: below the checkpoint
     folder), so running again with the same ``out_dir`` resumes.
     """
     t = Tables(spark, base)

@@ -14,12 +14,17 @@ S, L, I, D, DT, TS, B = (T.StringType(), T.LongType(), T.IntegerType(), T.Double
                          T.DateType(), T.TimestampType(), T.BooleanType())
 
 
+# A value of a document that keeps its JSON type. Required texts are read this way, since
+# the reader would turn a number or a list into text; so are optional values of other
+# types, since a mistyped one must not reject the document.
+V = T.VariantType()
+
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
 # One reported value inside a company-facts or company-concept document.
-FACT_ENTRY = _struct(("val", D), ("accn", S), ("start", S), ("end", S), ("fy", I),
+FACT_ENTRY = _struct(("val", D), ("accn", V), ("start", S), ("end", S), ("fy", V),
                      ("fp", S), ("form", S), ("filed", S), ("frame", S))
 UNITS = T.MapType(S, T.ArrayType(FACT_ENTRY))
 TAG = _struct(("label", S), ("description", S), ("units", UNITS))
@@ -28,18 +33,16 @@ COMPANY_FACTS_DOC = _struct(("cik", L), ("entityName", S),
                             ("facts", T.MapType(S, T.MapType(S, TAG))))
 COMPANY_CONCEPT_DOC = _struct(("cik", L), ("taxonomy", S), ("tag", S), ("label", S),
                               ("description", S), ("entityName", S), ("units", UNITS))
-FRAME_ENTRY = _struct(("accn", S), ("cik", L), ("entityName", S), ("start", S),
+FRAME_ENTRY = _struct(("accn", V), ("cik", L), ("entityName", V), ("start", S),
                       ("end", S), ("val", D))
 FRAME_DOC = _struct(("taxonomy", S), ("tag", S), ("ccp", S), ("uom", S), ("label", S),
-                    ("description", S), ("pts", I), ("data", T.ArrayType(FRAME_ENTRY)))
-RECENT_FILINGS = _struct(("accessionNumber", T.ArrayType(S)), ("form", T.ArrayType(S)),
-                         ("filingDate", T.ArrayType(S)), ("primaryDocument", T.ArrayType(S)),
-                         ("primaryDocDescription", T.ArrayType(S)))
-SUBMISSIONS_DOC = _struct(("cik", S), ("name", S), ("tickers", T.ArrayType(S)),
-                          ("exchanges", T.ArrayType(S)), ("sic", S), ("sicDescription", S),
+                    ("description", S), ("pts", V), ("data", T.ArrayType(FRAME_ENTRY)))
+RECENT_FILINGS = _struct(("accessionNumber", V), ("form", V), ("filingDate", T.ArrayType(S)),
+                         ("primaryDocument", V), ("primaryDocDescription", V))
+SUBMISSIONS_DOC = _struct(("cik", S), ("name", S), ("tickers", V), ("exchanges", V), ("sic", S), ("sicDescription", S),
                           ("stateOfIncorporation", S), ("fiscalYearEnd", S),
                           ("filings", _struct(("recent", RECENT_FILINGS))))
-TICKER_ENTRY = _struct(("cik_str", L), ("ticker", S), ("title", S))
+TICKER_ENTRY = _struct(("cik_str", L), ("ticker", V), ("title", V))
 TICKER_DOC = T.MapType(S, TICKER_ENTRY)
 
 # Typed nested row of a company-facts document as exposed to users: dates typed.

@@ -12,7 +12,6 @@ from __future__ import annotations
 import warnings
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -115,21 +114,25 @@ def append_rows(batch: DataFrame, path: str) -> int:
     return _append(batch, path)
 
 
-def _append(batch: DataFrame, path: str, partition_by: str | None = None) -> int:
-    """Append non-empty ``batch``; it is persisted so the emptiness test and the
-    write evaluate its plan once."""
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table with at least one file stands at ``path``."""
     try:
-        if batch.isEmpty():
-            return 0
-        obs = Observation("appended")
-        writer = batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-        return int(obs.get["rows"])
-    finally:
-        batch.unpersist()
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def _append(batch: DataFrame, path: str, partition_by: str | None = None) -> int:
+    """Append ``batch``; a new table is only made when the batch has a row."""
+    if not table_exists(batch.sparkSession, path) and batch.isEmpty():
+        return 0
+    obs = Observation("appended")
+    writer = batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return int(obs.get["rows"])
 
 
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:
@@ -163,17 +166,12 @@ def append_bucketed_facts(spark: SparkSession, batch: DataFrame, table: str,
     """
     from ledgerlake.schemas import FACT_IDENTITY
 
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if batch.isEmpty():
-            return 0
-        obs = Observation("appended")
-        writer = (batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
-                  .format("parquet").bucketBy(buckets, *FACT_IDENTITY)
-                  .sortBy(*FACT_IDENTITY))
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.saveAsTable(table)
-        return int(obs.get["rows"])
-    finally:
-        batch.unpersist()
+    if not spark.catalog.tableExists(table) and batch.isEmpty():
+        return 0
+    obs = Observation("appended")
+    writer = (batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+              .format("parquet").bucketBy(buckets, *FACT_IDENTITY).sortBy(*FACT_IDENTITY))
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.saveAsTable(table)
+    return int(obs.get["rows"])

@@ -243,3 +243,23 @@ SELECT response_id, ccp, tag, cik, accn, frame_value,
        CASE WHEN matches > 0 THEN fact_value END AS fact_value,
        CASE WHEN matches = 0 THEN 'missing' ELSE 'differs' END AS status
 FROM matched WHERE matches = 0 OR NOT coalesce(equal, FALSE)"""
+
+UNFETCHED_FILINGS_SQL = _VALID_SUBMISSIONS + """,
+arrays AS (
+  SELECT response_id, TRY_CAST(trim(j->>'cik') AS BIGINT) AS cik,
+         coalesce(CAST(j->'filings'->'recent'->'accessionNumber' AS VARCHAR[]), []) AS a,
+         coalesce(CAST(j->'filings'->'recent'->'form' AS VARCHAR[]), []) AS f,
+         coalesce(CAST(j->'filings'->'recent'->'filingDate' AS VARCHAR[]), []) AS d,
+         coalesce(CAST(j->'filings'->'recent'->'primaryDocument' AS VARCHAR[]), []) AS p
+  FROM valid),
+positions AS (SELECT *, unnest(range(len(a))) AS pos FROM arrays),
+listed AS (
+  SELECT p.*, a[pos + 1] AS accn, f[pos + 1] AS form, row_number() OVER (
+    PARTITION BY p.cik, a[pos + 1]
+    ORDER BY r.fetched_at DESC NULLS LAST, p.response_id DESC, pos) AS rn
+  FROM positions p JOIN raw_responses r ON r.response_id = p.response_id
+  WHERE a[pos + 1] IS NOT NULL)
+SELECT cik, accn AS accession_number, form, CAST(d[pos + 1] AS DATE) AS filing_date,
+       p[pos + 1] AS primary_document
+FROM listed WHERE rn = 1 AND accn NOT IN (SELECT accn FROM company_facts)
+  AND (form IS NULL OR form IN (SELECT form FROM company_facts WHERE form IS NOT NULL))"""

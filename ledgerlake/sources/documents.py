@@ -68,8 +68,18 @@ def _first_reason(*pairs: tuple[Column, str]) -> Column:
     return expr
 
 
+def _not_text(value: Column) -> Column:
+    """Whether a required text is missing, NULL or of another JSON type."""
+    return value.isNull() | (F.schema_of_variant(value) != "STRING")
+
+
+def _as(value: Column, type_name: str) -> Column:
+    """A value kept with its JSON type as ``type_name``, NULL where it has another."""
+    return F.try_variant_get(value, "$", type_name)
+
+
 def _entry_problem(e: Column) -> Column:
-    return (e.isNull() | e["val"].isNull() | e["accn"].isNull() | _bad_date(e["start"])
+    return (e.isNull() | e["val"].isNull() | _not_text(e["accn"]) | _bad_date(e["start"])
             | _bad_date(e["end"]) | _bad_date(e["filed"]))
 
 
@@ -102,7 +112,7 @@ def _companyconcept_reason(doc: Column) -> Column:
 
 def _frames_reason(doc: Column) -> Column:
     def entry_bad(e):
-        return (e.isNull() | e["accn"].isNull() | e["cik"].isNull() | e["entityName"].isNull()
+        return (e.isNull() | _not_text(e["accn"]) | e["cik"].isNull() | _not_text(e["entityName"])
                 | e["val"].isNull() | _bad_date(e["start"]) | _bad_date(e["end"]))
     return _first_reason(
         (doc.isNull() | doc[CORRUPT].isNotNull(), "malformed or mistyped JSON"),
@@ -125,7 +135,7 @@ def _submissions_reason(doc: Column) -> Column:
 
 def _company_tickers_reason(doc: Column) -> Column:
     def entry_bad(k, e):
-        return e.isNull() | e["cik_str"].isNull() | e["ticker"].isNull() | e["title"].isNull()
+        return e.isNull() | e["cik_str"].isNull() | _not_text(e["ticker"]) | _not_text(e["title"])
     return _first_reason(
         (doc.isNull(), "malformed or mistyped JSON"),
         (F.size(F.map_filter(doc, entry_bad)) > 0, "missing cik_str, ticker or title"))
@@ -142,7 +152,7 @@ _REASONS = {
 
 # Required text fields at the top of a document.
 _TEXT_FIELDS = {"companyfacts": ["entityName"], "frames": ["taxonomy", "tag", "ccp", "uom"],
-                "companyconcept": ["taxonomy", "tag", "entityName"], "submissions": ["name"]}
+                "companyconcept": ["taxonomy", "tag", "entityName"], "submissions": ["cik", "name"]}
 
 
 def _whole_body(body: Column) -> Column:
@@ -174,14 +184,15 @@ def _parse_once(rows: DataFrame, keep: list[str], parsed: dict[str, Column]) ->
     return rows.select(*keep, F.inline(F.array(packed)))
 
 
-def validate_documents(responses: DataFrame) -> DataFrame:
+def validate_documents(responses: DataFrame, *also: str) -> DataFrame:
     """Verdict for every status-200 response: ``response_id, endpoint, valid, reason``.
 
     One pass over the table: each row is parsed only with its own endpoint's
-    schema. An unknown endpoint is rejected.
+    schema. An unknown endpoint is rejected. ``also`` names columns of the response
+    to keep at the end.
     """
     ok = responses.where(F.col("status") == 200)
-    parsed = _parse_once(ok, ["response_id", "endpoint"], {
+    parsed = _parse_once(ok, ["response_id", "endpoint", *also], {
         f"_doc_{ep}": F.when(F.col("endpoint") == ep, parse_body(F.col("body"), ep))
         for ep in _REASONS} | {"_whole": _whole_body(F.col("body"))})
     reason = F.lit("unknown endpoint")
@@ -190,7 +201,16 @@ def validate_documents(responses: DataFrame) -> DataFrame:
                         F.coalesce(check(F.col(f"_doc_{endpoint}")),
                                    _body_reason(F.col("_whole"), endpoint))).otherwise(reason)
     return parsed.select("response_id", "endpoint", reason.isNull().alias("valid"),
-                         reason.alias("reason"))
+                         reason.alias("reason"), *also)
+
+
+REJECTED_COLUMNS = ["response_id", "endpoint", "path", "fetched_at", "reason", "body"]
+
+
+def rejected_documents(responses: DataFrame) -> DataFrame:
+    """Rejected status-200 responses of every endpoint, with their reason and body."""
+    verdicts = validate_documents(responses, "path", "fetched_at", "body")
+    return verdicts.where(~F.col("valid")).select(*REJECTED_COLUMNS)
 
 
 def checked_documents(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -207,8 +227,7 @@ def split_documents(responses: DataFrame, endpoint: str) -> tuple[DataFrame, Dat
     """(valid documents with ``doc``, rejected rows with their reason and body)."""
     checked = checked_documents(responses, endpoint)
     valid = checked.where(F.col("reason").isNull()).drop("reason", "body")
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        "response_id", "endpoint", "path", "fetched_at", "reason", "body")
+    rejected = checked.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
     return valid, rejected
 
 
@@ -250,9 +269,9 @@ def documents_from_files(spark: SparkSession, path: str, endpoint: str) -> DataF
 # Readers ------------------------------------------------------------------
 
 def _typed_entry(e: Column) -> Column:
-    return F.struct(e["val"].alias("val"), e["accn"].alias("accn"),
+    return F.struct(e["val"].alias("val"), _as(e["accn"], "string").alias("accn"),
                     to_date(e["start"]).alias("start"), to_date(e["end"]).alias("end"),
-                    e["fy"].alias("fy"), e["fp"].alias("fp"), e["form"].alias("form"),
+                    _as(e["fy"], "int").alias("fy"), e["fp"].alias("fp"), e["form"].alias("form"),
                     to_date(e["filed"]).alias("filed"), e["frame"].alias("frame"))
 
 
@@ -281,9 +300,9 @@ def _flat_entries(df: DataFrame, keep: list[str]) -> DataFrame:
     """``entries`` (array of raw entries) to one row per entry in the fact shape."""
     rows = df.select(*keep, F.explode("entries").alias("e"))
     return rows.select(
-        *keep, F.col("e.val").alias("value"), F.col("e.fy").alias("fy"),
+        *keep, F.col("e.val").alias("value"), _as(F.col("e.fy"), "int").alias("fy"),
         F.col("e.fp").alias("fp"), F.col("e.form").alias("form"),
-        F.col("e.frame").alias("frame"), F.col("e.accn").alias("accn"),
+        F.col("e.frame").alias("frame"), _as(F.col("e.accn"), "string").alias("accn"),
         to_date(F.col("e.start")).alias("start"), to_date(F.col("e.end")).alias("end"),
         to_date(F.col("e.filed")).alias("filed"))
 
@@ -343,9 +362,9 @@ def frame_rows(responses: DataFrame, tag: str | None = None, ccp: str | None = N
     return rows.select(
         "response_id", F.col("doc.taxonomy").alias("taxonomy"), F.col("doc.tag").alias("tag"),
         F.col("doc.ccp").alias("ccp"), F.col("doc.uom").alias("uom"),
-        F.col("doc.label").alias("label"), F.col("doc.pts").alias("pts"),
-        F.col("e.accn").alias("accn"), F.col("e.cik").alias("cik"),
-        F.col("e.entityName").alias("entity_name"), to_date(F.col("e.start")).alias("start"),
+        F.col("doc.label").alias("label"), _as(F.col("doc.pts"), "int").alias("pts"),
+        _as(F.col("e.accn"), "string").alias("accn"), F.col("e.cik").alias("cik"),
+        _as(F.col("e.entityName"), "string").alias("entity_name"), to_date(F.col("e.start")).alias("start"),
         to_date(F.col("e.end")).alias("end"), F.col("e.val").alias("val"), "position")
 
 
@@ -359,8 +378,9 @@ def read_frames(responses: DataFrame, tag: str | None = None, ccp: str | None =
     return frame_rows(responses, tag, ccp, uom, taxonomy).drop("position")
 
 
-def _list(col: Column) -> Column:
-    return F.coalesce(col, F.array().cast("array<string>"))
+def _list(value: Column) -> Column:
+    """An optional list of texts; absent, NULL or mistyped ones become empty."""
+    return F.coalesce(_as(value, "array<string>"), F.array().cast("array<string>"))
 
 
 def read_submissions_docs(responses: DataFrame) -> DataFrame:
@@ -389,24 +409,27 @@ def join_listing_lists(submissions: DataFrame) -> DataFrame:
                               join_list(F.col("exchanges")).alias("exchanges"))
 
 
-def recent_filings(responses: DataFrame) -> DataFrame:
-    """One row per position of the five parallel filing arrays, padded with NULLs."""
+def recent_filings(responses: DataFrame, *also: str) -> DataFrame:
+    """One row per position of the five parallel filing arrays, padded with NULLs.
+
+    ``also`` names columns of the response to keep at the end.
+    """
     docs = read_submissions_docs(responses)
     recent = F.col("doc.filings.recent")
     zipped = F.arrays_zip(
         _list(recent["accessionNumber"]).alias("accession_number"),
         _list(recent["form"]).alias("form"),
-        _list(recent["filingDate"]).alias("filing_date"),
+        F.coalesce(recent["filingDate"], F.array().cast("array<string>")).alias("filing_date"),
         _list(recent["primaryDocument"]).alias("primary_document"),
         _list(recent["primaryDocDescription"]).alias("primary_doc_description"))
-    rows = docs.select("response_id", numeric_cik(F.col("doc.cik")).alias("cik"),
+    rows = docs.select("response_id", numeric_cik(F.col("doc.cik")).alias("cik"), *also,
                        F.posexplode(zipped).alias("position", "f"))
     return rows.select(
         "response_id", "cik", F.col("position").cast("int").alias("position"),
         F.col("f.accession_number").alias("accession_number"), F.col("f.form").alias("form"),
         to_date(F.col("f.filing_date")).alias("filing_date"),
         F.col("f.primary_document").alias("primary_document"),
-        F.col("f.primary_doc_description").alias("primary_doc_description"))
+        F.col("f.primary_doc_description").alias("primary_doc_description"), *also)
 
 
 def read_ticker_map(responses: DataFrame) -> DataFrame:
@@ -415,5 +438,5 @@ def read_ticker_map(responses: DataFrame) -> DataFrame:
     rows = docs.select("response_id", F.explode("doc").alias("entry_key", "e"))
     return rows.select("response_id", "entry_key",
                        F.col("entry_key").try_cast("bigint").alias("position"),
-                       F.col("e.cik_str").alias("cik"), F.col("e.ticker").alias("ticker"),
-                       F.col("e.title").alias("title"))
+                       F.col("e.cik_str").alias("cik"), _as(F.col("e.ticker"), "string").alias("ticker"),
+                       _as(F.col("e.title"), "string").alias("title"))

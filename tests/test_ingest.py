@@ -229,3 +229,54 @@ def test_universe_matches_sql(spark, sf):
     assert_same(jobs.resolve_universe(spark, base), con, ref.RESOLVE_UNIVERSE_SQL)
     assert_same(jobs.restrict_to_universe(spark, base), con, ref.RESTRICT_TO_UNIVERSE_SQL)
     assert_same(jobs.ingest_bronze(spark, base), con, ref.INGEST_BRONZE_SQL)
+
+
+def _rows_at(spark, path):
+    from ledgerlake.plans.ingest import landed_rows
+    landed = landed_rows(spark, path)
+    return 0 if landed is None else landed.count()
+
+
+@pytest.fixture
+def outdated(spark, scratch):
+    """The given tables with a bronze from before most facts were fetched."""
+    base = os.path.join(scratch, "tables")
+    for name in ("raw_responses", "universe_requests", "ticker_map", "submissions"):
+        read_table(spark, sf_dir("sf0.01"), name).write.parquet(f"{base}/{name}.parquet")
+    facts = read_table(spark, sf_dir("sf0.01"), "company_facts")
+    facts.where("cik % 2 = 0 AND filed < '2020-01-01'").write.parquet(f"{base}/company_facts.parquet")
+    return base
+
+
+def test_registered_writes_land_once(spark, scratch, outdated):
+    lake, merged = os.path.join(scratch, "lake"), os.path.join(scratch, "merged")
+    first = jobs.ingest_bronze(spark, outdated, lake=lake)
+    landed = first.count()
+    assert landed == _rows_at(spark, f"{lake}/company_facts") > 0
+    assert _rows_at(spark, f"{lake}/quarantine") > 0 and _rows_at(spark, f"{lake}/ticker_map") > 0
+    assert jobs.ingest_bronze(spark, outdated, lake=lake).count() == 0
+    assert _rows_at(spark, f"{lake}/company_facts") == landed
+
+    state = spark_rows(jobs.upsert_facts(spark, outdated, merged))
+    appended = _rows_at(spark, merged)
+    assert spark_rows(jobs.upsert_facts(spark, outdated, merged)) == state
+    assert _rows_at(spark, merged) == appended > 0
+
+
+def test_streamed_facts_reach_bronze_once(spark, scratch, outdated):
+    from ledgerlake.plans.ingest import with_landed
+    out = os.path.join(scratch, "stream")
+    streamed = spark_rows(jobs.stream_ingest(spark, outdated, out_dir=out))
+    assert streamed == spark_rows(jobs.ingest_bronze(spark, outdated)) != []
+    path = f"{out}/bronze/company_facts"
+    landed = _rows_at(spark, path)
+    bronze = br.scan_bronze(with_landed(spark, read_table(spark, outdated, "company_facts"), path))
+    assert set(streamed) <= set(spark_rows(bronze.drop("loaded_at")))
+
+    # The last batch is run again, as after a stop between its writes and its commit.
+    t = jobs.Tables(spark, outdated)
+    universe = un.resolve_universe(t.universe_requests, t.ticker_map, un.latest_run(t.universe_requests), False)
+    from ledgerlake.streaming.ingest import StreamIngest
+    StreamIngest(spark, t.company_facts, universe, out).process(t.raw_responses, 0)
+    assert _rows_at(spark, path) == landed
+    assert spark_rows(jobs.stream_ingest(spark, outdated, out_dir=out)) == streamed
