@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    contamination, languages, licenses, near_duplicates, packing, repeated_lines, secrets, similar_vectors, token_counts, toxicity)
+    contamination, divergence, languages, licenses, near_duplicates, packing, personal_data, repeated_lines, secrets,
+    similar_vectors, token_counts, toxicity, whitening)
 from ledgerlake.sources.tables import read_table
 
 
@@ -56,20 +57,22 @@ def language_of_documents(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
 
 
+def _listed(spans: F.Column) -> F.Column:
+    """Spans as ``kind:start:end``, joined with commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def secrets_in_documents(spark: SparkSession, base: str) -> DataFrame:
     """Credentials in every document: counts by pattern, and where all of them stand."""
     found = secrets.find_secrets(read_table(spark, base, "documents"))
 
-    def listed(spans: F.Column) -> F.Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     def count(kind: str) -> F.Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
 
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"),
-                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
-                        listed(F.col("spans")).alias("spans"))
+                        F.sha2(_listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+                        _listed(F.col("spans")).alias("spans"))
 
 
 def similar_embeddings(spark: SparkSession, base: str) -> DataFrame:
@@ -85,3 +88,25 @@ def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFram
 def licenses_of_documents(spark: SparkSession, base: str) -> DataFrame:
     """License notices in every document, and where they stand."""
     return licenses.find_licenses(read_table(spark, base, "documents"))
+
+
+def divergence_of_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.source_divergence(read_table(spark, base, "documents"))
+
+
+def personal_data_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: counts by strict pattern, and where all of it stands."""
+    found = personal_data.find_personal_data(read_table(spark, base, "documents"))
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(_listed(strict), 256).alias("base_sha256"),
+                        _listed(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding on the eight strongest directions of all, each scaled to variance one."""
+    return whitening.whiten(read_table(spark, base, "embeddings"))
