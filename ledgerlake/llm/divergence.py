@@ -86,15 +86,18 @@ def merged_price(one: tuple, two: tuple) -> tuple[int, int]:
 
 
 def _price_pairs(table: pa.Table) -> pa.Table:
-    """The part of every two sources' divergence that stems from one slice of a language's terms."""
+    """The part of every two sources' divergence that stems from one slice of a language's terms.
+
+    Every source of the language has an entry with id -1, which says that it exists.
+    """
     columns = {c: table.column(c).to_numpy() for c in ("place", "id", "n", "total", "vocabulary")}
     order = np.lexsort((columns["id"], columns["place"]))
     place, ids, n, total, vocabulary = (columns[c][order] for c in ("place", "id", "n", "total", "vocabulary"))
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
     groups = []
     for begin, end in zip(first, np.append(first[1:], len(place)), strict=True):
-        p = frequency(np.append(n[begin:end], 0), int(total[begin]), int(vocabulary[begin]))
-        groups.append((ids[begin:end], p[:-1], p[-1]))
+        p = frequency(n[begin:end], int(total[begin]), int(vocabulary[begin]))
+        groups.append((ids[begin + 1:end], p[1:], p[0]))
     rows = [(place[first[i]], place[first[j]], *merged_price(groups[i], groups[j]))
             for i in range(len(groups)) for j in range(i)]
     a, b, value, seen = np.array(rows, np.int64).reshape(-1, 4).T
@@ -146,9 +149,12 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
 
     entries = counts.join(sources, ["lang", "source"])
     slices = counts.count() // SLICE + 1
-    priced = (entries.select("lang", F.pmod(F.xxhash64("id"), F.lit(slices)).alias("slice"), "id", "n", "place",
-                             "total", "vocabulary")
-              .groupBy("lang", "slice").applyInArrow(_keyed(_price_pairs), "lang string, a long, b long, value long, seen long")
+    columns = ["lang", "slice", "id", "n", "place", "total", "vocabulary"]
+    present = sources.where("vocabulary > 0").select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("slice"),
+        F.lit(-1).cast("long").alias("id"), F.lit(0).cast("long").alias("n"))
+    priced = (entries.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices))).select(*columns)
+              .unionByName(present.select(*columns)).groupBy("lang", "slice").applyInArrow(_keyed(_price_pairs), "lang string, a long, b long, value long, seen long")
               .groupBy("lang", "a", "b").agg(F.sum("value").alias("value"), F.sum("seen").alias("seen")))
     one = sources.select("lang", F.col("place").alias("a"), F.col("source").alias("source_a"),
                          F.col("total").alias("total_a"), "vocabulary")
