@@ -16,6 +16,8 @@ import numpy as np
 #: A chunk holds no more than the space before it; where white space follows a space, the split is slower.
 _MORE_SPACE, _SPLIT = re.compile(r" \s"), re.compile(r" (?=\S)")
 CACHED = 600_000
+#: Chunks encoded as one text, and how the vocabulary writes a space.
+JOINED, SPACE = 500, "\u0120"
 
 
 def chunks(text: str) -> list[str]:
@@ -39,11 +41,33 @@ class Encoder:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
         self.chunks: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[n for token, n in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """The ids of every chunk with the space before it, many chunks to a text.
+
+        The only tokens that begin with a space are the first ones of the chunks. Chunks
+        that hold further spaces are encoded one by one.
+        """
+        spaced = [c for c in chunks if " " in c]
+        spaced = dict(zip(spaced, self._encode([" " + c for c in spaced]), strict=True))
+        plain = [c for c in chunks if " " not in c] if spaced else chunks
+        found = []
+        for ids in self._encode([" " + " ".join(plain[i:i + JOINED]) for i in range(0, len(plain), JOINED)]):
+            first = np.flatnonzero(self.after_space[np.frombuffer(ids, "<u4")]) * 4
+            edges = [*first.tolist(), len(ids)]
+            found += [ids[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        if not spaced:
+            return found
+        following = iter(found)
+        return [spaced[c] if c in spaced else next(following) for c in chunks]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text; NULL counts as empty."""
         split = []
@@ -56,7 +80,7 @@ class Encoder:
             self.chunks = {}
         known = self.chunks
         new = [c for c in {c for parts in split if parts for c in parts[1:]} if c not in known]
-        known.update(zip(new, self._encode([" " + c for c in new]), strict=True))
+        known.update(zip(new, self._encode_chunks(new), strict=True))
         firsts = self._encode([parts[0] if parts else text or "" for parts, text in zip(split, texts, strict=True)])
         return [first + b"".join(map(known.__getitem__, parts[1:])) if parts else first
                 for first, parts in zip(firsts, split, strict=True)]

@@ -1,6 +1,6 @@
 """Passages of evaluation benchmarks inside training documents, found with an FM-index.
 
-Every Arrow batch of documents is a shard with an index of its own: the words
+Every few megabytes of documents are a shard with an index of its own: the words
 become a sequence of symbols, its suffixes are sorted by prefix doubling, and
 the last column of the sorted rotations is kept in a wavelet tree that counts a
 symbol's occurrences up to any place. All benchmark windows are searched at
@@ -8,8 +8,9 @@ once, backwards, one word a step; sampled suffix positions then tell where they
 occur. Words that no benchmark uses can't be part of a window, so only runs of
 known words as long as the shortest window are indexed.
 
-Benchmarks are read in blocks of ``BLOCK_CHARS`` characters, so a task holds one
-block's windows at a time whatever their number.
+Benchmarks are read in blocks of ``BLOCK_CHARS`` characters. One block's pass over the
+documents ends before the next begins, so tasks and the driver hold one or two blocks
+at a time whatever their number.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import find_words, list_array, spread, text_buffer, word_codes
+from ledgerlake.llm.scratch import stored
+from ledgerlake.llm.words import find_words, list_array, portions, spread, text_buffer, word_codes
 
 #: Words are runs of ASCII letters, digits and anything beyond ASCII.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -154,7 +156,7 @@ def _covered(size: int, first: np.ndarray, end: np.ndarray) -> np.ndarray:
 def _find(windows: Windows, last: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = word_codes(SEPARATORS)
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, "text")):
             data, offsets = text_buffer(batch.column("text"))
             words, begins, ends, bounds = find_words(data, offsets, codes)
             at, window = _occurrences(words, bounds, windows)
@@ -235,11 +237,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                         F.expr(f"cast(array() AS {SPANS})").alias("hits"),
                         F.expr("cast(array() AS array<string>)").alias("items"))
     kind = found.schema["row"].dataType.simpleString()
-    blocks = list(_blocks(benchmark, item_col, item_text_col, width))
-    for k, windows in enumerate(blocks):
-        last = k == len(blocks) - 1
-        found = found.mapInArrow(_find(windows, last), f"row {kind}, hits {SPANS}, items array<string>, " + (
-            f"n_words long, n_hit long, spans {SPANS}" if last else "text string"))
+    blocks = _blocks(benchmark, item_col, item_text_col, width)
+    windows = next(blocks)
+    while windows:
+        following = next(blocks, None)
+        found = found.mapInArrow(_find(windows, not following), f"row {kind}, hits {SPANS}, items array<string>, " + (
+            "text string" if following else f"n_words long, n_hit long, spans {SPANS}"))
+        found, windows = stored(found) if following else found, following
     return found.select(F.col("row").alias(id_col), "n_words", "n_hit", "items", "spans")
 
 

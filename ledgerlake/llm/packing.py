@@ -10,7 +10,7 @@ runs in rounds over all sequences at once:
    sweep needs only the number of rows of each size, ``capacity`` numbers at
    most, however many documents there are.
 3. Pieces and gaps are joined by size and rank, and gaps shrink. Pieces that
-   found no gap open as many new sequences as their tokens fill.
+   found no gap open half as many new sequences as their tokens fill.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from ledgerlake.llm.scratch import stored
 
 #: Texts encoded together.
 ROWS = 500
+#: The share of all sequences that is opened without waiting for gaps.
+REST = 0.0005
 
 
 def _cut(definition: bytes, capacity: int, end_id: int, keep_ids: bool):
@@ -100,10 +102,17 @@ def sweep(lengths: dict[int, int], gaps: dict[int, int], taken: dict[int, int]
 
 
 def openers(lengths: dict[int, int], taken: dict[int, int], capacity: int) -> list[tuple[int, int, int]]:
-    """Ranges (length, first rank, pieces) that open sequences: as many as the pieces left fill, longest first."""
+    """Ranges (length, first rank, pieces) that open sequences, longest first.
+
+    Half as many open as the pieces left would fill, so that shorter pieces find gaps
+    before they open sequences of their own; longer ones than half a sequence always
+    open one. The last ``REST`` of all sequences open at once, which bounds the rounds.
+    """
     left = {length: n - taken[length] for length, n in lengths.items() if n > taken[length]}
-    wanted = max(-(-sum(length * n for length, n in left.items()) // capacity),
-                 sum(n for length, n in left.items() if 2 * length > capacity))
+    filled = -(-sum(length * n for length, n in left.items()) // capacity)
+    if filled > REST * sum(length * n for length, n in lengths.items()) / capacity:
+        filled = -(-filled // 2)
+    wanted = max(filled, sum(n for length, n in left.items() if 2 * length > capacity))
     ranges = []
     for length in sorted(left, reverse=True):
         if pieces := min(left[length], wanted):
@@ -170,5 +179,5 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         f"doc {kind}, piece int, start long, length int, ids_crc32 long" + ", ids array<int>" * keep_ids)
         .withColumn("id", F.monotonically_increasing_id()))
     return (pieces.join(place(pieces.select("id", "length"), capacity), "id")
-            .select(F.col("doc").alias(id_col), "piece", "start", "length", "ids_crc32", "sequence_id",
-                    F.col("offset").cast("long").alias("offset"), *["ids"] * keep_ids))
+            .select(F.col("doc").alias(id_col), "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32",
+                    "sequence_id", F.col("offset").cast("long").alias("offset"), *["ids"] * keep_ids))

@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ledgerlake.llm import packing, secrets
+from ledgerlake.llm import contamination, packing, secrets
 from ledgerlake.llm.bpe import Encoder, tokenizer_file
 from ledgerlake.llm.contamination import find_contamination
 from ledgerlake.llm.languages import identify_languages
@@ -252,3 +252,33 @@ def test_similar_vectors_equal_brute_force(spark):
     assert [got[k].n_links for k in range(len(points))] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
     assert all(got[k].n_links == 0 and got[k].kept for k in (500, 501, 502, 503, 504, 505, None))
     assert got[60].component_id == 0
+
+
+def best_fit(lengths, capacity):
+    """How many sequences best-fit decreasing needs, piece by piece."""
+    free, opened = [], 0
+    for length in sorted(lengths, reverse=True):
+        at = next((i for i, gap in enumerate(free) if gap >= length), None)
+        gap = capacity if at is None else free.pop(at)
+        opened += at is None
+        free = sorted([*free, gap - length])
+    return opened
+
+
+def test_packing_needs_hardly_more_than_best_fit(spark):
+    rng = random.Random(3)
+    lengths = [min(int(rng.lognormvariate(3.3, 1)) + 1, 128) for _ in range(3000)]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "id long, length int")
+    placed = packing.place(pieces, 128)
+    assert placed.count() == len(lengths)
+    assert placed.select("sequence_id").distinct().count() <= 1.003 * best_fit(lengths, 128) + 1
+
+
+def test_contamination_by_blocks_of_items(spark, docs, texts, monkeypatch):
+    """Several blocks of items find what one block finds."""
+    items = [(k, " ".join((t or "").split()[k:k + 40])) for k, t in enumerate(texts)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(map(tuple, find_contamination(docs, benchmark).collect()), key=str)
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", 2000)
+    assert sorted(map(tuple, find_contamination(docs, benchmark).collect()), key=str) == whole
+    assert any(row[2] for row in whole)
