@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.operators import currencies as cu
 from ledgerlake.operators import history as hi
+from ledgerlake.operators import loads as lo
 from ledgerlake.operators import mapping_evidence as me
 from ledgerlake.operators import peers as pe
 from ledgerlake.operators import quarters as qt
@@ -15,6 +17,7 @@ from ledgerlake.operators import resolution as rs
 from ledgerlake.operators import unfetched as uf
 from ledgerlake.operators import valuation as va
 from ledgerlake.operators.concepts import normalize_concepts
+from ledgerlake.plans import first_run as fr
 from ledgerlake.plans import fundamentals as fu
 from ledgerlake.plans import ingest as ing
 from ledgerlake.plans.jobs import Tables
@@ -103,3 +106,30 @@ def unfetched_filings(spark: SparkSession, base: str, requests: str | None = Non
     wanted, made = uf.ingest_requests(missing), ing.landed_rows(spark, path)
     append_rows(wanted if made is None else wanted.join(made, ["request_key", "cik"], "left_anti"), path)
     return missing
+
+
+def facts_in_usd(spark: SparkSession, base: str) -> DataFrame:
+    """The fact table in US dollars: flows at their period's mean rate, balances at the closing rate."""
+    t = Tables(spark, base)
+    return cu.facts_in_usd(fu.fact_table(t.company_facts, t.submissions, t.concept_map), t.exchange_rates)
+
+
+def industry_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Annual dollar totals of industries, industry groups and the market, with like-for-like growth."""
+    return cu.industry_totals(facts_in_usd(spark, base), fu.company_dimension(Tables(spark, base).submissions))
+
+
+def load_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Loads of bronze facts with unusual volume, issuer counts or missing values."""
+    return lo.load_anomalies(Tables(spark, base).company_facts)
+
+
+def first_run(spark: SparkSession, base: str, lake: str | None = None, run_id: int | None = None,
+              fail_on_error: bool = False) -> DataFrame:
+    """Build an empty installation from the fetched documents; its annual mart.
+
+    Everything is stored below ``lake`` (default: the checkpoint folder).
+    """
+    t = Tables(spark, base)
+    return fr.first_run(spark, t.raw_responses, t.universe_requests, t.ticker_map, t.concept_map,
+                        lake or scratch_path(spark, "first-run"), run_id, fail_on_error)

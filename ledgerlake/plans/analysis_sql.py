@@ -171,3 +171,58 @@ SELECT e.*, (SELECT count(*) FROM (SELECT DISTINCT cik, accn FROM unmapped u
              WHERE NOT EXISTS (SELECT 1 FROM normalized n WHERE n.cik = f.cik
                AND n.accession_number = f.accn AND n.standard_concept = e.standard_concept)) AS gaps
 FROM evidence e"""
+
+_IN_USD = _AUTHORITATIVE + """,
+daily AS (SELECT currency, rate_date, max(usd) AS usd FROM exchange_rates WHERE usd > 0 GROUP BY ALL),
+in_usd AS (
+  SELECT cik, fiscal_year, fiscal_period, standard_concept, unit, value, CASE
+    WHEN unit = 'USD' THEN 1
+    WHEN period_start IS NULL THEN (SELECT max_by(usd, rate_date) FROM daily
+                                    WHERE currency = unit AND rate_date <= period_end)
+    ELSE (SELECT avg(usd) FROM daily WHERE currency = unit AND rate_date BETWEEN period_start AND period_end)
+    END AS rate
+  FROM authoritative)"""
+
+FACTS_IN_USD_SQL = "WITH" + _IN_USD + " SELECT *, value * rate AS value_usd FROM in_usd"
+
+INDUSTRY_TOTALS_SQL = "WITH" + _IN_USD + "," + _DIM + """,
+years AS (
+  SELECT u.cik, fiscal_year, d.sic,
+         sum(CASE WHEN standard_concept = 'revenue' THEN value * rate END) AS revenue,
+         sum(CASE WHEN standard_concept = 'net_income' THEN value * rate END) AS net_income,
+         sum(CASE WHEN standard_concept = 'total_assets' THEN value * rate END) AS total_assets
+  FROM in_usd u LEFT JOIN dim d ON d.cik = u.cik
+  WHERE fiscal_period = 'FY' AND value * rate IS NOT NULL GROUP BY ALL),
+grouped AS (
+  SELECT 0 AS digits, '' AS code, * FROM years
+  UNION ALL SELECT 2, left(sic, 2), * FROM years WHERE sic <> ''
+  UNION ALL SELECT 4, sic, * FROM years WHERE sic <> '')
+SELECT g.fiscal_year, g.digits, g.code AS sic, count(*) AS issuers, sum(g.revenue) AS revenue,
+       sum(g.net_income) AS net_income, sum(g.total_assets) AS total_assets,
+       CASE WHEN sum(b.revenue) FILTER (g.revenue IS NOT NULL) > 0
+            THEN sum(g.revenue) FILTER (b.revenue IS NOT NULL)
+                 / sum(b.revenue) FILTER (g.revenue IS NOT NULL) - 1 END AS revenue_growth
+FROM grouped g LEFT JOIN years b ON b.cik = g.cik AND b.fiscal_year = g.fiscal_year - 1
+GROUP BY g.fiscal_year, g.digits, g.code"""
+
+LOAD_ANOMALIES_SQL = """
+WITH loads AS (
+  SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, count(*) AS n, count(DISTINCT cik) AS issuers,
+         count(*) - count(fy) AS fy, count(*) - count(fp) AS fp, count(*) - count(form) AS form,
+         count(*) - count(frame) AS frame, count(*) - count("start") AS s, count(*) - count("end") AS e,
+         count(*) - count(filed) AS filed
+  FROM company_facts GROUP BY 1),
+monitored AS (
+  SELECT load_date, unnest(['rows', 'issuers', 'null.fy', 'null.fp', 'null.form', 'null.frame', 'null.start',
+                            'null.end', 'null.filed']) AS monitor,
+         unnest([CAST(n AS DOUBLE), issuers, fy / n, fp / n, form / n, frame / n, s / n, e / n, filed / n]) AS value
+  FROM loads),
+compared AS (
+  SELECT *, count(*) OVER w AS seen, avg(value) OVER w AS mean, stddev_samp(value) OVER w AS deviation,
+         min(value) OVER w < max(value) OVER w AS varied
+  FROM monitored
+  WINDOW w AS (PARTITION BY monitor ORDER BY load_date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING))
+SELECT load_date, monitor, value, CASE WHEN seen >= 7 THEN mean END AS expected,
+       CASE WHEN seen >= 7 AND varied THEN (value - mean) / deviation END AS score,
+       coalesce(seen >= 7 AND varied AND abs((value - mean) / deviation) > 3, FALSE) AS anomalous
+FROM compared"""

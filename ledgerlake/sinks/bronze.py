@@ -29,30 +29,33 @@ def _missing_required(required: list[str]) -> F.Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
 
 
-def _conform(rows: DataFrame, schema: T.StructType, required: list[str]):
-    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def _conform(rows: DataFrame, schema: T.StructType, required: list[str], also: tuple[str, ...] = ()):
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *also)
     bad = _missing_required(required)
     return typed.where(~bad), typed.where(bad)
 
 
-def conform_facts(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows in the bronze facts schema with required fields set, rows lacking them)."""
-    return _conform(flat, S.BRONZE_FACTS, S.BRONZE_FACTS_REQUIRED)
+def conform_facts(flat: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
+    """(rows in the bronze facts schema with required fields set, rows lacking them).
+
+    ``also`` names columns to keep at the end, here and in the functions below.
+    """
+    return _conform(flat, S.BRONZE_FACTS, S.BRONZE_FACTS_REQUIRED, also)
 
 
-def conform_submissions(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def conform_submissions(submissions: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
     """Submissions rows (lists joined with ',') in the bronze schema, and the rejects."""
     rows = submissions
     if isinstance(submissions.schema["tickers"].dataType, T.ArrayType):
         rows = submissions.withColumn("tickers", join_list(F.col("tickers"))).withColumn(
             "exchanges", join_list(F.col("exchanges")))
-    return _conform(rows, S.BRONZE_SUBMISSIONS, S.BRONZE_SUBMISSIONS_REQUIRED)
+    return _conform(rows, S.BRONZE_SUBMISSIONS, S.BRONZE_SUBMISSIONS_REQUIRED, also)
 
 
-def conform_tickers(tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def conform_tickers(tickers: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
     """Ticker rows (``cik`` from ``cik_str`` when present) in the bronze schema."""
     rows = tickers.withColumnRenamed("cik_str", "cik") if "cik_str" in tickers.columns else tickers
-    return _conform(rows, S.BRONZE_TICKERS, S.BRONZE_TICKERS_REQUIRED)
+    return _conform(rows, S.BRONZE_TICKERS, S.BRONZE_TICKERS_REQUIRED, also)
 
 
 def report_rejects(rejects: DataFrame, what: str) -> int:

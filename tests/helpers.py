@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["company_facts", "submissions", "ticker_map", "concept_map", "universe_requests",
-          "daily_prices", "raw_responses"]
+          "daily_prices", "raw_responses", "exchange_rates"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -31,6 +31,8 @@ STATED = {
     "peer_percentiles": sql.PEER_PERCENTILES_SQL,
     "tag_mapping_evidence": sql.TAG_MAPPING_EVIDENCE_SQL,
     "unfetched_filings": UNFETCHED_FILINGS_SQL,
+    "industry_totals": sql.INDUSTRY_TOTALS_SQL,
+    "load_anomalies": sql.LOAD_ANOMALIES_SQL,
 }
 
 
@@ -219,3 +221,45 @@ def test_filings_are_requested_once(spark, scratch):
     analyses.unfetched_filings(spark, sf_dir("sf0.01"), path)
     made = spark.read.parquet(path)
     assert made.count() == missing > 0 and made.where("path IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_facts_in_usd_equal_sql(spark, tables):
+    """Mean rates often lie halfway between two rounded values, so they are compared by distance."""
+    base = sf_dir(tables)
+    want = {r[:4]: r[4:] for r in duck(base).execute(sql.FACTS_IN_USD_SQL).fetchall()}
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in analyses.facts_in_usd(spark, base).collect()}
+    assert got.keys() == want.keys()
+    assert any(r[0] != "USD" and r[2] for r in want.values())
+    for key, (unit, *numbers) in want.items():
+        assert got[key][0] == unit and got[key][1:] == pytest.approx(tuple(numbers), rel=1e-12), key
+
+
+def test_rates_of_flows_and_balances(spark):
+    from ledgerlake.operators.currencies import facts_in_usd
+    rates = spark.createDataFrame([("EUR", D(2023, 1, 2), 1.0), ("EUR", D(2023, 1, 3), 2.0), ("EUR", D(2023, 1, 3), 1.5),
+                                   ("EUR", D(2023, 1, 6), 6.0), ("EUR", D(2023, 1, 5), 0.0), ("EUR", D(2023, 1, 4), None)],
+                                  "currency string, rate_date date, usd double")
+    cases = [("EUR", None, D(2023, 1, 5), 2.0), ("EUR", None, D(2023, 1, 1), None), ("EUR", None, D(2030, 1, 1), 6.0),
+             ("EUR", D(2023, 1, 3), D(2023, 1, 6), 4.0), ("EUR", D(2022, 1, 1), D(2023, 1, 2), 1.0),
+             ("EUR", D(2023, 1, 4), D(2023, 1, 5), None), ("EUR", D(2024, 1, 4), D(2024, 1, 5), None),
+             ("shares", None, D(2023, 1, 5), None), ("USD", None, None, 1.0), ("EUR", None, None, None)]
+    facts = spark.createDataFrame(
+        [(i, 2023, "FY", "revenue", unit, 10.0, start, end) for i, (unit, start, end, _) in enumerate(cases)],
+        "cik long, fiscal_year int, fiscal_period string, standard_concept string, unit string, value double, "
+        "period_start date, period_end date")
+    got = {r.cik: (r.rate, r.value_usd) for r in facts_in_usd(facts, rates).collect()}
+    assert got == {i: (c[3], None if c[3] is None else 10 * c[3]) for i, c in enumerate(cases)}
+
+
+def test_first_run_twice(spark, scratch):
+    from ledgerlake.plans import jobs
+    from ledgerlake.sources.tables import read_table
+    base = sf_dir("sf0.1")
+    first = sorted(map(str, analyses.first_run(spark, base, scratch).collect()))
+    assert first == sorted(map(str, analyses.first_run(spark, base, scratch).collect())) != []
+    tables = {r.table_name: r.rows_landed for r in spark.read.parquet(f"{scratch}/rows_landed").collect()}
+    assert tables["ticker_map"] == read_table(spark, base, "ticker_map").count()
+    facts = spark.read.parquet(f"{scratch}/company_facts")
+    assert tables["company_facts"] == facts.count() == jobs.br.fact_identity(facts).count()
+    assert spark.read.parquet(f"{scratch}/marts/quality_report").count() > 0
