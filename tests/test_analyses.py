@@ -232,7 +232,9 @@ def test_facts_in_usd_equal_sql(spark, tables):
     assert got.keys() == want.keys()
     assert any(r[0] != "USD" and r[2] for r in want.values())
     for key, (unit, *numbers) in want.items():
-        assert got[key][0] == unit and got[key][1:] == pytest.approx(tuple(numbers), rel=1e-12), key
+        assert got[key][0] == unit
+        for mine, number in zip(got[key][1:], numbers, strict=True):
+            assert mine is None if number is None else mine == pytest.approx(number, rel=1e-12), key
 
 
 def test_rates_of_flows_and_balances(spark):
