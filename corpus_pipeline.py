@@ -3,7 +3,11 @@
 Toxic documents go, repeated passages and near-duplicates are left once,
 benchmark passages are cut out, and what remains is packed into sequences. Each
 stage is a function of (spark, documents, folder of tables); all but the last
-return documents with the same columns.
+return documents with the same columns, further ones and clashing names included.
+
+Documents with a NULL or empty text stay, and so does a clean document that stands
+there several times with the same id. Decisions are made by id, so a document without
+one is never dropped or cut. An empty table gives an empty corpus.
 """
 
 from __future__ import annotations
@@ -27,6 +31,13 @@ TOXIC = 0.3
 BROADCAST_ROWS = 1_000_000
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` whose id isn't among the rejected; rows without an id stay."""
     return docs.join(bounded_broadcast(stored(rejected.select("doc_id")), BROADCAST_ROWS), "doc_id", "left_anti"
@@ -35,11 +46,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def _with_text(docs: DataFrame, text: F.Column, changed: F.Column) -> DataFrame:
     """``docs`` with new texts and their lengths; a document left without any text goes."""
-    docs = docs.withColumn("_changed", changed).withColumn("text", F.when(changed, text).otherwise(F.col("text")))
-    docs = docs.where(~F.col("_changed") | (F.trim("text") != ""))
+    flag = _free_name(docs, "_changed")
+    docs = docs.withColumn(flag, changed).withColumn("text", F.when(changed, text).otherwise(F.col("text")))
+    docs = docs.where(~F.col(flag) | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        docs = docs.withColumn("n_chars", F.when(F.col("_changed"), length).otherwise(F.col("n_chars")))
+        docs = docs.withColumn("n_chars", F.when(F.col(flag), length).otherwise(F.col("n_chars")))
     return docs
 
 
@@ -62,10 +74,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents, the contaminated ones without their benchmark passages."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    spans = stored(found.where(contaminated(F.col("n_words"), F.col("n_hit"))).select("doc_id", F.col("spans").alias("_spans"))
+    cut = _free_name(docs, "_spans")
+    spans = stored(found.where(contaminated(F.col("n_words"), F.col("n_hit"))).select("doc_id", F.col("spans").alias(cut))
                    .dropDuplicates(["doc_id"]))
     joined = docs.join(bounded_broadcast(spans, BROADCAST_ROWS), "doc_id", "left")
-    return _with_text(joined, without_spans(F.col("text"), F.col("_spans")), F.col("_spans").isNotNull()).select(*docs.columns)
+    return _with_text(joined, without_spans(F.col("text"), F.col(cut)), F.col(cut).isNotNull()).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
