@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.operators import changes as ch
 from ledgerlake.operators import currencies as cu
 from ledgerlake.operators import history as hi
 from ledgerlake.operators import loads as lo
@@ -14,6 +15,7 @@ from ledgerlake.operators import mapping_evidence as me
 from ledgerlake.operators import peers as pe
 from ledgerlake.operators import quarters as qt
 from ledgerlake.operators import resolution as rs
+from ledgerlake.operators import search as se
 from ledgerlake.operators import unfetched as uf
 from ledgerlake.operators import valuation as va
 from ledgerlake.operators.concepts import normalize_concepts
@@ -25,6 +27,7 @@ from ledgerlake.session import scratch_path
 from ledgerlake.sinks.bronze import append_rows, replace_table
 from ledgerlake.sources import defects as df
 from ledgerlake.sources import documents as dc
+from ledgerlake.sources import filings as fl
 
 
 def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -124,6 +127,28 @@ def load_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return lo.load_anomalies(Tables(spark, base).company_facts)
 
 
+def fact_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Values that each load of bronze facts added to the fact table, or replaced there."""
+    t = Tables(spark, base)
+    return ch.fact_changes(t.company_facts, t.concept_map)
+
+
+def filing_sections(spark: SparkSession, base: str) -> DataFrame:
+    """The narrative sections of all filings as plain text."""
+    return fl.filing_sections(Tables(spark, base).filing_documents)
+
+
+def search_filings(spark: SparkSession, base: str, passages: str | None = None) -> DataFrame:
+    """The ten best passages of filing narratives for each question.
+
+    The searchable passages are stored at ``passages`` (default: below the checkpoint
+    folder); ``operators.search.search_passages`` answers further questions from there.
+    """
+    stored = _store(spark, se.section_passages(filing_sections(spark, base)),
+                    passages or scratch_path(spark, "filing-passages"))
+    return se.search_passages(stored, Tables(spark, base).filing_questions)
+
+
 def first_run(spark: SparkSession, base: str, lake: str | None = None, run_id: int | None = None,
               fail_on_error: bool = False) -> DataFrame:
     """Build an empty installation from the fetched documents; its annual mart.

@@ -226,3 +226,32 @@ SELECT load_date, monitor, value, CASE WHEN seen >= 7 THEN mean END AS expected,
        CASE WHEN seen >= 7 AND varied THEN (value - mean) / deviation END AS score,
        coalesce(seen >= 7 AND varied AND abs((value - mean) / deviation) > 3, FALSE) AS anomalous
 FROM compared"""
+
+FACT_CHANGES_SQL = """
+WITH mapped AS (
+  SELECT f.*, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS landed FROM company_facts f
+  WHERE (raw_tag, taxonomy) IN (SELECT (raw_tag, taxonomy) FROM concept_map)),
+loads AS (SELECT load_date, lag(load_date) OVER (ORDER BY load_date) AS before
+          FROM (SELECT DISTINCT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date FROM company_facts)),
+current AS (
+  SELECT * FROM (SELECT l.load_date, f.*, row_number() OVER (
+      PARTITION BY load_date, cik, taxonomy, raw_tag, unit, accn, "start", "end", fp, frame
+      ORDER BY loaded_at DESC NULLS LAST, filed DESC NULLS LAST, value DESC NULLS LAST,
+               fy DESC NULLS LAST, form DESC NULLS LAST) AS version
+    FROM loads l JOIN mapped f ON f.landed <= l.load_date) WHERE version = 1),
+normalized AS (
+  SELECT load_date, cik, fy AS fiscal_year, fp AS fiscal_period, standard_concept, c.value * m.sign AS value,
+         unit, accn AS accession_number, filed AS filed_date, "start" AS period_start, "end" AS period_end,
+         c.raw_tag, priority, form
+  FROM current c JOIN concept_map m ON c.raw_tag = m.raw_tag AND c.taxonomy = m.taxonomy
+  WHERE fy IS NOT NULL AND fp IS NOT NULL),
+states AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY load_date, cik, fiscal_year, fiscal_period, standard_concept
+      ORDER BY """ + _PREFERENCE + """) AS choice FROM normalized) WHERE choice = 1)
+SELECT s.load_date, s.cik, s.fiscal_year, s.fiscal_period, s.standard_concept, s.value, s.unit,
+       s.accession_number, s.filed_date, o.value AS old_value, o.unit AS old_unit
+FROM states s JOIN loads l ON l.load_date = s.load_date
+LEFT JOIN states o ON o.load_date = l.before AND o.cik = s.cik AND o.fiscal_year = s.fiscal_year
+  AND o.fiscal_period = s.fiscal_period AND o.standard_concept = s.standard_concept
+WHERE o.cik IS NULL OR s.value IS DISTINCT FROM o.value OR s.unit IS DISTINCT FROM o.unit"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import sf_dir
 from fixtures import D, T0, fact, facts_df, map_df, sub, subs_df
 from helpers import assert_same, duck
+from ledgerlake.operators.changes import fact_changes
 from ledgerlake.operators.history import company_history, company_versions, with_version_key
 from ledgerlake.operators.mapping_evidence import tag_mapping_evidence
 from ledgerlake.operators.peers import peer_percentiles
@@ -33,6 +34,7 @@ STATED = {
     "unfetched_filings": UNFETCHED_FILINGS_SQL,
     "industry_totals": sql.INDUSTRY_TOTALS_SQL,
     "load_anomalies": sql.LOAD_ANOMALIES_SQL,
+    "fact_changes": sql.FACT_CHANGES_SQL,
 }
 
 
@@ -265,3 +267,21 @@ def test_first_run_twice(spark, scratch):
     facts = spark.read.parquet(f"{scratch}/company_facts")
     assert tables["company_facts"] == facts.count() == jobs.br.fact_identity(facts).count()
     assert spark.read.parquet(f"{scratch}/marts/quality_report").count() > 0
+
+
+def test_changes_by_load(spark):
+    day = dt.timedelta(days=1)
+    first = fact(value=10, accn="a", filed=D(2023, 2, 1))
+    loads = [
+        first,
+        fact(value=10, accn="a", filed=D(2023, 2, 1), loaded_at=T0 + day),
+        fact(value=9, accn="0", filed=D(2022, 2, 1), loaded_at=T0 + 2 * day),
+        fact(value=11, accn="b", filed=D(2023, 5, 1), loaded_at=T0 + 3 * day),
+        fact(value=12, accn="b", filed=D(2023, 5, 1), loaded_at=T0 + 3 * day + day / 4),
+        # The winner moves to another year, and the value before it counts again.
+        fact(value=12, accn="b", filed=D(2023, 5, 1), fy=2022, loaded_at=T0 + 4 * day),
+    ]
+    rows = sorted(((r.load_date - T0.date()).days, r.fiscal_year, r.value, r.old_value)
+                  for r in fact_changes(facts_df(spark, loads), map_df(spark)).collect())
+    assert rows == [(0, 2023, 10, None), (3, 2023, 12, 10), (4, 2022, 12, None), (4, 2023, 10, 12)]
+    assert fact_changes(facts_df(spark, []), map_df(spark)).count() == 0
