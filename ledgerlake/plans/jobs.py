@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.joins import bounded_broadcast
 from ledgerlake.operators import bronze as br
 from ledgerlake.operators import concepts as cm
 from ledgerlake.operators import ingest as ig
@@ -259,14 +260,19 @@ def peer_comparison(spark: SparkSession, base: str, cik: int | None = None,
                     fiscal_year: int | None = None) -> DataFrame:
     """Peers of ``cik`` (default issuer: the one with most company-years).
 
-    The mart is read several times, so it is computed once and written below the
-    checkpoint folder.
+    Only the issuers of that industry are computed: their facts are picked before
+    anything is resolved.
     """
-    mart = _written(spark, _mart(Tables(spark, base)), "fundamentals_annual")
-    if cik is not None:
-        return sc.peer_comparison(mart, cik, fiscal_year)
-    target = mart.join(F.broadcast(_busiest_issuer(mart)), F.col("cik") == F.col("_target"))
-    return sc.peer_comparison(mart, target=target.drop("_target"), fiscal_year=fiscal_year)
+    t = Tables(spark, base)
+    if cik is None:
+        annual = cm.normalize_concepts(t.company_facts.where("fp = 'FY'"), t.concept_map)
+        busiest = _busiest_issuer(annual.where("fiscal_year IS NOT NULL").select("cik", "fiscal_year").distinct())
+        cik = (busiest.first() or [None])[0]
+    companies = fu.company_dimension(t.submissions)
+    industry = companies.where(F.col("cik") == F.lit(cik)).select("industry").distinct()
+    peers = companies.join(F.broadcast(industry), "industry").select("cik")
+    facts = t.company_facts.join(bounded_broadcast(peers), "cik", "left_semi")
+    return sc.peer_comparison(fu.annual_mart(facts, t.submissions, t.concept_map), cik, fiscal_year)
 
 
 def list_companies(spark: SparkSession, base: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Per micro-batch: the batch's facts of mapped tags are stored (partition
 ``batch_id``); the issuers the batch touches are recomputed from all stored
 facts of those issuers, through the same resolution and mart operators as
-the batch build; the new mart snapshot is the previous one with those
-issuers' rows replaced. An issuer's mart rows depend only on its own facts,
+the batch build, and only their rows are written; reading the mart takes
+each issuer from the last batch that touched it. An issuer's mart rows depend only on its own facts,
 so the maintained mart always equals a full rebuild over the facts seen so
 far, including growth of years whose predecessor arrived later and values
 replaced by later loads.
@@ -75,11 +75,12 @@ class StreamingMart:
                 self.spark.createDataFrame([], STORED_SCHEMA), self.concept_map)), self.dim)
         return T.StructType([empty.schema[c] for c in MART_COLUMNS])
 
-    def snapshot(self, before: int | None = None) -> DataFrame:
-        """The latest mart snapshot written by a batch below ``before`` (empty if none)."""
-        marts = read_batches(self.spark, self.mart_path, self._mart_schema(), before)
-        latest = marts.select(F.max("batch_id")).scalar()
-        return marts.where(F.col("batch_id") == latest).select(*MART_COLUMNS)
+    def snapshot(self) -> DataFrame:
+        """The mart so far: every issuer's rows from the last batch that touched it."""
+        marts = read_batches(self.spark, self.mart_path, self._mart_schema())
+        latest = marts.groupBy("cik").agg(F.max("batch_id").alias("batch_id"))
+        return (marts.join(latest, ["cik", "batch_id"]).where(F.col("fiscal_year").isNotNull())
+                .select(*MART_COLUMNS))
 
     def process(self, facts: DataFrame, batch_id: int) -> None:
         mapped = facts.select(*STORED_SCHEMA.fieldNames()).join(
@@ -94,9 +95,9 @@ class StreamingMart:
                         .join(touched, "cik", "left_semi").drop("batch_id", "bucket"))
         fresh = fundamentals_annual(
             authoritative_facts(normalize_concepts(issuer_facts, self.concept_map)), self.dim)
-        kept = self.snapshot(batch_id).join(touched, "cik", "left_anti")
-        write_batch_partition(kept.unionByName(fresh.select(*MART_COLUMNS)), self.mart_path,
-                              batch_id)
+        # A row without a year for each touched issuer: one that has no company-year left replaces its old rows too.
+        rows = fresh.select(*MART_COLUMNS).unionByName(touched, allowMissingColumns=True)
+        write_batch_partition(rows, self.mart_path, batch_id)
 
     def start_stream(self, source: str, max_files_per_trigger: int | None = None):
         stream = stream_table(self.spark, source, STORED_SCHEMA, max_files_per_trigger)

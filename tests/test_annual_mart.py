@@ -61,3 +61,12 @@ def test_peers_with_ties_and_without_the_year(bakeries):
     peers = sc.peer_comparison(bakeries, 12, 2021).orderBy("position").collect()
     assert [(r.position, r.cik) for r in peers] == [(1, 11), (2, 12), (3, 13)]
     assert 15 not in {r.cik for r in sc.peer_comparison(bakeries, 11, 2021).collect()}
+
+
+def test_peers_are_those_of_the_whole_mart(spark):
+    base = sf_dir("sf0.01")
+    mart = jobs.fundamentals_annual(spark, base).persist()
+    counts = mart.groupBy("cik").count().orderBy(F.desc("count"), "cik")
+    for cik, asked in [(counts.first().cik, None), (counts.tail(1)[0].cik,) * 2]:
+        assert spark_rows(jobs.peer_comparison(spark, base, asked)) == spark_rows(sc.peer_comparison(mart, cik)) != []
+    mart.unpersist()

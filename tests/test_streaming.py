@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from fixtures import T0, fact, facts_df, map_df, sub, subs_df
 from helpers import spark_rows
 from ledgerlake.operators import ingest as ig
 from ledgerlake.operators import universe as un
@@ -156,3 +157,14 @@ def test_streaming_mart_with_empty_first_batch(spark, scratch):
     job = StreamingMart(spark, company_dimension(subs), cmap, os.path.join(scratch, "out"))
     got = job.run(src, max_files_per_trigger=1)
     assert spark_rows(got) == spark_rows(annual_mart(facts, subs, cmap))
+
+
+def test_streaming_mart_writes_only_what_a_batch_touches(spark, scratch):
+    rows = [fact(cik=1, value=5), fact(cik=2, value=6)]
+    moved = fact(cik=1, value=5, fy=None, loaded_at=T0 + dt.timedelta(days=1))
+    job = StreamingMart(spark, company_dimension(subs_df(spark, [sub()])), map_df(spark), os.path.join(scratch, "out"))
+    job.process(facts_df(spark, rows), 0)
+    assert {r.cik: r.revenue for r in job.snapshot().collect()} == {1: 5, 2: 6}
+    job.process(facts_df(spark, [moved]), 1)
+    assert {r.cik: r.revenue for r in job.snapshot().collect()} == {2: 6}
+    assert [r.cik for r in spark.read.parquet(job.mart_path).where("batch_id = 1").collect()] == [1]
