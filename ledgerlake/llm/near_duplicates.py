@@ -18,6 +18,8 @@ How lists stay small and hot ones cheap:
   those outside the largest component are compared with everyone: as pairs in
   short lists, and in long ones as blocks of bounded size, which return links
   between components and no pairs.
+* Near copies stand together in dozens of long lists. Lists that overlap are
+  joined to one wherever that moves fewer shingle sets than each list by itself.
 """
 
 from __future__ import annotations
@@ -187,6 +189,22 @@ def _block_links(threshold: float):
     return run
 
 
+def _joined_lists(members: DataFrame) -> DataFrame:
+    """``number, doc`` of long lists, those that hang together joined where it saves sending sets.
+
+    Whoever shared a list still does, so no pair is lost. A list of n members sends each
+    of them to n / BLOCK blocks.
+    """
+    pivots = members.groupBy("number").agg(F.min("doc").alias("pivot"))
+    homes = connected_components(members.join(pivots, "number").select(F.col("pivot").alias("a"), F.col("doc").alias("b"))
+                                 .distinct()).select(F.col("node").alias("doc"), F.col("component").alias("home"))
+    placed = members.select("number", "doc", "members").join(homes, "doc")
+    apart = placed.groupBy("home").agg(F.sum(F.ceil(F.col("members") / BLOCK)).alias("apart"))
+    together = homes.groupBy("home").agg((F.count(F.lit(1)) * F.ceil(F.count(F.lit(1)) / BLOCK)).alias("together"))
+    number = F.when(F.col("together") < F.col("apart"), F.col("home")).otherwise(F.col("number"))
+    return placed.join(apart.join(together, "home"), "home").select(number.alias("number"), "doc").distinct()
+
+
 def _long_lists(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Links ``a, b`` between the components of long lists."""
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
@@ -209,6 +227,7 @@ def _compare_lists(lists: DataFrame, sketches: DataFrame, sets: DataFrame, thres
              .select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct())
     labels = connected_components(_similar(pairs, sketches, sets, threshold, LONG_SKETCH))
     members = stored(_labelled(lists, labels))
+    long = _joined_lists(members.where(F.col("members") > SHORT_LIST))
     short = members.where(F.col("members") <= SHORT_LIST)
     other = short.where("outside").select("number", F.col("doc").alias("other"),
                                           F.col("component").alias("other_component"))
@@ -218,7 +237,7 @@ def _compare_lists(lists: DataFrame, sketches: DataFrame, sets: DataFrame, thres
     return connected_components(
         labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
         .union(_similar(pairs, sketches, sets, threshold, LONG_SKETCH))
-        .union(_long_lists(members.where(F.col("members") > SHORT_LIST), sets, threshold)))
+        .union(_long_lists(stored(_labelled(long, labels)), sets, threshold)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -104,12 +104,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .select(print_of.alias("doc"), F.posexplode(F.split(text_col, "\n", -1)).alias("line", "text"))
              .select("doc", "line", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"),
                      F.regexp_count("text", F.lit(WORD)).alias("words")))
-    lost = later_copies(lines, least).groupBy("doc").agg(F.collect_list("line").alias("_lost"))
-    # The lines are split below the join: inside the lambda they would be split once for each line.
-    whole = docs.withColumn("_doc", print_of).withColumn("_lines", F.split(text_col, "\n", -1)).drop(text_col)
-    joined = whole.join(lost.withColumnRenamed("doc", "_of"), F.col("_doc") == F.col("_of"), "left")
-    left = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_lost"))
-    kept = F.when(F.col("_lost").isNull(), F.col("_lines")).otherwise(F.transform(left, lambda k: F.get("_lines", k)))
-    joined = joined.withColumn(text_col, F.array_join(kept, "\n"))
-    return joined.select(*[c for c in docs.columns if c != "removed_lines"],
-                         F.coalesce(F.size("_lost"), F.lit(0)).alias("removed_lines"))
+    lost = later_copies(lines, least).groupBy("doc").agg(F.collect_list("line").alias("lost"))
+    # The caller's columns travel in a struct, so that none can clash with those made here. The lines
+    # are split below the join: inside the lambda they would be split once for each line.
+    others = [c for c in docs.columns if c not in (text_col, "removed_lines")]
+    whole = docs.select(F.struct(*others).alias("row"), print_of.alias("of"), F.split(text_col, "\n", -1).alias("lines"))
+    joined = whole.join(lost, F.col("of") == F.col("doc"), "left")
+    left = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lost"))
+    kept = F.when(F.col("lost").isNull(), F.col("lines")).otherwise(F.transform(left, lambda k: F.get("lines", k)))
+    cleaned = joined.select("row", F.array_join(kept, "\n").alias("text"), F.coalesce(F.size("lost"), F.lit(0)).alias("removed"))
+    return cleaned.select(*[F.col("text" if c == text_col else f"row.{c}").alias(c) for c in docs.columns if c != "removed_lines"],
+                          F.col("removed").alias("removed_lines"))

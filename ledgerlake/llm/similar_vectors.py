@@ -7,7 +7,8 @@ halves), as far as partners at the threshold similarity were found to lie for a
 share ``RECALL`` of a bounded sample, and is compared in double precision with
 everything filed there.
 
-Equal vectors are filed once. Cells of any size are compared in blocks, which
+Partners that only one of both finds count for both. Vectors of another length have a
+grid of their own. Equal vectors are filed once. Cells of any size are compared in blocks, which
 return counts and the links that connect, not all pairs.
 """
 
@@ -51,6 +52,8 @@ class Grid:
     def __init__(self, sample: np.ndarray, size: int, threshold: float):
         self.half = max(sample.shape[1] // 2, 1)
         self.books = [codebook(part, size, seed) for seed, part in enumerate(self._halves(sample))]
+        # Few vectors get several partners each, so that the reach never rests on a handful.
+        sample = np.tile(sample, (-(-SAMPLE // len(sample)), 1))
         noise = np.random.default_rng(7).normal(size=sample.shape)
         noise -= (noise * sample).sum(1, keepdims=True) * sample
         noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
@@ -80,6 +83,14 @@ class Grid:
         return [(int(row), order[:end]) for row, end in zip(rows, ends, strict=True)]
 
 
+    def unseen(self, points: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each point and other: whether the other doesn't visit the point's cell."""
+        cells, inverse = np.unique(np.stack(self.cells(points), 1), axis=0, return_inverse=True)
+        first, second = self.beyond(others)
+        first, second = first[:, cells[:, 0]], second[:, cells[:, 1]]
+        return ~((first <= self.reach) & (second <= self.reach - first)).T[inverse.reshape(-1)]
+
+
 def _unit(vectors: pa.Array) -> np.ndarray:
     points = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     points = points / np.abs(points).max(1, keepdims=True)
@@ -108,7 +119,7 @@ def _file(grid: Grid):
     return run
 
 
-def _compare(threshold: float):
+def _compare(grid: Grid, threshold: float):
     def run(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         points, ids, copies = _unit(block.column("vector").combine_chunks()), block.column("vec").to_numpy(), block.column("copies").to_numpy()
@@ -128,6 +139,7 @@ def _compare(threshold: float):
             linked = (points[mine] @ points[here].T >= threshold) & (ids[mine][:, None] != ids[here])
             counts[mine] += linked @ copies[here]
             if linked.any():
+                counts[here] += copies[mine] @ (linked & grid.unseen(points[mine], points[here]))
                 links.append(spanning_links(linked, ids[mine], ids[here]))
         found = np.flatnonzero(counts)
         links = pa.concat_tables([pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())}), *links])
@@ -137,39 +149,42 @@ def _compare(threshold: float):
     return run
 
 
+def _links(classes: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` that connect distinct vectors of one length, and counts ``a, n`` of their links."""
+    sample = _unit(classes.orderBy(F.xxhash64("vec")).limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks())
+    grid = Grid(sample, int(np.clip(classes.count() ** 0.5 / 4, 2, 512)), threshold)
+    filed = stored(classes.mapInArrow(_file(grid), "vec long, copies long, cell int, inside array<int>, asking boolean, vector array<double>"))
+    sizes = filed.groupBy("cell").agg(F.ceil(F.count_if("asking") / BLOCK).alias("askers"),
+                                      F.ceil(F.count_if(~F.col("asking")) / BLOCK).alias("held"))
+    filed = filed.join(F.broadcast(sizes), "cell").where("askers > 0 AND held > 0")
+    mine, every = (lambda n: F.array(F.pmod(F.xxhash64("vec"), n))), (lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    blocks = (filed.withColumn("one", F.explode(F.when(F.col("asking"), mine(F.col("askers"))).otherwise(every("askers"))))
+              .withColumn("two", F.explode(F.when(F.col("asking"), every("held")).otherwise(mine(F.col("held"))))))
+    return stored(blocks.select("cell", "one", "two", "vec", "copies", "inside", "asking", "vector")
+                  .groupBy("cell", "one", "two").applyInArrow(_compare(grid, threshold), "a long, b long, n long"))
+
+
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     threshold: float = 0.9) -> DataFrame:
     """Per row of ``vectors``: its id, ``n_links``, ``component_id`` and ``kept``.
 
-    Two vectors are linked when their cosine is at least ``threshold``.
-    ``n_links`` counts the other rows linked directly, ``component_id`` is the
-    smallest id reachable over links, and ``kept`` marks the row that has it.
-    Vectors that are NULL, empty, zero, hold a NULL or a component that isn't
-    finite, or aren't as long as most are, link with nothing. Rows with a NULL id
-    link with nothing and are kept; a repeated id is one vector for each row.
+    Two vectors are linked when they have the same length and their cosine is at least
+    ``threshold``. ``n_links`` counts the other rows linked directly, ``component_id`` is
+    the smallest id reachable over links, and ``kept`` marks the row that has it.
+    Vectors that are NULL, empty, zero or hold a NULL or a component that isn't finite
+    link with nothing. Rows with a NULL id link with nothing and are kept; a repeated id
+    is one vector for each row. The lengths are handled one after another: a table is
+    expected to hold the vectors of a few models.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec"), F.col(vector_col).cast("array<double>").alias("vector"))
     usable = (F.col("vec").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists("vector", lambda x: x != 0))
-    size = rows.where(usable).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select(F.col("vec").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                        F.col("vec").alias("component_id"), F.lit(True).alias("kept"))
-    if size is None:
-        return alone
-    rows = rows.withColumn("vector", F.when(usable & (F.size("vector") == size["n"]), F.col("vector")))
+    rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
     classes = stored(rows.where("vector IS NOT NULL").groupBy("vector").agg(
         F.min("vec").alias("vec"), F.count(F.lit(1)).alias("copies")))
-    sample = _unit(classes.orderBy(F.xxhash64("vec")).limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks())
-    grid = Grid(sample, int(np.clip(classes.count() ** 0.5 / 4, 2, 512)), threshold)
-    filed = stored(classes.mapInArrow(_file(grid), "vec long, copies long, cell int, inside array<int>, asking boolean, vector array<double>"))
-    sizes = filed.groupBy("cell").agg(F.ceil(F.count_if("asking") / BLOCK).alias("askers"),
-                                      F.ceil(F.count_if(~F.col("asking")) / BLOCK).alias("held"))
-    filed = filed.join(F.broadcast(sizes), "cell").where("askers > 0 AND held > 0")
-    mine, every = (lambda n: F.array(F.pmod(F.xxhash64("vec"), n))), (lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    blocks = (filed.withColumn("one", F.explode(F.when(F.col("asking"), mine(F.col("askers"))).otherwise(every("askers"))))
-              .withColumn("two", F.explode(F.when(F.col("asking"), every("held")).otherwise(mine(F.col("held"))))))
-    found = stored(blocks.select("cell", "one", "two", "vec", "copies", "inside", "asking", "vector")
-                   .groupBy("cell", "one", "two").applyInArrow(_compare(threshold), "a long, b long, n long"))
+    found = rows.sparkSession.createDataFrame([], "a long, b long, n long")
+    for (length,) in classes.select(F.size("vector")).distinct().collect():
+        found = found.union(_links(classes.where(F.size("vector") == length), threshold))
     labels = connected_components(found.where("b IS NOT NULL").select("a", "b"))
     counts = found.where("b IS NULL").groupBy("a").agg(F.sum("n").alias("n"))
     named = (classes.join(labels, classes["vec"] == labels["node"], "left").join(counts, classes["vec"] == counts["a"], "left")

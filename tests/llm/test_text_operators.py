@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ledgerlake.llm import contamination, packing, secrets
+from ledgerlake.llm import contamination, near_duplicates as near, packing, secrets, similar_vectors as similar
 from ledgerlake.llm.bpe import Encoder, tokenizer_file
 from ledgerlake.llm.contamination import find_contamination
 from ledgerlake.llm.languages import identify_languages
@@ -69,6 +69,14 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_lists_are_joined_where_it_saves_work(spark, monkeypatch):
+    rows = [(number, doc, 10) for number in (1, 2) for doc in range(9 * number, 9 * number + 10)]
+    members = spark.createDataFrame(rows, "number long, doc long, members long")
+    assert {tuple(r) for r in near._joined_lists(members).collect()} == {(9, doc) for doc in range(9, 28)}
+    monkeypatch.setattr(near, "BLOCK", 5)
+    assert {tuple(r) for r in near._joined_lists(members).collect()} == {r[:2] for r in rows}
+
+
 def test_repeated_passages_stay_in_their_first_place(spark, empty):
     passage = "\n".join(prose(k, 20) for k in range(3))
     rows = [(1, "start\n" + passage + "\nend"), (2, passage), (3, "short\nline"), (4, "short\nline"),
@@ -82,6 +90,15 @@ def test_repeated_passages_stay_in_their_first_place(spark, empty):
     assert drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_beside_columns_of_any_name(spark):
+    names = ["lost", "of", "doc", "lines", "row", "line", "rank", "_lost", "_of"]
+    passage = "\n".join(prose(k, 20) for k in (40, 41, 42))
+    docs = spark.createDataFrame([(*names, 1, passage), (*names, 2, passage)], [*names, "doc_id", "text"])
+    out = drop_repeated_lines(docs)
+    assert out.columns == [*docs.columns, "removed_lines"]
+    assert sorted(map(tuple, out.collect())) == [(*names, 1, passage, 0), (*names, 2, "", 3)]
+
+
 def test_repeated_passages_in_scripts_without_spaces(spark):
     rng = random.Random(6)
     chinese, japanese, thai = ("".join(chr(rng.randrange(*span)) for _ in range(1000))
@@ -254,6 +271,29 @@ def test_similar_vectors_equal_brute_force(spark):
     assert got[60].component_id == 0
 
 
+def test_similar_vectors_of_several_lengths(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.1]), (5, [0.0, 1.0, 0.0]), (6, [1.0]), (7, [3.0])]
+    got = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (1, 6), 7: (1, 6)}
+
+
+def test_links_that_one_side_finds_count_for_both(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(300, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    monkeypatch.setattr(similar, "RECALL", 0.9)
+    grid = similar.Grid(points, 8, 0.9)
+    near = grid.beyond(points)
+    visited = np.zeros((300, 8, 8), bool)
+    for k in range(300):
+        for first, seconds in grid.visits([near[0][k], near[1][k]]):
+            visited[k, first, seconds] = True
+    one, two = grid.cells(points)
+    seen = visited[:, one, two]
+    assert (grid.unseen(points, points) == ~seen.T).all() and (seen != seen.T).any()
+
+
 def best_fit(lengths, capacity):
     """How many sequences best-fit decreasing needs, piece by piece."""
     free, opened = [], 0
