@@ -4,8 +4,8 @@ Strict patterns with checks (digit counts, check digits) find the clear cases, a
 these are reported. They miss what runs into its neighbours: a phone number followed by a
 card number reads as one long number. So looser generators propose further spans, which
 may overlap the others. Boosted trees judge a proposal by its format and context, and a
-threshold for each kind, calibrated on proposals kept out of training, selects what is
-reported.
+threshold for each kind selects what is reported. Trees and thresholds come from all
+examples.
 
 Nobody has to label anything: proposals that equal a strict match and stand alone are
 examples of personal data, those that fail their kind's check or are part of a longer word
@@ -50,8 +50,6 @@ NEEDED = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x2
 #: Characters of context on each side, and words that announce personal data there.
 CONTEXT = 24
 HINTS = r"(?i)phone|tel|mobil|call|fax|card|karte|carte|tarjeta|visa|pay|mail|contact|kontakt|write"
-#: Proposals that the trees are trained and calibrated on, at most.
-LABELLED = 40_000
 #: Of the proposals that a threshold lets through, this share must be personal data.
 PRECISION = 0.98
 FEATURES = ["is_email", "is_card", "is_phone", "checked", "length", "digits", "marks", "varied", "after_letter", "before_letter",
@@ -144,37 +142,43 @@ def _proposals(found: DataFrame) -> DataFrame:
 def _thresholds(scored: DataFrame) -> dict[int, float]:
     """For each kind the lowest score above which ``PRECISION`` of the labelled proposals are right.
 
+    A row stands for as many proposals as ``times`` says.
     Scores are compared in twentieths; a kind without counterexamples gets a half.
     """
     step = F.floor(F.col("score") * 20).cast("int")
     counts = scored.groupBy("kind", step.alias("step")).agg(
-        F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).collect()
+        F.sum(F.col("label") * F.col("times")).alias("right"), F.sum("times").alias("all")).collect()
     chosen = {}
     for kind in range(len(KINDS)):
         right = total = 0
         chosen[kind] = 1.01 if any(r["kind"] == kind for r in counts) else 0.5
-        for r in sorted((r for r in counts if r["kind"] == kind), key=lambda r: -r["step"]):
-            right, total = right + r["right"], total + r["all"]
-            if right >= PRECISION * total:
-                chosen[kind] = max(r["step"] / 20, 0.5)
+        for at in range(20, 9, -1):
+            for r in (r for r in counts if (r["kind"], r["step"]) == (kind, at)):
+                right, total = right + r["right"], total + r["all"]
+            if total and right >= PRECISION * total:
+                chosen[kind] = at / 20
     return chosen
 
 
+def _examples(proposals: DataFrame) -> DataFrame:
+    """All labelled proposals, those with equal features as one row with their number as ``times``."""
+    return (proposals.where("label IS NOT NULL").groupBy("kind", "label", *FEATURES)
+            .agg(F.count(F.lit(1)).cast("double").alias("times")))
+
+
 def _selected(proposals: DataFrame) -> DataFrame | None:
     """The judged proposals that pass their kind's threshold, or None where nothing can be learned."""
-    labelled = stored(proposals.where("label IS NOT NULL").withColumn("order", F.xxhash64("row", "start", "kind"))
-                      .orderBy("order", "row", "start").limit(LABELLED))
-    training, held_out = labelled.where("order % 4 != 0"), labelled.where("order % 4 = 0")
-    if training.select("label").distinct().count() < 2:
+    examples = stored(_examples(proposals))
+    if examples.select("label").distinct().count() < 2:
         return None
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(vector.transform(training))
+    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1, weightCol="times").fit(vector.transform(examples))
 
     def scored(rows: DataFrame) -> DataFrame:
         judged = trees.transform(vector.transform(rows))
         return judged.withColumn("score", F.get(vector_to_array("probability"), 1))
 
-    limits = _thresholds(scored(held_out))
+    limits = _thresholds(scored(examples))
     limit = F.get(F.array(*[F.lit(limits[k]) for k in range(len(KINDS))]), F.col("kind"))
     return scored(proposals.where("label IS NULL")).where(F.col("score") >= limit)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import divergence, queries
+from ledgerlake.llm import divergence, personal_data, queries
 from ledgerlake.llm.divergence import source_divergence
 from ledgerlake.llm.eigenpairs import largest_eigenpairs
 from ledgerlake.llm.personal_data import find_personal_data
@@ -103,6 +103,15 @@ def test_personal_data_without_examples(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_personal_data_learns_from_all_examples(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(personal_data, "_thresholds", lambda scored, f=personal_data._thresholds: (
+        seen.append(scored.agg(F.sum("times")).first()[0]), f(scored))[1])
+    docs = spark.range(45_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'card 4111111111111112', concat('mail a', id, '@b.org')) AS text")
+    find_personal_data(docs)
+    assert seen == [45_000]
+
+
 def test_personal_data_digests(spark, scratch):
     import hashlib
     texts = ["a@b.org 1.2.3.4", None, "x"]
