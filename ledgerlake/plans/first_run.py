@@ -6,7 +6,7 @@ as a whole, so a second run over the same input leaves all as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.bronze import newest_landed
@@ -44,9 +44,11 @@ def first_run(spark: SparkSession, responses: DataFrame, requests: DataFrame, ti
     for table, rows, conform, path in (("company_facts", facts, conform_facts, paths.facts),
                                        ("submissions", submissions, conform_submissions, paths.submissions),
                                        ("ticker_map", ticker_map, conform_tickers, paths.tickers)):
-        fit, unfit = conform(rows, *[c for c in ("loaded_at",) if c in rows.columns])
-        report_rejects(unfit, table)
+        seen = Observation(f"unfit {table}")
+        fit, unfit = conform(rows, *[c for c in ("loaded_at",) if c in rows.columns], seen=seen)
         landed.append((table, replace_table(fit, path)))
+        if seen.get["unfit"]:
+            report_rejects(unfit, table)
     replace_table(spark.createDataFrame(landed, "table_name string, rows_landed bigint"), f"{paths.root}/rows_landed")
 
     marts = f"{paths.root}/marts"

@@ -29,33 +29,38 @@ def _missing_required(required: list[str]) -> F.Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
 
 
-def _conform(rows: DataFrame, schema: T.StructType, required: list[str], also: tuple[str, ...] = ()):
+def _conform(rows: DataFrame, schema: T.StructType, required: list[str], also: tuple[str, ...] = (),
+             seen: Observation | None = None):
     typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *also)
     bad = _missing_required(required)
+    if seen is not None:
+        return typed.observe(seen, F.count_if(bad).alias("unfit")).where(~bad), typed.where(bad)
     return typed.where(~bad), typed.where(bad)
 
 
-def conform_facts(flat: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
+def conform_facts(flat: DataFrame, *also: str, seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows in the bronze facts schema with required fields set, rows lacking them).
 
-    ``also`` names columns to keep at the end, here and in the functions below.
+    ``also`` names columns to keep at the end, here and in the functions below. ``seen``
+    counts the ``unfit`` rows while the fit ones are written.
     """
-    return _conform(flat, S.BRONZE_FACTS, S.BRONZE_FACTS_REQUIRED, also)
+    return _conform(flat, S.BRONZE_FACTS, S.BRONZE_FACTS_REQUIRED, also, seen)
 
 
-def conform_submissions(submissions: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
+def conform_submissions(submissions: DataFrame, *also: str,
+                        seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Submissions rows (lists joined with ',') in the bronze schema, and the rejects."""
     rows = submissions
     if isinstance(submissions.schema["tickers"].dataType, T.ArrayType):
         rows = submissions.withColumn("tickers", join_list(F.col("tickers"))).withColumn(
             "exchanges", join_list(F.col("exchanges")))
-    return _conform(rows, S.BRONZE_SUBMISSIONS, S.BRONZE_SUBMISSIONS_REQUIRED, also)
+    return _conform(rows, S.BRONZE_SUBMISSIONS, S.BRONZE_SUBMISSIONS_REQUIRED, also, seen)
 
 
-def conform_tickers(tickers: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
+def conform_tickers(tickers: DataFrame, *also: str, seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Ticker rows (``cik`` from ``cik_str`` when present) in the bronze schema."""
     rows = tickers.withColumnRenamed("cik_str", "cik") if "cik_str" in tickers.columns else tickers
-    return _conform(rows, S.BRONZE_TICKERS, S.BRONZE_TICKERS_REQUIRED, also)
+    return _conform(rows, S.BRONZE_TICKERS, S.BRONZE_TICKERS_REQUIRED, also, seen)
 
 
 def report_rejects(rejects: DataFrame, what: str) -> int:
@@ -127,15 +132,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _append(batch: DataFrame, path: str, partition_by: str | None = None) -> int:
-    """Append ``batch``; a new table is only made when the batch has a row."""
-    if not table_exists(batch.sparkSession, path) and batch.isEmpty():
-        return 0
-    obs = Observation("appended")
-    writer = batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return int(obs.get["rows"])
+    """Append ``batch``; a new table is only made when the batch has a row.
+
+    For a new table the batch is kept while it is looked at and written, so that it is
+    computed once.
+    """
+    new = not table_exists(batch.sparkSession, path)
+    if new:
+        batch = batch.persist()
+    try:
+        if new and batch.isEmpty():
+            return 0
+        obs = Observation("appended")
+        writer = batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return int(obs.get["rows"])
+    finally:
+        if new:
+            batch.unpersist()
 
 
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:
