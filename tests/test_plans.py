@@ -64,3 +64,13 @@ def test_bucketed_bronze_dedups_without_exchange(spark):
     assert "Exchange" not in plan(current)
     assert spark_rows(current) == spark_rows(scan_bronze(facts))
     spark.sql("DROP TABLE bucketed_facts_test")
+
+
+@pytest.mark.parametrize("name", ["scan_bronze", "stage_facts", "fact_identity"])
+def test_whole_dedup_sorts_and_hashes_after_its_shuffle(spark, name):
+    steps = plan(getattr(jobs, name)(spark, sf_dir("sf0.01"))).split("Exchange")
+    assert len(steps) == 2 and "Sort" not in steps[1] and "Aggregate" not in steps[1]
+
+
+def test_dedup_sorts_by_hash_first(spark):
+    assert "Sort [_hash" in plan(jobs.scan_bronze(spark, sf_dir("sf0.01")))
