@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.joins import null_safe_equal
+from ledgerlake.functions.joins import bounded_broadcast, null_safe_equal
 from ledgerlake.functions.keys import fact_id
 from ledgerlake.functions.text import join_list, numeric_cik
 from ledgerlake.operators.bronze import apply_filed_cursor, scan_bronze
@@ -75,9 +75,14 @@ def merged_facts(bronze: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def facts_to_append(bronze: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch winners that differ from the current bronze state (the rows an upsert lands)."""
+    """Batch winners that differ from the current bronze state (the rows an upsert lands).
+
+    Of bronze, only the facts of issuers in the batch are brought up to date and compared.
+    """
     winners = newest_fetch(batch.withColumn("fact_id", fact_id())).select(*BRONZE_ROW)
-    return changed_against(winners, scan_bronze(bronze))
+    issuers = bounded_broadcast(batch.select("cik").distinct())
+    known = bronze.join(issuers, bronze["cik"].eqNullSafe(issuers["cik"]), "left_semi")
+    return changed_against(winners, scan_bronze(known))
 
 
 SUBMISSION_COLUMNS = ["cik", "name", "tickers", "exchanges", "sic", "sic_description",

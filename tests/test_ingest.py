@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
@@ -280,3 +281,17 @@ def test_streamed_facts_reach_bronze_once(spark, scratch, outdated):
     StreamIngest(spark, t.company_facts, universe, out).process(t.raw_responses, 0)
     assert _rows_at(spark, path) == landed
     assert spark_rows(jobs.stream_ingest(spark, outdated, out_dir=out)) == streamed
+
+
+def test_upsert_compares_issuers_of_the_batch_alone(spark):
+    bronze = facts_df(spark, [fact(cik=1), fact(cik=2)])
+    batch = facts_df(spark, [fact(cik=1)]).withColumn("fetched_at", F.col("loaded_at")).withColumn("response_id", F.lit(1))
+    added = ig.facts_to_append(bronze, batch)
+    assert "LeftSemi" in added._jdf.queryExecution().executedPlan().toString() and added.count() == 0
+
+
+def test_unfit_rows_are_counted_while_writing(spark, scratch):
+    seen = Observation("unfit")
+    fit, unfit = sk.conform_facts(facts_df(spark, [fact(), fact(accn=None)]), seen=seen)
+    assert sk.replace_table(fit, os.path.join(scratch, "facts")) == 1
+    assert seen.get["unfit"] == unfit.count() == 1
