@@ -2,7 +2,7 @@
 
 The encoder never joins what a space separates, so a text's ids are those of
 its chunks, each with the space before it, one after the other. A chunk is
-encoded once for each task and then looked up.
+encoded once and then looked up, by later tasks of the same Python worker too.
 """
 
 from __future__ import annotations
@@ -10,12 +10,14 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
 #: A chunk holds no more than the space before it; where white space follows a space, the split is slower.
 _MORE_SPACE, _SPLIT = re.compile(r" \s"), re.compile(r" (?=\S)")
-CACHED = 600_000
+#: New chunks remembered until the ones before them are forgotten.
+CACHED = 400_000
 #: Chunks encoded as one text, and how the vocabulary writes a space.
 JOINED, SPACE = 500, "\u0120"
 
@@ -41,6 +43,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
         self.chunks: dict[str, bytes] = {}
+        self.former: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[n for token, n in vocabulary.items() if token.startswith(SPACE)]] = True
@@ -70,17 +73,23 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text; NULL counts as empty."""
-        split = []
+        firsts, split = [], []
         for text in texts:
-            if not text or any(s in text for s in self.special):
-                split.append(None)
-            else:
-                split.append(chunks(text))
+            parts = [text or ""] if not text or any(s in text for s in self.special) else chunks(text)
+            firsts.append(parts.pop(0))
+            split.append(parts)
         if len(self.chunks) > CACHED:
-            self.chunks = {}
-        known = self.chunks
-        new = [c for c in {c for parts in split if parts for c in parts[1:]} if c not in known]
+            self.chunks, self.former = {}, self.chunks
+        known, former = self.chunks, self.former
+        new = set().union(*split).difference(known)
+        known.update((c, former[c]) for c in new if c in former)
+        new = [*new.difference(known)]
         known.update(zip(new, self._encode_chunks(new), strict=True))
-        firsts = self._encode([parts[0] if parts else text or "" for parts, text in zip(split, texts, strict=True)])
-        return [first + b"".join(map(known.__getitem__, parts[1:])) if parts else first
-                for first, parts in zip(firsts, split, strict=True)]
+        return [first + b"".join(map(known.__getitem__, parts))
+                for first, parts in zip(self._encode(firsts), split, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: bytes) -> Encoder:
+    """The encoder that all tasks of a Python worker share, with the chunks they have seen."""
+    return Encoder(definition)

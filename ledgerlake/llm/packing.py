@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.bpe import Encoder, tokenizer_file
+from ledgerlake.llm.bpe import shared_encoder, tokenizer_file
 from ledgerlake.llm.scratch import stored
 
 #: Texts encoded together.
@@ -36,7 +36,7 @@ REST = 0.0005
 
 def _cut(definition: bytes, capacity: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(definition), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(definition), np.array([end_id], "<u4").tobytes()
         for whole in batches:
             for batch in (whole.slice(i, ROWS) for i in range(0, len(whole), ROWS)):
                 rows, pieces, starts, parts = [], [], [], []

@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ledgerlake.llm import contamination, near_duplicates as near, packing, secrets, similar_vectors as similar
+from ledgerlake.llm import bpe, contamination, near_duplicates as near, packing, secrets, similar_vectors as similar
 from ledgerlake.llm.bpe import Encoder, tokenizer_file
 from ledgerlake.llm.contamination import find_contamination
 from ledgerlake.llm.languages import identify_languages
@@ -109,6 +109,17 @@ def test_repeated_passages_in_scripts_without_spaces(spark):
     assert got == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 10: 1, 11: 1, 12: 1, 13: 0, 14: 0}
 
 
+def test_encoder_remembers_chunks_over_tasks(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED", 3)
+    encoder = bpe.shared_encoder(tokenizer_file())
+    assert bpe.shared_encoder(tokenizer_file()) is encoder
+    encoded, encode = [], encoder._encode_chunks
+    monkeypatch.setattr(encoder, "_encode_chunks", lambda new: encoded.extend(new) or encode(new))
+    for text in ("a one two three four", "b one five", None, "", "c  one\n two", "d one two three four five"):
+        assert encoder.encode([text]) == [np.array(encoder.tokenizer.encode(text or "").ids, "<u4").tobytes()]
+    assert encoded.count("one") == 1
+
+
 def test_tokens_and_packing_follow_the_tokenizer(docs, texts, empty):
     encoder = Encoder(tokenizer_file())
     want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
