@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.scratch import stored
+from ledgerlake.llm.scratch import gathered, stored
 
 
 def connected_components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
@@ -26,6 +26,7 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     edges, before = stored(edges), None
     while True:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        edges = gathered(edges, state[0])
         if state == before or not state[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct())

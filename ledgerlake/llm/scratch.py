@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame
 from ledgerlake.session import checkpoint_root
 
 
+#: Rows to a partition. Few rows in many partitions mean as many tasks and tiny shuffle files in every step.
+ROWS = 20_000
+
+
+def gathered(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, stored with so many rows, in no more partitions than they need."""
+    return df.coalesce(max(1, -(-rows // ROWS)))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder of ``spark.checkpoint.dir``.
 

@@ -10,8 +10,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, contamination, near_duplicates as near, packing, secrets, similar_vectors as similar
+from ledgerlake.llm import bpe, components, contamination, near_duplicates as near, packing, secrets, similar_vectors as similar
 from ledgerlake.llm.bpe import Encoder, tokenizer_file
 from ledgerlake.llm.contamination import find_contamination
 from ledgerlake.llm.languages import identify_languages
@@ -109,6 +110,21 @@ def test_repeated_passages_in_scripts_without_spaces(spark):
     assert got == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 10: 1, 11: 1, 12: 1, 13: 0, 14: 0}
 
 
+def test_components_of_few_links_stay_in_few_partitions(spark):
+    links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).where("a % 100 != 99")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = components.connected_components(links)
+        assert {r.node: r.component for r in found.collect()} == {n: n // 100 * 100 for n in range(300)}
+        assert found.rdd.getNumPartitions() <= 21
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_encoder_remembers_chunks_over_tasks(monkeypatch):
     monkeypatch.setattr(bpe, "CACHED", 3)
     encoder = bpe.shared_encoder(tokenizer_file())
