@@ -17,7 +17,7 @@ import numpy as np
 #: A chunk holds no more than the space before it; where white space follows a space, the split is slower.
 _MORE_SPACE, _SPLIT = re.compile(r" \s"), re.compile(r" (?=\S)")
 #: New chunks remembered until the ones before them are forgotten.
-CACHED = 400_000
+CACHED = 250_000
 #: Chunks encoded as one text, and how the vocabulary writes a space.
 JOINED, SPACE = 500, "\u0120"
 
