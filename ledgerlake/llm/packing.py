@@ -1,16 +1,13 @@
 """Best-fit packing of tokenized documents into sequences of fixed length.
 
-Documents are cut into pieces of at most ``capacity`` tokens. The packing then
-runs in rounds over all sequences at once:
-
-1. Pieces are range-sorted by length once, open gaps in every round; each row
-   gets its rank among rows of the same size.
-2. A sweep over the sizes, longest pieces first, gives every size its successor:
-   the smallest gap that holds it. Ranks settle who gets which gap, so the
-   sweep needs only the number of rows of each size, ``capacity`` numbers at
-   most, however many documents there are.
-3. Pieces and gaps are joined by size and rank, and gaps shrink. Pieces that
-   found no gap open half as many new sequences as their tokens fill.
+Documents are cut into pieces of at most ``capacity`` tokens. Longest first, each
+piece goes to the sequence with the smallest gap that holds it, or opens one:
+
+1. Pieces are range-sorted by length; each gets its rank among those of its length.
+2. Pieces of one length are alike, and so are sequences with the same gap. The
+   packing is therefore planned for whole ranges of them, from the number of pieces
+   of each length alone: ``capacity`` numbers at most, however many documents there are.
+3. One join with the planned ranges gives every piece its sequence and offset.
 """
 
 from __future__ import annotations
@@ -30,8 +27,6 @@ from ledgerlake.llm.scratch import stored
 
 #: Texts encoded together.
 ROWS = 500
-#: The share of all sequences that is opened without waiting for gaps.
-REST = 0.0005
 
 
 def _cut(definition: bytes, capacity: int, end_id: int, keep_ids: bool):
@@ -79,84 +74,54 @@ def ranked(rows: DataFrame, size: str, key: str) -> tuple[DataFrame, dict[int, i
     return joined.select(*rows.columns, (F.col("at") - F.col("origin")).alias("rank")), dict(counts)
 
 
-def sweep(lengths: dict[int, int], gaps: dict[int, int], taken: dict[int, int]
-          ) -> list[tuple[int, int, int, int, int, int]]:
-    """Ranges of pieces with the gaps they go to, longest first and smallest gap first.
+def planned(lengths: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
+    """Ranges of pieces with the sequences they go to, given the number of pieces of each length.
 
-    Each is (length, first rank, pieces, gap, first rank of the gap, pieces a
-    gap takes). ``taken``, how many pieces of a length are placed, is updated.
+    Each is (length, first rank, pieces, first sequence, pieces a sequence takes, offset).
+    Whatever is left of a gap is less than half of it, so a range of sequences is filled
+    up in few steps, and the number of ranges depends on ``capacity`` alone.
     """
-    matches, free, used = [], sorted(g for g, n in gaps.items() if n), defaultdict(int)
+    ranges, opened = [], 0
+    gaps, free = [], defaultdict(list)  # sizes of gaps in order; for each, ranges of sequences
+
+    def leave(gap: int, sequence: int, sequences: int) -> None:
+        if gap and sequences:
+            if not free[gap]:
+                insort(gaps, gap)
+            free[gap].append((sequence, sequences))
+
     for length in sorted(lengths, reverse=True):
-        while (left := lengths[length] - taken[length]) and (at := bisect_left(free, length)) < len(free):
-            gap = free[at]
+        rank = 0
+        while left := lengths[length] - rank:
+            if (at := bisect_left(gaps, length)) < len(gaps):
+                gap = gaps[at]
+                sequence, sequences = free[gap].pop()
+                if not free[gap]:
+                    gaps.pop(at)
+            else:
+                gap, sequence, sequences = capacity, opened, -(-left // (capacity // length))
+                opened += sequences
             each = gap // length
-            sequences = min(gaps[gap] - used[gap], -(-left // each))
             pieces = min(left, sequences * each)
-            matches.append((length, taken[length], pieces, gap, used[gap], each))
-            taken[length] += pieces
-            used[gap] += sequences
-            if used[gap] == gaps[gap]:
-                free.pop(at)
-    return matches
-
-
-def openers(lengths: dict[int, int], taken: dict[int, int], capacity: int) -> list[tuple[int, int, int]]:
-    """Ranges (length, first rank, pieces) that open sequences, longest first.
-
-    Half as many open as the pieces left would fill, so that shorter pieces find gaps
-    before they open sequences of their own; longer ones than half a sequence always
-    open one. The last ``REST`` of all sequences open at once, which bounds the rounds.
-    """
-    left = {length: n - taken[length] for length, n in lengths.items() if n > taken[length]}
-    filled = -(-sum(length * n for length, n in left.items()) // capacity)
-    if filled > REST * sum(length * n for length, n in lengths.items()) / capacity:
-        filled = -(-filled // 2)
-    wanted = max(filled, sum(n for length, n in left.items() if 2 * length > capacity))
-    ranges = []
-    for length in sorted(left, reverse=True):
-        if pieces := min(left[length], wanted):
-            ranges.append((length, taken[length], pieces))
-            taken[length] += pieces
-            wanted -= pieces
+            ranges.append((length, rank, pieces, sequence, each, capacity - gap))
+            rank += pieces
+            full, rest = divmod(pieces, each)
+            leave(gap - each * length, sequence, full)
+            leave(gap - rest * length, sequence + full, min(rest, 1))
+            used = full + min(rest, 1)
+            leave(gap, sequence + used, sequences - used)
     return ranges
 
 
 def place(pieces: DataFrame, capacity: int) -> DataFrame:
     """``id, sequence_id, offset`` for every row ``id, length`` of ``pieces``."""
-    spark = pieces.sparkSession
     pieces, lengths = ranked(pieces, "length", "id")
-    taken, gaps, counts, placed = defaultdict(int), None, {}, []
-    while any(n > taken[length] for length, n in lengths.items()):
-        matches = sweep(lengths, counts, taken) if counts else []
-        if matches:
-            plan = F.broadcast(spark.createDataFrame(
-                matches, "size int, first long, pieces long, gap int, gap_first long, each int"))
-            nth = F.col("rank") - F.col("first")
-            going = (pieces.join(plan, (F.col("length") == F.col("size")) & (nth >= 0) & (nth < F.col("pieces")))
-                     .select("id", "length", "gap", (F.col("gap_first") + F.floor(nth / F.col("each"))).alias("rank"),
-                             (capacity - F.col("gap") + nth % F.col("each") * F.col("length")).alias("offset")))
-            placed.append(going.join(gaps, ["gap", "rank"]).select("id", "sequence_id", "offset"))
-            plan = plan.withColumnRenamed("gap", "of")
-            nth = F.col("rank") - F.col("gap_first")
-            fill = F.least(F.col("each").cast("long"), F.col("pieces") - nth * F.col("each"))
-            gaps = (gaps.join(plan, (F.col("gap") == F.col("of")) & (nth >= 0) & (fill > 0), "left")
-                    .select("sequence_id", (F.col("gap") - F.coalesce(fill * F.col("size"), F.lit(0)))
-                            .cast("int").alias("gap")))
-        elif gaps is not None:
-            gaps = gaps.select("sequence_id", "gap")
-        if opened := openers(lengths, taken, capacity):
-            plan = F.broadcast(spark.createDataFrame(opened, "size int, first long, pieces long"))
-            nth = F.col("rank") - F.col("first")
-            fresh = pieces.join(plan, (F.col("length") == F.col("size")) & (nth >= 0) & (nth < F.col("pieces")))
-            placed.append(fresh.select("id", F.col("id").alias("sequence_id"), F.lit(0).alias("offset")))
-            fresh = fresh.select(F.col("id").alias("sequence_id"), (capacity - F.col("length")).alias("gap"))
-            gaps = fresh if gaps is None else gaps.union(fresh)
-        gaps, counts = ranked(gaps.where("gap > 0"), "gap", "sequence_id")
-    whole = spark.createDataFrame([], "id long, sequence_id long, offset int")
-    for part in placed:
-        whole = whole.union(part)
-    return whole
+    plan = F.broadcast(pieces.sparkSession.createDataFrame(
+        planned(lengths, capacity), "size int, first long, pieces long, sequence long, each int, filled int"))
+    nth = F.col("rank") - F.col("first")
+    return (pieces.join(plan, (F.col("length") == F.col("size")) & (nth >= 0) & (nth < F.col("pieces")))
+            .select("id", (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
+                    (F.col("filled") + nth % F.col("each") * F.col("length")).alias("offset")))
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -6,7 +6,7 @@ All documents are made up for the test, credentials and insults included.
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -341,6 +341,28 @@ def test_packing_needs_hardly_more_than_best_fit(spark):
     assert placed.select("sequence_id").distinct().count() <= 1.003 * best_fit(lengths, 128) + 1
 
 
+def test_packing_is_planned_from_the_number_of_pieces_of_each_length(spark):
+    """A few ranges of alike pieces, as many sequences as piece by piece, and one short plan of joins."""
+    for seed in range(40):
+        rng = random.Random(seed)
+        lengths = [rng.randint(1, rng.choice((5, 40, 64))) for _ in range(rng.randint(1, 400))]
+        ranks, sequences = defaultdict(set), defaultdict(list)
+        for length, first, pieces, sequence, each, filled in packing.planned(Counter(lengths), 64):
+            for k in range(pieces):
+                ranks[length].add(first + k)
+                sequences[sequence + k // each].append((filled + k % each * length, length))
+        assert {length: set(range(n)) for length, n in Counter(lengths).items()} == ranks
+        for parts in sequences.values():
+            ends = [offset + length for offset, length in sorted(parts)]
+            assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 64
+        assert len(sequences) == best_fit(lengths, 64)
+    many = {length: 10**9 // length for length in range(1, 1025)}
+    assert len(packing.planned(many, 1024)) < 20_000
+    rows = [(k, k * 7919 % 128 + 1) for k in range(3000)]
+    plan = packing.place(spark.createDataFrame(rows, "id long, length int"), 128)._jdf.queryExecution().toString()
+    assert plan.partition("== Physical Plan ==")[2].count("BroadcastHashJoin") <= 2
+
+
 def test_contamination_by_blocks_of_items(spark, docs, texts, monkeypatch):
     """Several blocks of items find what one block finds."""
     items = [(k, " ".join((t or "").split()[k:k + 40])) for k, t in enumerate(texts)]
