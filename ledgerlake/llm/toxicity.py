@@ -26,6 +26,8 @@ SEPARATORS = bytes(b for b in range(128) if not chr(b).isalpha())
 #: Labelled documents that lexicon and regression are fitted on, at most.
 LABELLED = 20_000
 TERMS = 200
+#: Different terms that a task counts before it passes their counts on.
+COUNTED = 200_000
 #: A term is in this share of the toxic documents at least, and so many times likelier there.
 LEAST_SHARE, LEAST_RATIO = 0.004, 20
 #: Terms of so many bytes match with one edit too.
@@ -38,18 +40,25 @@ REPORTING = re.compile(rb"\b(said|says|wrote|called|quoted?|sagte|schrieb|nannte
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other documents each word (ending in ``$``) and stem occurs."""
+    """In how many toxic and other documents each word (ending in ``$``) and stem occurs; a term may come repeatedly."""
     word = re.compile(r"[^\W\d_]+")
     seen = {True: Counter(), False: Counter()}
-    for batch in batches:
+
+    def counts() -> pa.RecordBatch:
+        terms = list(seen[True].keys() | seen[False].keys())
+        return pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.string()),
+                                           "toxic": pa.array([seen[True][t] for t in terms], pa.int64()),
+                                           "other": pa.array([seen[False][t] for t in terms], pa.int64())})
+
+    for batch in (part for whole in batches for part in portions(whole, "text")):
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
             words = set(word.findall((text or "").lower()))
             seen[toxic == 1].update({w[:k] for w in words for k in range(4, min(len(w), 12) + 1)}
                                     | {w[:40] + "$" for w in words if len(w) > 2})
-    terms = list(seen[True].keys() | seen[False].keys())
-    yield pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.string()),
-                                      "toxic": pa.array([seen[True][t] for t in terms], pa.int64()),
-                                      "other": pa.array([seen[False][t] for t in terms], pa.int64())})
+            if len(seen[True]) + len(seen[False]) > COUNTED:
+                yield counts()
+                seen = {True: Counter(), False: Counter()}
+    yield counts()
 
 
 def choose_terms(rows: list[tuple[str, int]]) -> list[str]:

@@ -4,7 +4,7 @@ A word is a run of bytes that a table marks as word bytes. Its number depends
 on its bytes alone (A-Z count as a-z), so equal words have equal numbers in
 every task; two different words share one with a chance of about 2**-64.
 No Python object is made per word, and buffers are worked through in slices of
-a few megabytes, so memory stays level for texts of any length.
+about a megabyte, so memory stays level for texts of any length.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE = 1 << 21
+SLICE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -45,7 +45,7 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets.astype(np.int64) - int(offsets[0])
 
 
-def portions(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def portions(batch: pa.RecordBatch, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of rows with about ``size`` bytes of text, so that arrays made from them stay small."""
     _, offsets = text_buffer(batch.column(column))
     row = 0

@@ -9,10 +9,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, components, contamination, near_duplicates as near, packing, secrets, similar_vectors as similar
+from ledgerlake.llm import (
+    bpe, components, contamination, near_duplicates as near, packing, secrets, similar_vectors as similar, toxicity,
+)
 from ledgerlake.llm.bpe import Encoder, tokenizer_file
 from ledgerlake.llm.contamination import find_contamination
 from ledgerlake.llm.languages import identify_languages
@@ -371,3 +374,19 @@ def test_contamination_by_blocks_of_items(spark, docs, texts, monkeypatch):
     monkeypatch.setattr(contamination, "BLOCK_CHARS", 2000)
     assert sorted(map(tuple, find_contamination(docs, benchmark).collect()), key=str) == whole
     assert any(row[2] for row in whole)
+
+
+def test_terms_are_counted_in_parts(texts, monkeypatch):
+    """A task passes counts on before it holds many terms; they add up to the same."""
+    batch = pa.RecordBatch.from_pydict({"text": texts, "toxic": [k % 2 for k in range(len(texts))]})
+
+    def counted():
+        parts, total = list(toxicity._terms(iter([batch]))), defaultdict(lambda: np.zeros(2, int))
+        for row in (row for part in parts for row in part.to_pylist()):
+            total[row["term"]] += row["toxic"], row["other"]
+        return len(parts), {term: tuple(n) for term, n in total.items()}
+
+    one, whole = counted()
+    monkeypatch.setattr(toxicity, "COUNTED", 20)
+    several, parts = counted()
+    assert one == 1 and several > 10 and parts == whole
