@@ -179,7 +179,8 @@ in_usd AS (
     WHEN unit = 'USD' THEN 1
     WHEN period_start IS NULL THEN (SELECT max_by(usd, rate_date) FROM daily
                                     WHERE currency = unit AND rate_date <= period_end)
-    ELSE (SELECT avg(usd) FROM daily WHERE currency = unit AND rate_date BETWEEN period_start AND period_end)
+    ELSE (SELECT CAST(sum(CAST(usd AS DECIMAL(38, 12))) AS DOUBLE) / count(*) FROM daily
+          WHERE currency = unit AND rate_date BETWEEN period_start AND period_end)
     END AS rate
   FROM authoritative)"""
 

@@ -285,3 +285,17 @@ def test_changes_by_load(spark):
                   for r in fact_changes(facts_df(spark, loads), map_df(spark)).collect())
     assert rows == [(0, 2023, 10, None), (3, 2023, 12, 10), (4, 2022, 12, None), (4, 2023, 10, 12)]
     assert fact_changes(facts_df(spark, []), map_df(spark)).count() == 0
+
+
+def test_mean_rate_ignores_days_before_the_period(spark):
+    """However large earlier rates are, the mean of a period is that of its own days."""
+    from ledgerlake.operators.currencies import facts_in_usd
+
+    day = dt.date
+    rates = [("XAU", day(2020, 1, 1), 1e12 + 0.1)] + [("XAU", day(2020, 2, k), k / 10) for k in (1, 2, 3)]
+    facts = [(1, 2020, "Q1", "revenue", "XAU", 10.0, day(2020, 2, 1), day(2020, 2, 3))]
+    found = facts_in_usd(
+        spark.createDataFrame(facts, "cik long, fiscal_year int, fiscal_period string, standard_concept string, "
+                                     "unit string, value double, period_start date, period_end date"),
+        spark.createDataFrame(rates, "currency string, rate_date date, usd double")).first()
+    assert (found.rate, found.value_usd) == (0.6 / 3, 10 * (0.6 / 3))
